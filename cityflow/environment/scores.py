@@ -45,7 +45,7 @@ def score_against(hours: DataFrame, saved_bounds: DataFrame) -> DataFrame:
 
     A value outside counts as the nearest bound. A site without bounds gets no score.
     """
-    bounded = join_facts(hours, saved_bounds.selectExpr("*", "true AS known"), ["site_id"], hours.columns)
+    bounded = join_facts(hours, saved_bounds.selectExpr("*", "true AS known"), ["site_id"], ["obs_ts"])
     scaled = bounded.withColumns({f"{name}_scaled": min_max(name) for name in POLLUTION_POINTS})
     limited = scaled.withColumns({f"{name}_scaled": clip(f"{name}_scaled", 0, 1) for name in POLLUTION_POINTS})
     return limited.select(*hours.columns, F.when(F.col("known"), _pollution("_scaled")).alias("pollution_score"))

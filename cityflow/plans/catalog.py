@@ -8,7 +8,7 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-AREAS = ("traffic", "environment", "risk")
+AREAS = ("traffic", "environment", "risk", "learning", "jobs", "streams")
 
 
 def queries_of(area: str) -> dict[str, Callable[..., DataFrame]]:

@@ -1,9 +1,19 @@
-"""A Spark session with the settings that suit this library. Any other session works too."""
+"""Starting a session with the settings that suit this library, and working with any session."""
 
-from collections.abc import Mapping
+import io
+import uuid
+import zipfile
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from threading import Lock
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from cityflow.storage.folders import shared_folder
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -17,8 +27,41 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_shipped_to: set[str] = set()
+_shipping = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("cityflow").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per application.
+
+    A package that runs from an archive was given to `--py-files`, and is there already.
+    """
+    package = Path(__file__).parent
+    context = spark.sparkContext
+    with _shipping:
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        folder, name = shared_folder(spark), f"{package.name}-{uuid.uuid4().hex}.zip"
+        folder.create(name, content.getvalue())
+        context.addPyFile(folder.uri(name))
+        _shipped_to.add(context.applicationId)
+
+
+def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """Run independent Spark jobs at the same time, so that one fills the cluster while another waits."""
+    with ThreadPoolExecutor(max(len(items), 1)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [task.result() for task in running]

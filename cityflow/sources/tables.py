@@ -1,10 +1,16 @@
 """The landed Parquet tables, as batches or as streams. `NAME.parquet` may be a file or a folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cityflow.schema import TABLES
+from cityflow.functions.parsing import read_number, read_time
+from cityflow.schema import MEASURES, TABLES
 from cityflow.storage.folders import Folder
 
+log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema."""
@@ -23,6 +29,25 @@ def read_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.createDataFrame([], TABLES[name]).limit(0)
 
 
+def read_hours_or_copy(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> tuple[DataFrame, str]:
+    """The environment hours and their source: `table`, or `csv` if only their CSV copy is available.
+
+    The copy is `env_hours.csv` beside the table unless `csv_path` names another, such as the CSV layer of the
+    feature job. Its columns go by header name.
+    """
+    if Folder(spark, data_dir).has("env_hours.parquet"):
+        log.info("reading environment hours from the table in %s", data_dir)
+        return read_table(spark, data_dir, "env_hours"), "table"
+    csv_path = csv_path or f"{data_dir}/env_hours.csv"
+    log.warning("the table of environment hours is unavailable; reading its copy %s", csv_path)
+    typed = spark.read.csv(csv_path, header=True).select(
+        F.col("site_id").cast("bigint"),
+        read_time("obs_ts").alias("obs_ts"),
+        *(read_number(name).alias(name) for name in MEASURES),
+    )
+    return typed, "csv"
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of its files, oldest first; by default a batch takes all that are waiting."""
     reader = spark.readStream.schema(TABLES[name])

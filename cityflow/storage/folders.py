@@ -27,6 +27,10 @@ class Folder:
     def _locate(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self, name: str) -> str:
+        """An entry's address, with the scheme of its file system."""
+        return self._files.makeQualified(self._locate(name)).toString()
+
     def has(self, name: str = "") -> bool:
         """Whether the entry exists; without a name, whether the folder does."""
         return self._files.exists(self._locate(name))
@@ -67,14 +71,18 @@ class Folder:
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """This library's place in the folder that all executors reach. Only local mode may leave it unset."""
+    """This library's place in the folder that all executors reach. Only local mode may leave it unset.
+
+    Afterwards the session's context can take checkpoints there too.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cityflow-"))
-        root = context.getCheckpointDir()
+        root = tempfile.mkdtemp(prefix="cityflow-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return Folder(spark, f"{root.rstrip('/')}/cityflow")
 
 

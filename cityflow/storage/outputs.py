@@ -76,7 +76,11 @@ class Output:
     def write_parquet(self, rows: DataFrame) -> DataFrame:
         """Replace the output by Parquet files and return them as read back."""
         self.publish(lambda target: rows.write.parquet(target.path))
-        return self.spark.read.schema(rows.schema).parquet(self.path())
+        return self.read_parquet(rows.schema)
+
+    def read_parquet(self, schema: StructType | str) -> DataFrame:
+        """The current Parquet files."""
+        return self.spark.read.schema(schema).parquet(self.path())
 
     def write_json(self, rows: DataFrame) -> DataFrame:
         """Replace the output by JSON lines, nulls spelled out, and return them as read back."""

@@ -132,12 +132,21 @@ class Table:
         with staged(rows, self.spark) as batch:
             return self.append(complete(new_rows(batch, self.read(self.partitions_of(batch)), key)))
 
-    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
-        """Rewrite the partitions that the rows touch; `resolve` gets their stored and new rows together."""
+    def _rewrite(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], notes: dict) -> None:
         if not self.exists():
-            self.replace(resolve(rows), **notes)
+            self.replace(rows, **notes)
             return
         with staged(rows, self.spark) as batch:
             touched = self.partitions_of(batch)
-            together = self.read(touched).select(batch.columns).unionByName(batch)
-            self.replace(resolve(together), touched, **notes)
+            self.replace(combine(self.read(touched), batch), touched, **notes)
+
+    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
+        """Rewrite the partitions that the rows touch; `resolve` gets their stored and new rows together.
+
+        A table that does not exist yet starts as the rows themselves.
+        """
+        self._rewrite(rows, lambda stored, batch: resolve(stored.unionByName(batch)), notes)
+
+    def overwrite_keys(self, rows: DataFrame, key: Sequence[str], **notes: Any) -> None:
+        """Insert the rows, in place of stored ones with the same key. Keys must decide the partition."""
+        self._rewrite(rows, lambda stored, batch: stored.join(batch, list(key), "left_anti").unionByName(batch), notes)

@@ -52,8 +52,8 @@ def clean_records(records: DataFrame) -> DataFrame:
     return _normalised(once.select("site_id", "response_id", "position", *values))
 
 
-def cleaning_outcomes(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """What cleaning does with each raw row: its `columns`, an `outcome` and the `n_rows` copies that share it."""
+def cleaning_outcomes(readings: DataFrame) -> DataFrame:
+    """What cleaning does with each raw row: its values, an `outcome` and the `n_rows` copies that share it."""
     verdict = first_that_applies(
         {
             "no_time": "obs_ts IS NULL",
@@ -64,8 +64,8 @@ def cleaning_outcomes(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
         otherwise="kept",
     )
     judged = readings.withColumns(finite_columns(READING_NUMBERS)).withColumn("verdict", verdict)
-    counted = judged.groupBy(*columns, "verdict").agg(*named(copies="count(*)"))
+    counted = judged.groupBy(*readings.columns, "verdict").agg(*named(copies="count(*)"))
     # Copies of an incomplete row go with it; of a complete row, all but one are duplicates.
     surplus = "IF(verdict IN ('kept', 'too_fast'), copies - 1, 0)"
     shares = f"stack(2, verdict, copies - {surplus}, 'duplicate', {surplus}) AS (outcome, n_rows)"
-    return counted.selectExpr(*columns, shares).where("n_rows > 0")
+    return counted.selectExpr(*readings.columns, shares).where("n_rows > 0")
