@@ -42,7 +42,9 @@ def read_times(texts: str) -> Column:
 
 def category(text: str) -> Column:
     """Lower-cased text without outer white space."""
-    return F.expr(f"lower(btrim({text}, {literal(WHITE_SPACE)}))")
+    # Trimming by a set of characters is slow, and needless for text between two visible ASCII characters.
+    bare = f"{text} BETWEEN '!' AND '~' AND substr({text}, -1) BETWEEN '!' AND '~'"
+    return F.expr(f"lower(IF({bare}, {text}, btrim({text}, {literal(WHITE_SPACE)})))")
 
 
 def is_blank(text: str) -> Column:

@@ -37,7 +37,10 @@ def rolling_mean(
 def running_total(
     rows: DataFrame, value: str, by: Sequence[str], order: Sequence[str], name: str, period: int = DAY_SECONDS
 ) -> DataFrame:
-    """Add the sum of `value` up to and including each row. The first `order` column is the time."""
+    """Add the sum of `value` up to and including each row. The first `order` column is the time.
+
+    The rows are read twice, so checkpoint them if they are costly.
+    """
     periods = rows.withColumn("_period", period_number(order[0], period))
     earlier = Window.partitionBy(*by).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
     sums = periods.groupBy(*by, "_period").agg(*named(_sum=f"sum({value})"))

@@ -20,20 +20,18 @@ def profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
 
     The deviation is null for fewer than two values and exactly 0 if all are equal.
     """
-    statistics = [
-        f"""struct(
-            '{name}' AS variable,
-            avg(double({name})) AS mean_value,
-            IF(count({name}) > 1 AND min({name}) = max({name}), 0D, stddev_samp({name})) AS std_value,
-            double(min({name})) AS min_value,
-            double(max({name})) AS max_value,
-            count(*) - count({name}) AS null_count,
-            count({name}) AS n_values
-        )"""
-        for name in columns
-    ]
-    wide = rows.groupBy(*by).agg(F.expr(f"array({', '.join(statistics)}) AS statistics"))
-    return wide.selectExpr(*by, "inline(statistics)")
+    figures = {
+        "mean_value": "avg({0})",
+        "std_value": "IF(count({0}) > 1 AND min({0}) = max({0}), 0D, stddev_samp({0}))",
+        "min_value": "double(min({0}))",
+        "max_value": "double(max({0}))",
+        "null_count": "count(*) - count({0})",
+        "n_values": "count({0})",
+    }
+    cells = {f"{name}_{figure}": formula.format(name) for name in columns for figure, formula in figures.items()}
+    lines = ", ".join(f"'{name}', " + ", ".join(f"{name}_{figure}" for figure in figures) for name in columns)
+    wide = rows.groupBy(*by).agg(*named(**cells))
+    return wide.selectExpr(*by, f"stack({len(columns)}, {lines}) AS (variable, {', '.join(figures)})")
 
 
 def linear_relation(pairs: DataFrame, by: Sequence[str], min_span: float = 0.0) -> DataFrame:

@@ -19,8 +19,8 @@ def _clean(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def traffic_response_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all feed responses as typed rows."""
-    responses = read_table(spark, data_dir, "traffic_responses")
-    return response_records(responses).drop("fetched_at").distinct()
+    responses = read_table(spark, data_dir, "traffic_responses").dropDuplicates(["response_id"])
+    return response_records(responses).drop("fetched_at")
 
 
 def traffic_document_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
 from pathlib import Path
 from threading import Lock
 from typing import TypeVar
@@ -14,17 +15,28 @@ from pyspark.sql import SparkSession
 
 from cityflow.storage.folders import shared_folder
 
-SETTINGS = {
+# Settings that only take effect when a session starts.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for each column expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings for any session that reads the landed tables, unless its owner has chosen otherwise.
+DEFAULTS = {
     # Split an oversized join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting when every partition of one side has turned out to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # These tables compress so well that the default minimum sizes leave most cores idle on an hour's data.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A JSON object that repeats a name keeps the last value instead of counting as invalid.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike the default INT96, this type has the statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording a Python call site for each column expression makes plans several times slower to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 Item = TypeVar("Item")
@@ -36,8 +48,17 @@ _shipping = Lock()
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("cityflow").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("cityflow").config(map={**START_SETTINGS, **(settings or {})})
+    return with_defaults((builder.master(master) if master else builder).getOrCreate())
+
+
+@lru_cache(maxsize=1)
+def with_defaults(spark: SparkSession) -> SparkSession:
+    """The session, after giving it those `DEFAULTS` for which it has no setting of its own."""
+    for name, value in DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -7,19 +7,31 @@ from pyspark.sql import functions as F
 
 from cityflow.functions.parsing import read_number, read_time
 from cityflow.schema import MEASURES, TABLES
+from cityflow.session import with_defaults
 from cityflow.storage.folders import Folder
 
 log = logging.getLogger(__name__)
 
+# Below this size a table may well be a single row group, which only one task can read.
+SMALL_TABLE_BYTES = 64 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table with its declared schema.
+
+    Parsing a body costs far more than moving it, so a small table of bodies is first spread over all cores by
+    its id. A larger one is parsed where it is read.
+    """
+    rows = with_defaults(spark).read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    identifier, *_, last = rows.columns
+    if last in ("body", "csv_text") and Folder(spark, data_dir).size(f"{name}.parquet") < SMALL_TABLE_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism, identifier)
+    return rows
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the columns that its files really have, for checks that must notice a missing one."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return with_defaults(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,7 +62,7 @@ def read_hours_or_copy(spark: SparkSession, data_dir: str, csv_path: str | None
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of its files, oldest first; by default a batch takes all that are waiting."""
-    reader = spark.readStream.schema(TABLES[name])
+    reader = with_defaults(spark).readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The braces make the path a pattern, the only form in which a stream accepts a single file.

@@ -1,9 +1,8 @@
 """Traffic readings from feed responses and from the raw document collection."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 
+from cityflow.functions import literal
 from cityflow.operators.ranking import last_per_group
 from cityflow.schema import READING_VALUES
 from cityflow.sources.bodies import with_document
@@ -21,9 +20,8 @@ _FIELDS = ", ".join(f"{name}: string" for name in FEED_NAMES.values()) + f", {PO
 RESPONSE_SCHEMA = f"struct<records: array<struct<fields: struct<{_FIELDS}>>>>"
 
 
-def _first_present(variant: str, paths: Iterable[str]) -> str:
-    candidates = ", ".join(f"try_variant_get({variant}, '${path}', 'string')" for path in paths)
-    return f"coalesce({candidates})"
+def _in_point(point: str, column: str) -> list[str]:
+    return [f"try_variant_get({point}, '${path}', 'string')" for path in POINT_PATHS.get(column, ())]
 
 
 def response_records(responses: DataFrame) -> DataFrame:
@@ -39,7 +37,7 @@ def response_records(responses: DataFrame) -> DataFrame:
         *origin,
         "position",
         *(f"fields.{field} AS {name}" for name, field in FEED_NAMES.items()),
-        *(f"{_first_present(f'fields.{POINT_FIELD}', paths)} AS {name}" for name, paths in POINT_PATHS.items()),
+        *(f"coalesce({', '.join(_in_point(f'fields.{POINT_FIELD}', name))}) AS {name}" for name in POINT_PATHS),
         "IF(is_variant_null(fields.geo_shape), NULL, to_json(fields.geo_shape)) AS geo_shape",
     )
     return typed_values(texts)
@@ -56,10 +54,10 @@ def latest_responses(responses: DataFrame) -> DataFrame:
     return last_per_group(filled_responses(responses), ["site_id"], ["fetched_at", "response_id"])
 
 
-def _document_paths(column: str) -> list[str]:
-    spellings = (FEED_NAMES, LOADER_NAMES, DISPLAY_NAMES, GARBLED_NAMES)
-    in_point = [f".{POINT_FIELD}{path}" for path in POINT_PATHS.get(column, ())]
-    return in_point + [f'["{names[column]}"]' for names in spellings if column in names]
+def _spellings(column: str) -> str:
+    vocabularies = (FEED_NAMES, LOADER_NAMES, DISPLAY_NAMES, GARBLED_NAMES)
+    candidates = [f"texts[{literal(names[column])}]" for names in vocabularies if column in names]
+    return f"coalesce({', '.join([*_in_point('point', column), *candidates])})"
 
 
 def document_readings(documents: DataFrame) -> DataFrame:
@@ -72,5 +70,11 @@ def document_readings(documents: DataFrame) -> DataFrame:
     holders = with_document(documents, "variant").selectExpr(
         "doc_id", "site_id", f"IF({nested}, try_variant_get(document, '$.fields'), document) AS holder"
     )
-    values = (f"{_first_present('holder', _document_paths(name))} AS {name}" for name in READING_VALUES)
-    return typed_values(holders.selectExpr("doc_id", "site_id", *values))
+    opened = holders.selectExpr(
+        "doc_id",
+        "site_id",
+        "try_variant_get(holder, '$', 'map<string, string>') AS texts",
+        f"try_variant_get(holder, '$.{POINT_FIELD}') AS point",
+    )
+    values = (f"{_spellings(name)} AS {name}" for name in READING_VALUES)
+    return typed_values(opened.selectExpr("doc_id", "site_id", *values))

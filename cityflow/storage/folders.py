@@ -35,6 +35,10 @@ class Folder:
         """Whether the entry exists; without a name, whether the folder does."""
         return self._files.exists(self._locate(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def names(self) -> list[str]:
         """The entries in ascending order; none if the folder is missing."""
         entries = self._files.listStatus(self._locate()) if self.has() else []
@@ -86,6 +90,12 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, f"{root.rstrip('/')}/cityflow")
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """The rows, computed now and kept in the shared folder, for a plan that uses them more than once."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """The rows as a written table in the shared folder, for as long as the block runs.
