@@ -1,6 +1,7 @@
 """The daily environment chain: upsert the feeds, extend the feature table, check it, and compare models."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from cityflow.errors import DataError
 from cityflow.functions import named
 from cityflow.jobs import stage
 from cityflow.jobs.models import compare_models
+from cityflow.learning.comparison import CANDIDATES
 from cityflow.operators.checks import require_rows
 from cityflow.operators.joins import join_facts
 from cityflow.operators.merging import collapse_revisions, new_rows, upsert
@@ -90,7 +92,12 @@ def load_documents(warehouse: Warehouse, documents: DataFrame, initial_hours: Da
 
 
 def daily_run(
-    warehouse: Warehouse, sites: DataFrame, weather: DataFrame, air: DataFrame, initial_hours: DataFrame
+    warehouse: Warehouse,
+    sites: DataFrame,
+    weather: DataFrame,
+    air: DataFrame,
+    initial_hours: DataFrame,
+    candidates: Collection[str] = CANDIDATES,
 ) -> DataFrame:
     """Run the chain over everything landed, and return each site's counts and verdict."""
     store = warehouse.table(STORE)
@@ -104,7 +111,7 @@ def daily_run(
         hours = features.read()
         require_rows(hours, "feature table")
     with stage("compare models"):
-        compare_models(warehouse, hours)
+        compare_models(warehouse, hours, candidates)
     extents = hours.groupBy("site_id").agg(*named(feature_rows="count(*)", last_ts="max(obs_ts)"))
     counts = ["inserted_hours", "changed_hours", "feature_rows", "model_rows"]
     return (

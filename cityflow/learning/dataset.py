@@ -37,4 +37,6 @@ def subset_rows(rows: DataFrame, subsets: Sequence[str]) -> DataFrame:
     """
     members = " + ".join(f"IF({condition}, {1 << bit}L, 0L)" for bit, condition in enumerate(subsets))
     variables = (f"double({name}) AS {name}" for name in MODEL_VARIABLES)
-    return rows.selectExpr("xxhash64(site_id, obs_ts) AS draw", f"{members} AS members", *variables).where("members > 0")
+    # A generator drops the rows of no subset without repeating all the conditions in a filter.
+    kept = f"explode(array_remove(array({members}), 0L)) AS members"
+    return rows.selectExpr("xxhash64(site_id, obs_ts) AS draw", kept, *variables)

@@ -1,5 +1,6 @@
 """Batch jobs. Each writes under `warehouse_dir`, or else under a new folder in the shared checkpoint folder."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cityflow.functions.calendar import before_date
 from cityflow.jobs import dashboard, environment, models, traffic, traffic_files
 from cityflow.learning.boosting import BOOSTED_TREES
+from cityflow.learning.comparison import CANDIDATES
 from cityflow.learning.dataset import model_rows
 from cityflow.learning.drift import BASELINE_END
 from cityflow.learning.saved import MODEL_OUTPUT, save_model
@@ -86,10 +88,12 @@ def env_feature_job(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     return environment.load_documents(Warehouse(spark, warehouse_dir), *inputs).read()
 
 
-def env_daily_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def env_daily_run(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, candidates: Collection[str] = CANDIDATES
+) -> DataFrame:
     """The daily chain: upsert, extend and check the features, compare models; returns each site's counts."""
     inputs = _tables(spark, data_dir, "sites", "weather_responses", "air_responses", "env_hours")
-    return environment.daily_run(Warehouse(spark, warehouse_dir), *inputs)
+    return environment.daily_run(Warehouse(spark, warehouse_dir), *inputs, candidates)
 
 
 def dashboard_refresh_job(
@@ -122,10 +126,12 @@ def no2_training_job(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     return models.train(Warehouse(spark, warehouse_dir), hours)
 
 
-def model_comparison_job(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def model_comparison_job(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, candidates: Collection[str] = CANDIDATES
+) -> DataFrame:
     """Test and cross-validate six kinds of regressor and write the ranked report; returns one row each."""
     hours, _ = read_hours_or_copy(spark, data_dir)
-    return models.compare_models(Warehouse(spark, warehouse_dir), hours)
+    return models.compare_models(Warehouse(spark, warehouse_dir), hours, candidates)
 
 
 def drift_monitor_job(

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from cityflow.session import build_session
+from cityflow.storage.folders import Folder
+from cityflow.storage.outputs import COMMIT_FILE
 from cityflow.storage.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
 
@@ -46,3 +48,19 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), partition_days=1)
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Makes the next write to a named table or output fail after its files are written, but before they count."""
+    create, doomed = Folder.create, set()
+
+    def create_unless_doomed(folder, name, content):
+        output = folder.path.split("/")[-2]
+        if name == COMMIT_FILE and output in doomed:
+            doomed.remove(output)
+            raise InterruptedError(f"stopped while writing {output}")
+        create(folder, name, content)
+
+    monkeypatch.setattr(Folder, "create", create_unless_doomed)
+    return doomed.add

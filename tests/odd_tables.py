@@ -16,8 +16,8 @@ from cityflow.sources.traffic_fields import DISPLAY_NAMES, FEED_NAMES, GARBLED_N
 from tests.support import INF, NAN, at, write_table
 
 SITES = (1, 1, 1, 1, 2, 3, 5, 7)
-ROUTES = (None, "", " ", "Ring", "Ring", "Ring", "ring", " Ring", 'A, "B" \\', "Up\ndown", "Cr\r\nlf", "É", "É")
-STATUSES = ("freeFlow", "freeflow", "HEAVY", " heavy\t", "congested\n", "Unknown", None)
+ROUTES = (None, "", " ", "Ring", "Ring", "Ring", "ring", " Ring", 'A, "B" \\', "Up\ndown", "Cr\r\nlf", "É", "E\u0301")
+STATUSES = ("freeFlow", "freeflow", "HEAVY", "\u00a0heavy\t", "congested\n", "Unknown", None)
 BAD_STATUSES = ("FERMÉ", " ", "3")
 CLASSES = ("Réseau national", "Réseau d'appui", "réseau national", "", None)
 BAD_NUMBERS = (None, "", "12,5", "45 km/h", "1.0d", "NaN", "inf", "1e999", "0x10")
@@ -112,7 +112,7 @@ def _traffic_documents(rng):
 
 
 def _traffic_files(rng):
-    yield from ((0, 1, ""), (1, 1, "﻿"), (2, 1, "Date/Heure,Route"), (3, 1, "Route,_id\nRing,4\n"))
+    yield from ((0, 1, ""), (1, 1, "\ufeff"), (2, 1, "Date/Heure,Route"), (3, 1, "Route,_id\nRing,4\n"))
     yield 4, 1, '\n"Date/Heure",Route\n\n2025-04-01T10:00,5" pipe\n2025-04-01T11:00\n2025-04-01T12:00,"",\n2025-04-01T13:00,'
     for file_id in range(5, 20):
         names = DISPLAY_NAMES | (GARBLED_NAMES if rng.chance(0.4) else {})
@@ -123,7 +123,7 @@ def _traffic_files(rng):
         for number in range(rng.randrange(15)):
             fields = _fields(rng, 1, names) | {"_id": number, "Geo Shape": json.dumps({"line": ["a"] * 3000})}
             writer.writerows([fields] * rng.choice((1, 1, 2)))
-        yield file_id, rng.choice(SITES), rng.choice(("﻿", "")) + text.getvalue()
+        yield file_id, rng.choice(SITES), rng.choice(("\ufeff", "")) + text.getvalue()
 
 
 def _run_responses(rng, measures):

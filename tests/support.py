@@ -48,10 +48,11 @@ def write_table(folder: Path, name: str, rows: Iterable[Mapping | tuple]) -> Non
 
 
 def land(folder: Path, name: str, rows: pa.Table) -> None:
-    """Add one more file to a table that is a folder."""
+    """Add one more file to a table that is a folder. A running stream sees it whole or not at all."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, table / f"{len(list(table.iterdir())):04d}.parquet")
+    pq.write_table(rows, table / ".arriving")
+    (table / ".arriving").rename(table / f"{len(list(table.iterdir())):04d}.parquet")
 
 
 def records(rows: DataFrame, *order: str) -> list[dict]:

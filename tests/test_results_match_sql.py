@@ -7,6 +7,9 @@ from tests.support import assert_same_rows, run_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if has_sql(name)}
 
+# The daily chain's result does not depend on the models it compares; the learning tests run all six.
+OPTIONS = {"env_daily_run": {"candidates": ["ridge"]}}
+
 
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
 @pytest.mark.parametrize("name", QUERIES)
@@ -14,4 +17,4 @@ def test_query_matches_its_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     expected = run_sql(sql_of(name), data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(QUERIES[name](spark, data_dir, **OPTIONS.get(name, {})), expected)
