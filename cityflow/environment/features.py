@@ -40,7 +40,11 @@ def rain_flag() -> Column:
 
 def with_display_features(hours: DataFrame) -> DataFrame:
     """Add the derived columns of the hourly store, which are meant to be read by people."""
-    calendar = {"hour_of_day": hour_of_day("obs_ts"), "day_name": day_name("obs_ts"), "is_weekend": is_weekend("obs_ts")}
+    calendar = {
+        "hour_of_day": hour_of_day("obs_ts"),
+        "day_name": day_name("obs_ts"),
+        "is_weekend": is_weekend("obs_ts"),
+    }
     return hours.withColumns(calendar | _wind_and_particles())
 
 

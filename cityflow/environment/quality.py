@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.functions import named
-from cityflow.functions.calendar import utc_date
+from cityflow.functions.calendar import HOUR_SECONDS, floor_hour, utc_date
 from cityflow.functions.labels import first_that_applies
 from cityflow.operators.checks import check_rules
+from cityflow.operators.series import stretches
 
 # What a measure must satisfy. Null breaks no rule.
 _RULES = {"temperature_2m": "temperature_2m > -10 AND temperature_2m < 50"} | {
@@ -51,3 +52,16 @@ def freshness(sites: DataFrame, hours: DataFrame, clean_traffic: DataFrame) -> D
         otherwise="apart",
     )
     return extents.withColumn("state", state)
+
+
+def coverage_gaps(hours: DataFrame) -> DataFrame:
+    """The runs of clock hours without any row, between a site's first and last one."""
+    covered = stretches(hours.withColumn("hour_ts", floor_hour("obs_ts")), ["site_id"], "hour_ts", HOUR_SECONDS, {})
+    # Stretches lie at least two hours apart, so the calendar bounds their number per site.
+    resumed = covered.selectExpr("*", "lead(start_ts) OVER (PARTITION BY site_id ORDER BY start_ts) AS next_ts")
+    return resumed.where("next_ts IS NOT NULL").selectExpr(
+        "site_id",
+        "end_ts + INTERVAL 1 HOUR AS first_missing_ts",
+        "next_ts - INTERVAL 1 HOUR AS last_missing_ts",
+        f"(unix_seconds(next_ts) - unix_seconds(end_ts)) DIV {HOUR_SECONDS} - 1 AS missing_hours",
+    )

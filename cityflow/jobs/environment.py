@@ -79,7 +79,8 @@ def _append_features(features: Table, hours: DataFrame, **notes: str | None) ->
 def _feature_table(warehouse: Warehouse, initial_hours: DataFrame | None) -> Table:
     features = warehouse.table(FEATURES_TABLE)
     if initial_hours is not None:
-        features.create_if_missing(with_model_features(finite_hours(initial_hours)).withColumn("appended", F.lit(False)))
+        initial_features = with_model_features(finite_hours(initial_hours))
+        features.create_if_missing(initial_features.withColumn("appended", F.lit(False)))
     return features
 
 

@@ -29,12 +29,18 @@ PUBLISHED = "traffic_published"
 ID_SEQUENCES = 4096
 
 
-def _with_new_ids(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """Number records with distinct keys above every stored id, the same way however often a task is retried."""
-    highest = stored.agg(F.coalesce(F.max("reading_id"), F.lit(0))).scalar()
+def _highest_id(store: Table) -> int:
+    """The highest stored id, from the last load's note and the files that were written since."""
+    notes = store.notes()
+    (recent,) = store.read(since=notes.get("highest_id_version")).agg(F.max("reading_id")).first()
+    return max(recent or 0, notes.get("highest_id", 0))
+
+
+def _with_new_ids(records: DataFrame, above: int) -> DataFrame:
+    """Number records with distinct keys, the same way however often a task is retried."""
     sequence = F.pmod(F.xxhash64(*READING_KEY), F.lit(ID_SEQUENCES))
     place = F.row_number().over(Window.partitionBy(sequence).orderBy(*READING_KEY)).cast("bigint")
-    return records.withColumn("reading_id", highest + place * ID_SEQUENCES - sequence)
+    return records.withColumn("reading_id", place * ID_SEQUENCES - sequence + above)
 
 
 def ingest(warehouse: Warehouse, responses: DataFrame, initial_readings: DataFrame) -> DataFrame:
@@ -46,10 +52,13 @@ def ingest(warehouse: Warehouse, responses: DataFrame, initial_readings: DataFra
     store.create_if_missing(initial_readings.selectExpr("*", "bigint(NULL) AS response_id"))
     records = response_records(responses).drop("geo_shape")
     earliest = first_per_group(records, READING_KEY, ["fetched_at", "response_id", "position"])
+    highest = _highest_id(store)
     inserted = store.insert_new(
         earliest.drop("fetched_at", "position"),
         READING_KEY,
-        lambda new: _with_new_ids(new, store.read()).withColumn("ingested_at", F.current_timestamp()),
+        lambda new: _with_new_ids(new, highest).withColumn("ingested_at", F.current_timestamp()),
+        highest_id=highest,
+        highest_id_version=store.version(),
     )
     log.info("inserted %d traffic readings", inserted.count())
     return inserted
@@ -93,7 +102,7 @@ def hourly_run(warehouse: Warehouse, sites: DataFrame, responses: DataFrame, ini
     with stage("clean"):
         refresh_clean_layer(store, clean)
     with stage("check quality"):
-        judged = site_quality(clean.read(), sites, copies="none", unlisted=True)
+        judged = site_quality(clean.read(), sites, unlisted=True)
         report = warehouse.output(GATE_REPORT).write_json(judged.withColumn("checked_at", F.current_timestamp()))
     with stage("publish"):
         publish(clean, published, report)

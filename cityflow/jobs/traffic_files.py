@@ -13,7 +13,7 @@ from cityflow.sources.traffic_json import document_readings, latest_responses, r
 from cityflow.storage.folders import staged
 from cityflow.storage.warehouse import Warehouse
 from cityflow.traffic.cleaning import clean_readings, clean_records, cleaning_outcomes, usable_readings
-from cityflow.traffic.quality import site_quality
+from cityflow.traffic.quality import JUDGED_COLUMNS, count_copies, site_quality
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,10 @@ def account_for_losses(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
 
 def report_quality(warehouse: Warehouse, sites: DataFrame, readings: DataFrame) -> DataFrame:
     """Write each site's quality before and after cleaning as JSON, whatever the verdicts, and return it."""
-    stages = {"raw": site_quality(readings, sites), "clean": site_quality(usable_readings(readings), sites, "drop")}
-    raw, clean = (rows.selectExpr("site_id", f"'{name}' AS stage", "* EXCEPT (site_id)") for name, rows in stages.items())
+
+    def judged(stage: str, rows: DataFrame) -> DataFrame:
+        return site_quality(rows, sites).selectExpr("site_id", f"'{stage}' AS stage", "* EXCEPT (site_id)")
+
+    raw, clean = judged("raw", count_copies(readings)), judged("clean", clean_readings(readings, JUDGED_COLUMNS))
     report = raw.unionByName(clean).withColumn("checked_at", F.current_timestamp())
     return warehouse.output(QUALITY_REPORT).write_json(report)

@@ -31,7 +31,7 @@ def _drifted(baseline: str, current: str, threshold: int | str) -> str:
     return f"{_shift(baseline, current)} - {threshold} > {_NOISE}"
 
 
-def status(is_new: str, alerts: str) -> Column:
+def _status(is_new: str, alerts: str) -> Column:
     """A site's state in a run of the monitor."""
     return first_that_applies({"REFERENCE_CREATED": is_new, "DRIFT_DETECTED": f"{alerts} > 0"}, otherwise="OK")
 
@@ -71,6 +71,7 @@ def daily_history(rows: DataFrame) -> DataFrame:
         "*", *named(baseline_mean=f"first(mean_value) {so_far}", baseline_std=f"first(std_value) {so_far}")
     )
     offset = "(mean_value - baseline_mean)"
+    within_day = "(n_values - 1) * coalesce(std_value * std_value, 0)"
     accumulated = based.select(
         "site_id",
         "run_date",
@@ -80,7 +81,7 @@ def daily_history(rows: DataFrame) -> DataFrame:
             is_first=f"count(*) {so_far} = 1",
             n_rows=f"sum(n_values) {so_far}",
             offsets=f"sum(n_values * {offset}) {so_far}",
-            squares=f"sum((n_values - 1) * coalesce(std_value * std_value, 0) + n_values * {offset} * {offset}) {so_far}",
+            squares=f"sum({within_day} + n_values * {offset} * {offset}) {so_far}",
             varies=f"min(min_value) {so_far} < max(max_value) {so_far}",
         ),
     )
@@ -97,12 +98,12 @@ def daily_history(rows: DataFrame) -> DataFrame:
             std_alerts=f"count_if({_drifted('baseline_std', 'std', STD_SHIFT_PCT)})",
         )
     )
-    return counted.withColumn("status", status("is_first", "mean_alerts + std_alerts")).drop("is_first")
+    return counted.withColumn("status", _status("is_first", "mean_alerts + std_alerts")).drop("is_first")
 
 
-def prediction_check(predicted: DataFrame) -> DataFrame:
-    """Per site: its rows, the mean actual and predicted values, and the mean absolute error."""
-    return predicted.groupBy("site_id").agg(
+def site_report(baselines: DataFrame, current: DataFrame, predicted: DataFrame) -> DataFrame:
+    """Per site: its status and alerts, its mean actual and predicted values, and the mean absolute error."""
+    checked = predicted.groupBy("site_id").agg(
         *named(
             n_rows="count(*)",
             no2_mean_current=f"round(avg({TARGET}), 4)",
@@ -110,6 +111,16 @@ def prediction_check(predicted: DataFrame) -> DataFrame:
             mae=f"round(avg(abs(prediction - {TARGET})), 4)",
         )
     )
+    # A site has at most two alerts for each of the twelve variables.
+    listing = "sort_array(collect_list(struct(variable, alert_type, baseline_value, current_value, shift_pct)))"
+    return (
+        checked.join(baselines.selectExpr("site_id", "true AS has_baseline").distinct(), "site_id", "left")
+        .join(alerts(baselines, current).groupBy("site_id").agg(*named(alerts=listing)), "site_id", "left")
+        .withColumn("alerts", F.coalesce("alerts", F.array()))
+        .withColumn("alert_count", F.size("alerts").cast("bigint"))
+        .withColumn("status", _status("has_baseline IS NULL", "alert_count"))
+        .drop("has_baseline")
+    )
 
 
 def error_degradation(predicted: DataFrame, baseline_end: date) -> DataFrame:

@@ -1,9 +1,9 @@
 """Errors on rows that a model has not seen."""
 
-import statistics
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from statistics import fmean, pstdev
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from cityflow.functions import named
 from cityflow.learning.dataset import FOLDS, TRAINING_ROWS
 from cityflow.learning.interfaces import Learner, Model
+from cityflow.operators.frames import small_frame
 from cityflow.schema import HOUR_KEY, TARGET
 
 FOLD_ROWS = tuple(f"fold = {fold}" for fold in range(1, FOLDS + 1))
+METRIC_COLUMNS = "mae double, rmse double, r2 double, cv_r2_mean double, cv_r2_std double"
 
 
 @dataclass(frozen=True)
@@ -78,10 +80,20 @@ def validate(learner: Learner, rows: DataFrame, held_out: Sequence[str]) -> tupl
     return models, measure(rows, models, held_out)
 
 
-def r2_spread(folds: Sequence[Errors]) -> tuple[float | None, float | None]:
-    """Mean and population deviation of the folds' R2, where it is defined."""
+def _r2_spread(folds: Sequence[Errors]) -> dict[str, float | None]:
     scores = [fold.r2 for fold in folds if fold.r2 is not None]
-    return (statistics.fmean(scores), statistics.pstdev(scores)) if scores else (None, None)
+    return {"cv_r2_mean": fmean(scores) if scores else None, "cv_r2_std": pstdev(scores) if scores else None}
+
+
+def cross_validation(learner: Learner, rows: DataFrame) -> DataFrame:
+    """The errors on each `fold`, with the mean and population deviation of R2; nothing if a fold has under two rows."""
+    _, folds = validate(learner, rows, FOLD_ROWS)
+    total = sum(fold.n_rows for fold in folds)
+    results = [
+        {"fold": number, "n_train": total - fold.n_rows, "n_test": fold.n_rows} | vars(fold) | _r2_spread(folds)
+        for number, fold in enumerate(folds if total >= 2 * len(folds) else (), 1)
+    ]
+    return small_frame(rows.sparkSession, f"fold int, n_train bigint, n_test bigint, {METRIC_COLUMNS}", results)
 
 
 @dataclass(frozen=True)
@@ -94,8 +106,7 @@ class Assessment:
 
     def metrics(self) -> dict[str, float | None]:
         """The five headline figures, at three decimals."""
-        mean, deviation = r2_spread(self.folds)
-        exact = {"mae": self.test.mae, "rmse": self.test.rmse, "r2": self.test.r2, "cv_r2_mean": mean, "cv_r2_std": deviation}
+        exact = {"mae": self.test.mae, "rmse": self.test.rmse, "r2": self.test.r2} | _r2_spread(self.folds)
         return {name: None if value is None else round(value, 3) for name, value in exact.items()}
 
 

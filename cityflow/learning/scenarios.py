@@ -8,6 +8,7 @@ from cityflow.functions import literal, named
 from cityflow.functions.labels import no2_band
 from cityflow.functions.numbers import finite_columns
 from cityflow.learning.interfaces import Model
+from cityflow.operators.frames import small_frame
 from cityflow.operators.joins import join_facts
 from cityflow.operators.quantiles import exact_medians
 from cityflow.schema import FEATURES, TARGET
@@ -35,9 +36,9 @@ SCENARIO_DAYS = {
 
 def scenario_hours(spark: SparkSession) -> DataFrame:
     """The features of each hour of each scenario day."""
-    values = ", ".join(literal(value) for name, day in SCENARIO_DAYS.items() for value in (name, *map(day.get, FEATURES)))
-    days = f"stack({len(SCENARIO_DAYS)}, {values}) AS (scenario, {', '.join(FEATURES)})"
-    return spark.range(24, numPartitions=1).selectExpr("id", days).withColumn("hour_of_day", F.expr("int(id)")).drop("id")
+    columns = (f"{name} {'int' if isinstance(_MONDAY[name], int) else 'double'}" for name in FEATURES)
+    hours = [day | {"scenario": name, "hour_of_day": hour} for name, day in SCENARIO_DAYS.items() for hour in range(24)]
+    return small_frame(spark, f"scenario string, {', '.join(columns)}", hours)
 
 
 def complete_requests(requests: DataFrame, rows: DataFrame) -> DataFrame:

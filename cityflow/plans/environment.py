@@ -73,6 +73,11 @@ def env_upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.upsert_counts(_hours(spark, data_dir), merged)
 
 
+def env_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much later runs revise the feeds' forecasts, by measure and days of lead."""
+    return runs.forecast_errors(runs.merged_hours(*(_responses(spark, data_dir, feed) for feed in (WEATHER, AIR))))
+
+
 def env_document_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first environment document of each site and instant, typed and with model features."""
     return with_model_features(first_document_hours(read_table(spark, data_dir, "env_documents")))
@@ -98,6 +103,11 @@ def site_data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.freshness(read_table(spark, data_dir, "sites"), read_table(spark, data_dir, "env_hours"), clean)
 
 
+def env_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of hours that are missing from each site's series, and so worth fetching again."""
+    return quality.coverage_gaps(read_table(spark, data_dir, "env_hours"))
+
+
 def env_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, deviation, range and nulls of each model variable per site."""
     return profile(env_hour_features(spark, data_dir), MODEL_VARIABLES, ["site_id"]).drop("n_values")

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cityflow.functions.calendar import before_date
 from cityflow.learning import comparison, drift, evaluation, scenarios
@@ -13,6 +14,7 @@ from cityflow.learning.interfaces import Learner
 from cityflow.learning.network import Network
 from cityflow.learning.ridge import Ridge
 from cityflow.learning.saved import MODEL_OUTPUT, load_or_train
+from cityflow.operators.frames import small_frame
 from cityflow.operators.scaling import standardize
 from cityflow.schema import FEATURES, HOUR_KEY
 from cityflow.sources.tables import read_hours_or_copy, read_table
@@ -70,15 +72,8 @@ def no2_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def no2_ridge_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors of ridge regression on each time fold; nothing unless every fold has two rows."""
-    _, folds = evaluation.validate(Ridge(), with_folds(model_input_rows(spark, data_dir)), evaluation.FOLD_ROWS)
-    total, spread = sum(fold.n_rows for fold in folds), evaluation.r2_spread(folds)
-    results = [(n, total - fold.n_rows, fold.n_rows, fold.mae, fold.rmse, fold.r2, *spread) for n, fold in enumerate(folds, 1)]
-    return spark.createDataFrame(
-        results if total >= 2 * len(folds) else [],
-        "fold int, n_train bigint, n_test bigint, mae double, rmse double, r2 double, "
-        "cv_r2_mean double, cv_r2_std double",
-    )
+    """The errors of ridge regression on each of the five time folds."""
+    return evaluation.cross_validation(Ridge(), with_folds(model_input_rows(spark, data_dir)))
 
 
 def no2_site_ridge_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,13 +87,11 @@ def no2_neural_training(spark: SparkSession, data_dir: str) -> DataFrame:
     model = evaluation.fit_holdout(Network(), rows)
     (test,) = evaluation.measure(rows, [model], ["is_test"])
     epochs = [
-        (number, epoch.train_mse, epoch.validation_r2, kept, test.r2 if kept else None)
+        vars(epoch) | {"epoch": number, "is_best": number == model.best_epoch, "test_r2": test.r2}
         for number, epoch in enumerate(model.epochs if model else (), 1)
-        for kept in [number == model.best_epoch]
     ]
-    return spark.createDataFrame(
-        epochs, "epoch int, train_mse double, validation_r2 double, is_best boolean, test_r2 double"
-    )
+    schema = "epoch int, train_mse double, validation_r2 double, is_best boolean, test_r2 double"
+    return small_frame(spark, schema, epochs).withColumn("test_r2", F.expr("IF(is_best, test_r2, NULL)"))
 
 
 def no2_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +99,7 @@ def no2_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     model = evaluation.fit_holdout(BOOSTED_TREES, _split_rows(spark, data_dir))
     shares = model.importances() if model else [(name, 0.0) for name in sorted(FEATURES)]
     ranked = [(name, share, rank) for rank, (name, share) in enumerate(shares, 1)]
-    return spark.createDataFrame(ranked, "feature string, importance double, feature_rank int")
+    return small_frame(spark, "feature string, importance double, feature_rank int", ranked)
 
 
 def no2_scenario_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,11 @@ def action_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.actions(current_situation(*_inputs(spark, data_dir)))
 
 
+def situation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's current risk in a few sentences, for the head of its decision report."""
+    return decisions.summaries(current_situation(*_inputs(spark, data_dir)))
+
+
 def site_daily_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's days: hours per risk level, mean and peak score, and hours with real traffic."""
     return history.daily_risk(scored_history(*_inputs(spark, data_dir)))
@@ -58,6 +63,11 @@ def traffic_asof_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.last_known_traffic(read_table(spark, data_dir, "env_hours"), traffic_hourly_score(spark, data_dir))
 
 
+def traffic_proxy_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the traffic estimate stands in for measured traffic, per site."""
+    return history.proxy_accuracy(scored_history(*_inputs(spark, data_dir)))
+
+
 def traffic_pollution_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each pollutant follows measured traffic, per site."""
     hours = finite_hours(read_table(spark, data_dir, "env_hours"))

@@ -10,7 +10,8 @@ WITH effects AS (
     JOIN (SELECT DISTINCT run_id, fetched_at FROM weather_responses) USING (run_id)
 ), runs AS (
     SELECT run_id, site_id, fetched_at, count(*) FILTER (is_new) AS inserted,
-           count(*) FILTER (NOT is_new AND differs) AS updated, count(*) FILTER (NOT is_new AND NOT differs) AS unchanged
+           count(*) FILTER (NOT is_new AND differs) AS updated,
+           count(*) FILTER (NOT is_new AND NOT differs) AS unchanged
     FROM effects
     GROUP BY ALL
 )

@@ -49,3 +49,14 @@ def pollution_against_traffic(hours: DataFrame, hourly_traffic: DataFrame) -> Da
     paired = hours.withColumn("hour_ts", floor_hour("obs_ts")).join(traffic, ["site_id", "hour_ts"])
     pairs = melt(paired, ["site_id", "x"], AIR_MEASURES, "pollutant", "y")
     return linear_relation(pairs, ["site_id", "pollutant"], SCORE_RESOLUTION)
+
+
+def proxy_accuracy(scored: DataFrame) -> DataFrame:
+    """Per site, how far the traffic estimate is from the measured score, over the hours that have both.
+
+    A positive `bias` means that hours without road data are scored too high.
+    """
+    measured = scored.where("traffic_source = 'real'").selectExpr("*", "traffic_proxy_score - traffic_score AS error")
+    return measured.groupBy("site_id").agg(
+        *named(n_hours="count(*)", bias="avg(error)", mae="avg(abs(error))", worst_error="max(abs(error))")
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityflow.functions.parsing import read_number, read_time
+from cityflow.operators.frames import small_frame
 from cityflow.schema import MEASURES, TABLES
 from cityflow.session import with_defaults
 from cityflow.storage.folders import Folder
@@ -38,7 +39,7 @@ def read_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table that a job can do without: no rows if it is not there."""
     if Folder(spark, data_dir).has(f"{name}.parquet"):
         return read_table(spark, data_dir, name)
-    return spark.createDataFrame([], TABLES[name]).limit(0)
+    return small_frame(spark, TABLES[name])
 
 
 def read_hours_or_copy(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> tuple[DataFrame, str]:

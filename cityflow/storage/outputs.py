@@ -2,7 +2,7 @@
 
 Overwriting in place deletes the old files before the new ones exist, so a stop in between loses both. Here
 every run writes a new numbered folder and marks it complete at the end. Readers take the highest complete one.
-Earlier folders stay until the file system's retention policy expires them.
+Nothing is ever deleted here; `superseded` names the folders that housekeeping may remove.
 """
 
 import json
@@ -58,6 +58,11 @@ class Output:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
         return f"{self.folder.path}/{version}"
 
+    def superseded(self) -> list[str]:
+        """The folders of all versions before the current one, complete or not."""
+        current = self.version() or ""
+        return [f"{self.folder.path}/{name}" for name in self._versions() if name < current]
+
     def record(self) -> dict[str, Any]:
         """What the writer of the current version recorded with it; empty without one."""
         version = self.version()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cityflow.functions.calendar import DAY_SECONDS
+from cityflow.operators.frames import small_frame
 from cityflow.operators.merging import new_rows
 from cityflow.storage.folders import Folder, staged
 from cityflow.storage.outputs import Output
@@ -26,6 +27,10 @@ def by_hash(columns: Sequence[str], buckets: int) -> str:
     return f"pmod(xxhash64({', '.join(columns)}), {buckets})"
 
 
+def _partitions_in(version: Folder) -> list[str]:
+    return [entry.removeprefix(f"{_PART}=") for entry in version.names() if entry.startswith(f"{_PART}=")]
+
+
 class Table:
     """Files that Spark writes with `partitionBy`, plus a list of the folders that are current.
 
@@ -82,9 +87,19 @@ class Table:
             if version > (since or "")
         ]
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return small_frame(self.spark, schema)
         return self.spark.read.schema(schema).format(state["format"]).load(folders)
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier versions that hold no current row. They may be deleted once no job reads them."""
+        current = self._state()["partitions"]
+        return [
+            f"{earlier}/{_PART}={name}"
+            for earlier in self._output.superseded()
+            for name in _partitions_in(Folder(self.spark, earlier))
+            if earlier.rpartition("/")[2] not in current.get(name, ())
+        ]
+
     def _write(self, rows: DataFrame, replaced: Collection[str] | None, notes: dict[str, Any]) -> None:
         state = self._state()
         kept = {} if replaced is None else {k: v for k, v in state["partitions"].items() if k not in replaced}
@@ -96,10 +111,9 @@ class Table:
         def write(target: Folder) -> dict[str, Any]:
             writer.format(state["format"]).save(target.path)
             version = target.path.rpartition("/")[2]
-            written = [entry.partition("=")[2] for entry in target.names() if entry.startswith(f"{_PART}=")]
             return state | {
                 "schema": rows.schema.toNullable().jsonValue(),
-                "partitions": kept | {name: [*kept.get(name, []), version] for name in written},
+                "partitions": kept | {name: [*kept.get(name, []), version] for name in _partitions_in(target)},
                 "notes": state["notes"] | notes,
             }
 
@@ -121,16 +135,20 @@ class Table:
         return self.read(since=before)
 
     def insert_new(
-        self, rows: DataFrame, key: Sequence[str], complete: Callable[[DataFrame], DataFrame] = lambda new: new
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        complete: Callable[[DataFrame], DataFrame] = lambda new: new,
+        **notes: Any,
     ) -> DataFrame:
         """Append the rows whose key is not stored, after passing them through `complete`, and return them.
 
         Keys must be unique among the rows and decide their partition, as only those partitions are searched.
         """
         if not self.exists():
-            return self.append(complete(rows))
+            return self.append(complete(rows), **notes)
         with staged(rows, self.spark) as batch:
-            return self.append(complete(new_rows(batch, self.read(self.partitions_of(batch)), key)))
+            return self.append(complete(new_rows(batch, self.read(self.partitions_of(batch)), key)), **notes)
 
     def _rewrite(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], notes: dict) -> None:
         if not self.exists():

@@ -1,5 +1,5 @@
 """Streams that keep tables in a warehouse current. Started again on the same warehouse, they resume.
 
-Readings can be days late and must still count, so a watermark cannot bound the state. The written table is the
-state instead: a batch reads only the partitions that it touches, and nothing grows in the executors' memory.
+Readings can be days late and must still count, so a watermark cannot bound the state. Wherever it can, the
+written table serves as the state instead: a batch reads only the partitions that it touches.
 """

@@ -1,6 +1,10 @@
 """Streams of environment documents and feed responses."""
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cityflow.environment.features import MEASURED_FEATURES, finite_hours, usable_hours, with_model_features
 from cityflow.environment.runs import merged_hours
@@ -11,8 +15,9 @@ from cityflow.learning.interfaces import Model
 from cityflow.learning.saved import MODEL_OUTPUT, load_model, load_or_train, save_model
 from cityflow.operators.ranking import last_per_group
 from cityflow.schema import HOUR_KEY, MEASURES, TARGET
+from cityflow.session import ship_package
 from cityflow.sources.env_documents import document_hours
-from cityflow.sources.env_feeds import RUN_KEY
+from cityflow.sources.env_feeds import AIR, RUN_KEY, WEATHER
 from cityflow.storage.folders import staged
 from cityflow.storage.warehouse import Warehouse
 from cityflow.streaming.sinks import LiveTable, append_to_files, apply_batches
@@ -34,17 +39,50 @@ def upsert_documents(
     return apply_batches(documents, store, apply, interval)
 
 
+def _pair_responses(run: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Hold a run's first body until the other arrives. Then keep only a mark, by which copies are ignored."""
+    done, weather, air = state.getOption or (False, None, None)
+    if done:
+        return
+    bodies = {WEATHER.name: weather, AIR.name: air}
+    for arrived in arrivals:
+        bodies.update(zip(arrived["feed"], arrived["body"]))
+    if None in bodies.values():
+        state.update((False, *bodies.values()))
+    else:
+        state.update((True, None, None))
+        yield pd.DataFrame([(*run, *bodies.values())], columns=[*RUN_KEY, *bodies])
+
+
 def join_feeds(weather: DataFrame, air: DataFrame, warehouse: Warehouse, interval: str | None = None) -> LiveTable:
-    """Append a run's merged hours as soon as both of its responses are in, however far apart they arrive."""
+    """Append a run's merged hours as soon as both of its responses are in, however far apart they arrive.
+
+    A stream-stream join without a time limit would keep every body for good; this keeps only those that wait.
+    """
     merged = warehouse.table("live_env_runs")
-    run = list(RUN_KEY)
-    pairs = weather.dropDuplicates(run).join(air.selectExpr(*run, "body AS air_body").dropDuplicates(run), run)
+    from_weather, from_air = (
+        responses.where("body IS NOT NULL").selectExpr(*RUN_KEY, f"'{feed.name}' AS feed", "body")
+        for responses, feed in ((weather, WEATHER), (air, AIR))
+    )
+    ship_package(warehouse.spark)
+    pairs = (
+        from_weather.union(from_air)
+        .groupBy(*RUN_KEY)
+        .applyInPandasWithState(
+            _pair_responses,
+            outputStructType="run_id bigint, site_id bigint, weather string, air string",
+            stateStructType="done boolean, weather string, air string",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+    )
 
     def apply(batch: DataFrame, number: int) -> None:
         with staged(batch, warehouse.spark) as complete:
             if not merged.exists() or number > merged.notes()["batch"]:
-                hours = merged_hours(complete, complete.selectExpr(*run, "fetched_at", "air_body AS body"))
-                merged.append(hours.selectExpr(*run, "obs_ts", *MEASURES), batch=number)
+                paired_at = "current_timestamp() AS fetched_at"
+                sides = (complete.selectExpr(*RUN_KEY, paired_at, f"{feed.name} AS body") for feed in (WEATHER, AIR))
+                merged.append(merged_hours(*sides).selectExpr(*RUN_KEY, "obs_ts", *MEASURES), batch=number)
 
     return apply_batches(pairs, merged, apply, interval)
 
@@ -75,7 +113,9 @@ def _pinned_model(warehouse: Warehouse, history: DataFrame) -> Model:
     return load_model(pinned)
 
 
-def predict_no2(documents: DataFrame, warehouse: Warehouse, history: DataFrame, interval: str | None = None) -> LiveTable:
+def predict_no2(
+    documents: DataFrame, warehouse: Warehouse, history: DataFrame, interval: str | None = None
+) -> LiveTable:
     """Append the model's prediction and error for each document that has all features."""
     complete = with_model_features(document_hours(documents).dropna(subset=list(MEASURED_FEATURES)))
     predicted = _pinned_model(warehouse, history).transform(complete)

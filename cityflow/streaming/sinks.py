@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cityflow.operators.frames import small_frame
 from cityflow.storage.tables import Table
 
 
@@ -41,7 +42,8 @@ def apply_batches(
 
     def read() -> DataFrame:
         if not table.exists() and not query.isActive:
-            apply(table.spark.createDataFrame([], rows.schema), -1)
+            # No file had landed, so there was no batch. An empty one creates the table.
+            apply(small_frame(table.spark, rows.schema), -1)
         return table.read()
 
     query = _writer(rows, table.path, interval).foreachBatch(apply).start()

@@ -48,11 +48,17 @@ def _catch_up(seen: Table, hourly: Table) -> None:
             hourly.replace(_scored(means), **progress)
         return
     fresh = seen.read(since=hourly.notes()["seen_version"])
-    with staged(hourly_means(seen.read(seen.partitions_of(fresh)).join(fresh, _SITE_HOUR, "left_semi"))) as recounted:
-        of_same_sites = join_facts(hourly.read(), recounted.select("site_id").distinct(), ["site_id"], ["hour_ts"], "left_semi")
-        others = of_same_sites.join(recounted, _SITE_HOUR, "left_anti").withColumnRenamed("traffic_real_score", "before")
+    touched = seen.read(seen.partitions_of(fresh)).join(fresh.select(_SITE_HOUR).distinct(), _SITE_HOUR, "left_semi")
+    with staged(hourly_means(touched)) as recounted:
+        sites = recounted.select("site_id").distinct()
+        others = (
+            join_facts(hourly.read(), sites, ["site_id"], ["hour_ts"], "left_semi")
+            .join(recounted, _SITE_HOUR, "left_anti")
+            .withColumnRenamed("traffic_real_score", "old_score")
+        )
         rescored = _scored(recounted.unionByName(others, allowMissingColumns=True))
-        hourly.overwrite_keys(rescored.where("NOT before <=> traffic_real_score").drop("before"), _SITE_HOUR, **progress)
+        changed = rescored.where("old_score IS DISTINCT FROM traffic_real_score").drop("old_score")
+        hourly.overwrite_keys(changed, _SITE_HOUR, **progress)
 
 
 def keep_hourly_scores(readings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> LiveTable:

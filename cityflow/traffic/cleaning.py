@@ -19,9 +19,12 @@ CLEAN_COLUMNS = (*READING_VALUES, "hour_ts")
 
 
 def _plausible(readings: DataFrame) -> DataFrame:
-    kept = readings.where(all_finite("avg_speed", "travel_time")).where(f"obs_ts IS NOT NULL AND avg_speed <= {TOP_SPEED}")
-    optional = ("max_speed", "reliability", "latitude", "longitude")
-    return kept.withColumns(finite_columns(optional)).withColumn("reliability", F.expr("coalesce(reliability, 0D)"))
+    return (
+        readings.where(all_finite("avg_speed", "travel_time"))
+        .where(f"obs_ts IS NOT NULL AND avg_speed <= {TOP_SPEED}")
+        .withColumns(finite_columns(("max_speed", "reliability", "latitude", "longitude")))
+        .withColumn("reliability", F.expr("coalesce(reliability, 0D)"))
+    )
 
 
 def _normalised(readings: DataFrame) -> DataFrame:

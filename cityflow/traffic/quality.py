@@ -1,7 +1,6 @@
 """Quality figures, the publication gate and the column rules of traffic readings."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from cityflow.functions import literal, named
 from cityflow.functions.calendar import floor_hour
@@ -26,6 +25,7 @@ _FAULTS = {
     "null_time": "obs_ts IS NULL",
     "speed_out_of_range": f"avg_speed NOT BETWEEN 0 AND {TOP_SPEED}",
 }
+JUDGED_COLUMNS = ("obs_ts", "route", "avg_speed", "status")
 ARRIVAL_COUNTS = ("total_rows", *_FAULTS, "invalid_status", "late_rows")
 
 # What a clean reading must satisfy. A null result breaks no rule.
@@ -59,21 +59,25 @@ def _gate(invalid_statuses: str) -> Column:
     )
 
 
-def site_quality(readings: DataFrame, sites: DataFrame, copies: str = "count", unlisted: bool = False) -> DataFrame:
+def count_copies(readings: DataFrame) -> DataFrame:
+    """One row per raw reading, with the columns that `site_quality` judges and its number of `copies`."""
+    return readings.groupBy("reading_id", "site_id", *JUDGED_COLUMNS).agg(*named(copies="count(*)"))
+
+
+def site_quality(readings: DataFrame, sites: DataFrame, unlisted: bool = False) -> DataFrame:
     """Each site's fault counts and its `verdict` at the publication gate.
 
-    `copies` says what to do with rows of one `reading_id`: `count` each, `drop` all but one, or `none` if the
-    readings are known to be unique, which saves their shuffle. `unlisted` also judges sites not in `sites`.
+    The readings are unique, as clean ones are, or come from `count_copies`. `unlisted` also judges the sites
+    that have readings but no row in `sites`.
     """
-    faults = _as_judged(readings).select(
-        "reading_id", "site_id", *named(**_FAULTS, invalid=f"IF(status IN ({_VALID_STATUSES}), NULL, status)")
+    weighted = _as_judged(readings).select(
+        "site_id",
+        *named(
+            **_FAULTS,
+            invalid=f"IF(status IN ({_VALID_STATUSES}), NULL, status)",
+            copies="copies" if "copies" in readings.columns else "1L",
+        ),
     )
-    if copies == "count":
-        weighted = faults.groupBy(*faults.columns).agg(*named(copies="count(*)"))
-    elif copies in ("drop", "none"):
-        weighted = (faults.distinct() if copies == "drop" else faults).selectExpr("*", "1L AS copies")
-    else:
-        raise ValueError(f"copies must be 'count', 'drop' or 'none', not {copies!r}")
     counts = {"total_rows": "sum(copies)"} | {name: f"sum(copies) FILTER (WHERE {name})" for name in _FAULTS}
     # Grouping by the invalid status first keeps the pass over all rows a plain hash aggregate.
     by_status = weighted.groupBy("site_id", "invalid").agg(*named(**counts, duplicates="sum(copies - 1)"))
@@ -112,7 +116,9 @@ def add_arrival_counts(counts: DataFrame) -> DataFrame:
 
 def rule_violations(clean: DataFrame) -> DataFrame:
     """How many of each site's clean readings break each column rule."""
-    rules = {name: named(checked_rows="count(*)", violations=f"count_if(NOT ({rule}))") for name, rule in _RULES.items()}
+    rules = {
+        name: named(checked_rows="count(*)", violations=f"count_if(NOT ({rule}))") for name, rule in _RULES.items()
+    }
     return check_rules(clean.withColumn("blank_route", is_blank("route")), ["site_id"], rules)
 
 

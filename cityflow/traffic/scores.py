@@ -39,12 +39,14 @@ def reading_scores(readings: DataFrame) -> DataFrame:
     A missing travel time counts as the site's median, so that it neither raises nor lowers the score.
     """
     numbers = ("avg_speed", "max_speed", "travel_time")
-    dated = readings.where("obs_ts IS NOT NULL").withColumns(finite_columns(numbers) | {"status": category("status")})
-    timed = dated.where("travel_time IS NOT NULL").select("reading_id", "site_id", "travel_time")
-    medians = exact_medians(timed.distinct(), ["travel_time"], ["site_id"], ["reading_id"])
-    typical = medians.join(bounds(timed, ["travel_time"], ["site_id"]), "site_id")
-
-    once = _with_pressures(dated).select(*timed.columns, "status_pressure", "speed_pressure").distinct()
+    # Stating what the joins would infer keeps the uses of `once` identical, so that they share one shuffle.
+    dated = readings.where("obs_ts IS NOT NULL AND site_id IS NOT NULL").withColumns(
+        finite_columns(numbers) | {"status": category("status")}
+    )
+    parts = ("reading_id", "site_id", "travel_time", "status_pressure", "speed_pressure")
+    once = _with_pressures(dated).select(*parts).distinct()
+    medians = exact_medians(once, ["travel_time"], ["site_id"], ["reading_id"])
+    typical = medians.join(bounds(dated, ["travel_time"], ["site_id"]), "site_id")
     filled = join_facts(once, typical, ["site_id"], ["reading_id"]).withColumn(
         "travel_time", F.expr("coalesce(travel_time, travel_time_median)")
     )

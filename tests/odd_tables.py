@@ -113,7 +113,8 @@ def _traffic_documents(rng):
 
 def _traffic_files(rng):
     yield from ((0, 1, ""), (1, 1, "\ufeff"), (2, 1, "Date/Heure,Route"), (3, 1, "Route,_id\nRing,4\n"))
-    yield 4, 1, '\n"Date/Heure",Route\n\n2025-04-01T10:00,5" pipe\n2025-04-01T11:00\n2025-04-01T12:00,"",\n2025-04-01T13:00,'
+    endings = (',5" pipe', "", ',"",', ",")
+    yield 4, 1, '\n"Date/Heure",Route\n\n' + "\n".join(f"2025-04-01T10:00{ending}" for ending in endings)
     for file_id in range(5, 20):
         names = DISPLAY_NAMES | (GARBLED_NAMES if rng.chance(0.4) else {})
         header = rng.sample([*names.values(), "_id", "Geo Shape"], 11)

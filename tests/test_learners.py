@@ -166,7 +166,8 @@ def _ridge(rows):
     deviations = np.where(np.ptp(x, axis=0) > 0, x.std(axis=0), np.inf)
     extended = np.vstack([(x - x.mean(axis=0)) / deviations, np.eye(len(FEATURES))])
     solution = np.linalg.lstsq(extended, np.append(y - y.mean(), np.zeros(len(FEATURES))))[0]
-    return solution, lambda new: y.mean() + (new[list(FEATURES)].to_numpy(float) - x.mean(axis=0)) / deviations @ solution
+    slopes = solution / deviations
+    return solution, lambda new: y.mean() + (new[list(FEATURES)].to_numpy(float) - x.mean(axis=0)) @ slopes
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])

@@ -87,7 +87,8 @@ def test_medians_are_exact_however_coarse_the_sketch(spark, accuracy):
 @pytest.mark.parametrize("count", [0, 1, 3, 5, 203])
 def test_tiles_equal_a_global_sort(spark, count):
     rng = random.Random(count)
-    keys = sorted((rng.choice((0, 0, -7, 10**15, rng.randrange(99))), rng.randrange(-(2**62), 2**62)) for _ in range(count))
+    majors = [rng.choice((0, 0, -7, 10**15, rng.randrange(99))) for _ in range(count)]
+    keys = sorted((major, rng.randrange(-(2**62), 2**62)) for major in majors)
     expected = [tile + 1 for tile in range(5) for _ in range(count // 5 + (tile < count % 5))]
     tiled = quantiles.with_tiles(frame(spark, "a bigint, b bigint", keys), "a", "b", 5, "tile", cells=8)
     assert [row["tile"] for row in records(tiled, "a", "b")] == expected

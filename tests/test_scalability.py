@@ -79,6 +79,6 @@ def test_a_group_with_half_of_all_rows_is_spread_over_tasks(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": False,
     }
     with settings(spark, large):
-        tasks = join_facts(rows, facts, ["site_id"], ["id"]).select("*", F.spark_partition_id().alias("task")).toPandas()
+        tasks = join_facts(rows, facts, ["site_id"], ["id"]).withColumn("task", F.spark_partition_id()).toPandas()
     assert len(tasks) == 200_000
     assert tasks.task.value_counts(normalize=True).max() < 0.02

@@ -87,7 +87,9 @@ def test_estimates_are_close_to_the_truth(spark, request, tables):
 
 
 def test_large_route_estimates_ignore_order_and_repeats(spark):
-    routes = spark.range(300_000).selectExpr("id % 50 AS site_id", "string(id) AS route", "timestamp_seconds(0) AS obs_ts")
+    routes = spark.range(300_000).selectExpr(
+        "id % 50 AS site_id", "string(id) AS route", "timestamp_seconds(0) AS obs_ts"
+    )
     again = routes.union(routes.where("site_id < 9")).repartition(3)
     once, twice = (tuples(estimated_routes(rows).drop("readings"), "obs_date") for rows in (routes, again))
     assert once == twice

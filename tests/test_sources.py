@@ -112,7 +112,8 @@ def test_each_fault_of_a_feed_response_has_its_verdict(spark):
 
 
 def test_positions_count_unreadable_times_too(spark):
-    body = json.dumps({"hourly": {"time": ["?", "2025-03-31T01:00", "2025-03-31T01:00"], "precipitation": [1, "2", True]}})
+    times = ["?", "2025-03-31T01:00", "2025-03-31T01:00"]
+    body = json.dumps({"hourly": {"time": times, "precipitation": [1, "2", True]}})
     hours = response_hours(frame(spark, "weather_responses", [(1, 1, at(0), body)]), WEATHER)
     shown = hours.select("position", "obs_ts", "precipitation", "precipitation_given", "temperature_2m_given")
     assert tuples(shown, "position") == [(1, at(1), 2, True, False), (2, at(1), None, True, False)]
@@ -127,7 +128,10 @@ def test_merging_fails_if_a_feed_has_no_valid_hour(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("check", "table", "column"),
-    [(traffic.traffic_contract_checks, "traffic_readings", "route"), (environment.env_contract_checks, "env_hours", "pm10")],
+    [
+        (traffic.traffic_contract_checks, "traffic_readings", "route"),
+        (environment.env_contract_checks, "env_hours", "pm10"),
+    ],
 )
 def test_rule_checks_fail_on_a_missing_column_or_an_empty_table(spark, odd_dir, tmp_path, check, table, column):
     rows = pq.read_table(f"{odd_dir}/{table}.parquet")

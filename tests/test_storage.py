@@ -18,7 +18,8 @@ HOURS = "site_id bigint, obs_ts timestamp, x double"
 def test_csv_round_trip_is_exact(spark, warehouse):
     pieces = ("", "a", " ", ",", '"', "\\", "\n", "\r", "é", "\t", "#", "\ufeff")
     texts = [None, "null", "x" * 100_000, *sorted({"".join(parts) for parts in product(pieces, repeat=3)})]
-    rows = [(text, n, at(0) + timedelta(microseconds=n), None if n % 5 else n / 7, text) for n, text in enumerate(texts)]
+    tick = timedelta(microseconds=1)
+    rows = [(text, n, at(0) + n * tick, None if n % 5 else n / 7, text) for n, text in enumerate(texts)]
     table = frame(spark, "first string, id int, ts timestamp, x double, last string", rows)
     assert tuples(warehouse.output("export").write_csv(table, bom=True), "id") == rows
 
@@ -37,6 +38,7 @@ def test_a_rerun_replaces_an_output_and_a_failed_one_leaves_it(spark, warehouse)
         output.write_csv(spark.range(0, 9, 1, 3).selectExpr("id DIV (8 - id) AS id"))
     assert output.read_csv("id bigint").count() == 3
     assert output.write_csv(spark.range(0)).count() == 0
+    assert len(output.superseded()) == 2 and output.path() not in output.superseded()
 
 
 def test_a_second_writer_is_noticed(warehouse):
@@ -59,6 +61,7 @@ def test_a_change_rewrites_only_its_own_partitions(spark, warehouse):
     assert [x for *_, x in tuples(table.read(), "obs_ts", "site_id")] == [4, 1, None, 3, 5]
     assert table.written_since(before) == {"2025-04-01", "2025-04-02"}
     assert len(files & set(table.read().inputFiles())) == 2
+    assert table.superseded() == [f"{table.path}/{before}/part=2025-04-01"]
 
 
 def test_a_table_keeps_its_partitioning_and_a_partition_can_be_emptied(spark, warehouse):
