@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cityflow.functions import literal
+from cityflow.functions.numbers import finite
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -18,8 +19,8 @@ _ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::
 
 def read_number(text: str) -> Column:
     """Finite decimal text as a double; outer blanks and an exponent are allowed."""
-    number = f"try_cast({text} AS double)"
-    return F.expr(f"CASE WHEN abs({number}) < double('inf') AND {text} RLIKE r'{_DECIMAL_TEXT}' THEN {number} END")
+    # A cast that fails costs an exception, so only text of the right form reaches it.
+    return finite(f"double(IF({text} RLIKE r'{_DECIMAL_TEXT}', {text}, NULL))")
 
 
 def _instant(text: str) -> str:

@@ -11,6 +11,7 @@ from cityflow.environment.features import finite_hours, usable_hours, with_displ
 from cityflow.errors import DataError
 from cityflow.functions import named
 from cityflow.jobs import stage
+from cityflow.jobs.mirror import mirror
 from cityflow.jobs.models import compare_models
 from cityflow.learning.comparison import CANDIDATES
 from cityflow.operators.checks import require_rows
@@ -18,6 +19,7 @@ from cityflow.operators.joins import join_facts
 from cityflow.operators.merging import collapse_revisions, new_rows, upsert
 from cityflow.schema import HOUR_KEY, MEASURES
 from cityflow.sources.env_documents import first_document_hours
+from cityflow.storage.database import Database
 from cityflow.storage.folders import staged
 from cityflow.storage.tables import Table
 from cityflow.storage.warehouse import Warehouse
@@ -99,8 +101,12 @@ def daily_run(
     air: DataFrame,
     initial_hours: DataFrame,
     candidates: Collection[str] = CANDIDATES,
+    database: Database | None = None,
 ) -> DataFrame:
-    """Run the chain over everything landed, and return each site's counts and verdict."""
+    """Run the chain over the responses, and return each site's counts and verdict.
+
+    With a `database`, the feature table is copied there too.
+    """
     store = warehouse.table(STORE)
     with stage("upsert feeds"):
         changes = ingest(warehouse, weather, air, initial_hours)
@@ -108,6 +114,8 @@ def daily_run(
         features = _feature_table(warehouse, initial_hours)
         rewritten = store.read(since=features.notes().get("store_version")).select(*_STORED)
         _append_features(features, with_model_features(rewritten), store_version=store.version())
+        if database:
+            mirror(warehouse, FEATURES_TABLE, HOUR_KEY, database)
     with stage("check features"):
         hours = features.read()
         require_rows(hours, "feature table")

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from cityflow.functions import named
 from cityflow.jobs import stage
+from cityflow.jobs.mirror import mirror
 from cityflow.operators.checks import require_rows
 from cityflow.operators.joins import join_facts
 from cityflow.operators.merging import new_rows
 from cityflow.operators.ranking import first_per_group
 from cityflow.schema import READING_KEY
 from cityflow.sources.traffic_json import response_records
+from cityflow.storage.database import Database
 from cityflow.storage.tables import Table
 from cityflow.storage.warehouse import Warehouse
 from cityflow.traffic.cleaning import clean_readings
@@ -94,8 +96,17 @@ def publish(clean: Table, published: Table, report: DataFrame) -> None:
         published.append(new_rows(due, published.read(published.partitions_of(due)), ["reading_id"]))
 
 
-def hourly_run(warehouse: Warehouse, sites: DataFrame, responses: DataFrame, initial_readings: DataFrame) -> DataFrame:
-    """Run the chain over everything landed, and return each site's counts and verdict."""
+def hourly_run(
+    warehouse: Warehouse,
+    sites: DataFrame,
+    responses: DataFrame,
+    initial_readings: DataFrame,
+    database: Database | None = None,
+) -> DataFrame:
+    """Run the chain over the responses, and return each site's counts and verdict.
+
+    With a `database`, the published readings are copied there too.
+    """
     store, clean, published = (warehouse.table(name) for name in (STORE, CLEAN, PUBLISHED))
     with stage("ingest"):
         inserted = ingest(warehouse, responses, initial_readings)
@@ -106,6 +117,8 @@ def hourly_run(warehouse: Warehouse, sites: DataFrame, responses: DataFrame, ini
         report = warehouse.output(GATE_REPORT).write_json(judged.withColumn("checked_at", F.current_timestamp()))
     with stage("publish"):
         publish(clean, published, report)
+        if database:
+            mirror(warehouse, PUBLISHED, ["reading_id"], database)
     return (
         sites.select("site_id")
         .join(inserted.groupBy("site_id").agg(*named(inserted_rows="count(*)")), "site_id", "left")

@@ -163,4 +163,5 @@ def pollutants_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def env_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations between weather and pollution variables, per site."""
-    return correlation_matrix(env_hour_features(spark, data_dir), CORRELATED, ["site_id"])
+    hours = finite_hours(read_table(spark, data_dir, "env_hours", spread_by="obs_ts"))
+    return correlation_matrix(with_model_features(hours), CORRELATED, ["site_id"])

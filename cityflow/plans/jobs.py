@@ -14,6 +14,7 @@ from cityflow.learning.drift import BASELINE_END
 from cityflow.learning.saved import MODEL_OUTPUT, save_model
 from cityflow.schema import READING_VALUES
 from cityflow.sources.tables import read_hours_or_copy, read_or_empty, read_table
+from cityflow.storage.database import Database
 from cityflow.storage.warehouse import Warehouse
 
 
@@ -28,10 +29,13 @@ def traffic_ingest_job(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return inserted.select("site_id", *READING_VALUES, "response_id", "ingested_at")
 
 
-def traffic_hourly_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def traffic_hourly_run(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, jdbc_url: str | None = None
+) -> DataFrame:
     """The hourly chain: ingest, clean, check quality and publish; returns each site's counts and verdict."""
     inputs = _tables(spark, data_dir, "sites", "traffic_responses", "traffic_readings")
-    return traffic.hourly_run(Warehouse(spark, warehouse_dir), *inputs)
+    database = Database(spark, jdbc_url) if jdbc_url else None
+    return traffic.hourly_run(Warehouse(spark, warehouse_dir), *inputs, database)
 
 
 def traffic_preprocess_job(
@@ -89,11 +93,16 @@ def env_feature_job(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
 
 def env_daily_run(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, candidates: Collection[str] = CANDIDATES
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    candidates: Collection[str] = CANDIDATES,
+    jdbc_url: str | None = None,
 ) -> DataFrame:
     """The daily chain: upsert, extend and check the features, compare models; returns each site's counts."""
     inputs = _tables(spark, data_dir, "sites", "weather_responses", "air_responses", "env_hours")
-    return environment.daily_run(Warehouse(spark, warehouse_dir), *inputs, candidates)
+    database = Database(spark, jdbc_url) if jdbc_url else None
+    return environment.daily_run(Warehouse(spark, warehouse_dir), *inputs, candidates, database)
 
 
 def dashboard_refresh_job(

@@ -5,7 +5,6 @@ import uuid
 import zipfile
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import lru_cache
 from pathlib import Path
 from threading import Lock
 from typing import TypeVar
@@ -55,7 +54,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return with_defaults((builder.master(master) if master else builder).getOrCreate())
 
 
-@lru_cache(maxsize=1)
 def with_defaults(spark: SparkSession) -> SparkSession:
     """The session, after giving it those `DEFAULTS` for which it has no setting of its own."""
     for name, value in DEFAULTS.items():

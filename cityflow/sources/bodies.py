@@ -3,14 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+
 
 def with_document(rows: DataFrame, schema: str) -> DataFrame:
     """Add `document`: the JSON text in `body` as a value of the declared type.
 
     It is null if the body is not valid JSON, as when it was cut off. Inside it, a part that is absent or of
     another kind is null on its own. Names are case-sensitive.
+
+    `from_json` is fast, but cannot tell a part of another kind from broken JSON. So a body that does not fit is
+    read a second time, as a variant.
     """
-    # The parser stops after the first value; the wrapper makes it stumble over anything that follows.
-    parsed = """try_parse_json(concat('[{"body":', body, '}]'))"""
+    # Both parsers stop after the first value; the wrapper makes them stumble over anything that follows.
+    wrapped = """concat('{"bodies":[', body, ']}')"""
+    parsed = F.from_json(F.expr(wrapped), f"bodies array<{schema}>, misfit string", _STRICT_JSON)
+    salvaged = f"try_variant_get(try_parse_json({wrapped}), '$.bodies[0]', '{schema}')"
     # Spark copies a projected expression into each filter on it. A generator's result is computed once.
-    return rows.withColumn("document", F.expr(f"explode(array(try_variant_get({parsed}, '$[0].body', '{schema}')))"))
+    document = F.expr(f"explode(array(IF(_parsed.misfit IS NULL, get(_parsed.bodies, 0), {salvaged})))")
+    return rows.withColumn("_parsed", parsed).withColumn("document", document).drop("_parsed")

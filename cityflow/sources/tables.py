@@ -14,19 +14,29 @@ from cityflow.storage.folders import Folder
 log = logging.getLogger(__name__)
 
 # Below this size a table may well be a single row group, which only one task can read.
-SMALL_TABLE_BYTES = 64 << 20
+SMALL_TABLE_BYTES = 16 << 20
 
+# The tables of unparsed text, each with the id by which its rows spread evenly.
+TEXT_TABLES = {
+    "traffic_responses": "response_id",
+    "traffic_documents": "doc_id",
+    "traffic_files": "file_id",
+    "weather_responses": "run_id",
+    "air_responses": "run_id",
+    "env_documents": "doc_id",
+}
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
     """A table with its declared schema.
 
-    Parsing a body costs far more than moving it, so a small table of bodies is first spread over all cores by
-    its id. A larger one is parsed where it is read.
+    Some work on a row costs far more than moving it: parsing always does, and other work says so with
+    `spread_by`. For that, a small table is first spread over all cores. A larger one has splits enough.
     """
     rows = with_defaults(spark).read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-    identifier, *_, last = rows.columns
-    if last in ("body", "csv_text") and Folder(spark, data_dir).size(f"{name}.parquet") < SMALL_TABLE_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, identifier)
+    column = spread_by or TEXT_TABLES.get(name)
+    if column and Folder(spark, data_dir).size(f"{name}.parquet") < SMALL_TABLE_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism, column)
     return rows
 
 

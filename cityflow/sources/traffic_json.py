@@ -1,8 +1,8 @@
 """Traffic readings from feed responses and from the raw document collection."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cityflow.functions import literal
 from cityflow.operators.ranking import last_per_group
 from cityflow.schema import READING_VALUES
 from cityflow.sources.bodies import with_document
@@ -19,6 +19,9 @@ from cityflow.sources.traffic_fields import (
 _FIELDS = ", ".join(f"{name}: string" for name in FEED_NAMES.values()) + f", {POINT_FIELD}: variant, geo_shape: variant"
 RESPONSE_SCHEMA = f"struct<records: array<struct<fields: struct<{_FIELDS}>>>>"
 
+# Every name under which a document may hold a column, in order of preference.
+_SPELLINGS = [pair for names in (FEED_NAMES, LOADER_NAMES, DISPLAY_NAMES, GARBLED_NAMES) for pair in names.items()]
+
 
 def _in_point(point: str, column: str) -> list[str]:
     return [f"try_variant_get({point}, '${path}', 'string')" for path in POINT_PATHS.get(column, ())]
@@ -45,7 +48,7 @@ def response_records(responses: DataFrame) -> DataFrame:
 
 def filled_responses(responses: DataFrame) -> DataFrame:
     """The responses that hold at least one record."""
-    outlined = with_document(responses, "struct<records: array<boolean>>")
+    outlined = with_document(responses, "struct<records: array<variant>>")
     return outlined.where("array_size(document.records) > 0").drop("document")
 
 
@@ -54,10 +57,9 @@ def latest_responses(responses: DataFrame) -> DataFrame:
     return last_per_group(filled_responses(responses), ["site_id"], ["fetched_at", "response_id"])
 
 
-def _spellings(column: str) -> str:
-    vocabularies = (FEED_NAMES, LOADER_NAMES, DISPLAY_NAMES, GARBLED_NAMES)
-    candidates = [f"texts[{literal(names[column])}]" for names in vocabularies if column in names]
-    return f"coalesce({', '.join([*_in_point('point', column), *candidates])})"
+def _first_spelling(column: str) -> str:
+    candidates = [f"holder.text_{place}" for place, (name, _) in enumerate(_SPELLINGS) if name == column]
+    return f"coalesce({', '.join([*_in_point('holder.point', column), *candidates])})"
 
 
 def document_readings(documents: DataFrame) -> DataFrame:
@@ -66,15 +68,12 @@ def document_readings(documents: DataFrame) -> DataFrame:
     Values come from `fields` if that is a non-empty object, else from the top level. Each column takes its
     first spelling that is not null, even if that value turns out to be unreadable.
     """
-    nested = "cardinality(try_variant_get(document, '$.fields', 'map<string, boolean>')) > 0"
-    holders = with_document(documents, "variant").selectExpr(
-        "doc_id", "site_id", f"IF({nested}, try_variant_get(document, '$.fields'), document) AS holder"
-    )
-    opened = holders.selectExpr(
-        "doc_id",
-        "site_id",
-        "try_variant_get(holder, '$', 'map<string, string>') AS texts",
-        f"try_variant_get(holder, '$.{POINT_FIELD}') AS point",
-    )
-    values = (f"{_spellings(name)} AS {name}" for name in READING_VALUES)
-    return typed_values(opened.selectExpr("doc_id", "site_id", *values))
+    declared = f"{POINT_FIELD}: variant, " + ", ".join(f"`{spelling}`: string" for _, spelling in _SPELLINGS)
+    # Some spellings differ only in case, which JSON tells apart and column names do not.
+    numbered = "point: variant, " + ", ".join(f"text_{place}: string" for place in range(len(_SPELLINGS)))
+    nested = "cardinality(try_variant_get(document, '$.fields', 'map<string, variant>')) > 0"
+    level = f"IF({nested}, try_variant_get(document, '$.fields'), document)"
+    holder = F.expr(f"try_variant_get({level}, '$', 'struct<{declared}>')").cast(f"struct<{numbered}>")
+    holders = with_document(documents, "variant").withColumn("holder", holder)
+    values = (f"{_first_spelling(name)} AS {name}" for name in READING_VALUES)
+    return typed_values(holders.selectExpr("doc_id", "site_id", *values))

@@ -150,21 +150,23 @@ class Table:
         with staged(rows, self.spark) as batch:
             return self.append(complete(new_rows(batch, self.read(self.partitions_of(batch)), key)), **notes)
 
-    def _rewrite(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], notes: dict) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
+        **notes: Any,
+    ) -> None:
+        """Insert the rows in place of stored ones with their key, creating the table if need be.
+
+        With `resolve`, what takes their place is its result for the new and those stored rows together. Keys
+        must be unique among the rows, not null, and decide their partition.
+        """
         if not self.exists():
             self.replace(rows, **notes)
             return
         with staged(rows, self.spark) as batch:
             touched = self.partitions_of(batch)
-            self.replace(combine(self.read(touched), batch), touched, **notes)
-
-    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
-        """Rewrite the partitions that the rows touch; `resolve` gets their stored and new rows together.
-
-        A table that does not exist yet starts as the rows themselves.
-        """
-        self._rewrite(rows, lambda stored, batch: resolve(stored.unionByName(batch)), notes)
-
-    def overwrite_keys(self, rows: DataFrame, key: Sequence[str], **notes: Any) -> None:
-        """Insert the rows, in place of stored ones with the same key. Keys must decide the partition."""
-        self._rewrite(rows, lambda stored, batch: stored.join(batch, list(key), "left_anti").unionByName(batch), notes)
+            stored, keys = self.read(touched), batch.select(*key)
+            outcome = resolve(batch.unionByName(stored.join(keys, list(key), "left_semi"))) if resolve else batch
+            self.replace(outcome.unionByName(stored.join(keys, list(key), "left_anti")), touched, **notes)

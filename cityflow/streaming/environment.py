@@ -1,10 +1,7 @@
 """Streams of environment documents and feed responses."""
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
 
 from cityflow.environment.features import MEASURED_FEATURES, finite_hours, usable_hours, with_model_features
 from cityflow.environment.runs import merged_hours
@@ -15,12 +12,12 @@ from cityflow.learning.interfaces import Model
 from cityflow.learning.saved import MODEL_OUTPUT, load_model, load_or_train, save_model
 from cityflow.operators.ranking import last_per_group
 from cityflow.schema import HOUR_KEY, MEASURES, TARGET
-from cityflow.session import ship_package
 from cityflow.sources.env_documents import document_hours
 from cityflow.sources.env_feeds import AIR, RUN_KEY, WEATHER
 from cityflow.storage.folders import staged
+from cityflow.storage.tables import Table
 from cityflow.storage.warehouse import Warehouse
-from cityflow.streaming.sinks import LiveTable, append_to_files, apply_batches
+from cityflow.streaming.sinks import LiveTable, append_to_files, apply_batches, is_new
 
 
 def upsert_documents(
@@ -34,57 +31,41 @@ def upsert_documents(
         return last_per_group(rows, HOUR_KEY, ["doc_id"])
 
     def apply(batch: DataFrame, _: int) -> None:
-        store.merge(document_hours(batch).selectExpr(*HOUR_KEY, *MEASURES, "doc_id"), newest)
+        store.upsert(newest(document_hours(batch).selectExpr(*HOUR_KEY, *MEASURES, "doc_id")), HOUR_KEY, newest)
 
     return apply_batches(documents, store, apply, interval)
 
 
-def _pair_responses(run: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Hold a run's first body until the other arrives. Then keep only a mark, by which copies are ignored."""
-    done, weather, air = state.getOption or (False, None, None)
-    if done:
-        return
-    bodies = {WEATHER.name: weather, AIR.name: air}
-    for arrived in arrivals:
-        bodies.update(zip(arrived["feed"], arrived["body"]))
-    if None in bodies.values():
-        state.update((False, *bodies.values()))
-    else:
-        state.update((True, None, None))
-        yield pd.DataFrame([(*run, *bodies.values())], columns=[*RUN_KEY, *bodies])
+def _with_partners(arrived: DataFrame, waiting: Table) -> DataFrame:
+    """The responses that have just arrived, and those of the same runs that were waiting for them."""
+    if not waiting.exists():
+        return arrived
+    # The range lets the scan skip the files of runs long past.
+    first, last = arrived.selectExpr("min(run_id)", "max(run_id)").first()
+    nearby = waiting.read().where(F.col("run_id").between(first, last))
+    return arrived.unionByName(nearby.join(arrived, list(RUN_KEY), "left_semi"))
 
 
 def join_feeds(weather: DataFrame, air: DataFrame, warehouse: Warehouse, interval: str | None = None) -> LiveTable:
     """Append a run's merged hours as soon as both of its responses are in, however far apart they arrive.
 
-    A stream-stream join without a time limit would keep every body for good; this keeps only those that wait.
+    A stream-stream join without a time limit would hold every body in its state for good. Here the state holds
+    only the ids by which copies are ignored, and a response that arrives alone waits in a table.
     """
-    merged = warehouse.table("live_env_runs")
-    from_weather, from_air = (
-        responses.where("body IS NOT NULL").selectExpr(*RUN_KEY, f"'{feed.name}' AS feed", "body")
-        for responses, feed in ((weather, WEATHER), (air, AIR))
-    )
-    ship_package(warehouse.spark)
-    pairs = (
-        from_weather.union(from_air)
-        .groupBy(*RUN_KEY)
-        .applyInPandasWithState(
-            _pair_responses,
-            outputStructType="run_id bigint, site_id bigint, weather string, air string",
-            stateStructType="done boolean, weather string, air string",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
+    merged, waiting = warehouse.table("live_env_runs"), Table(warehouse.root / "live_env_waiting")
+    responses = weather.withColumn("feed", F.lit(WEATHER.name)).union(air.withColumn("feed", F.lit(AIR.name)))
 
     def apply(batch: DataFrame, number: int) -> None:
-        with staged(batch, warehouse.spark) as complete:
-            if not merged.exists() or number > merged.notes()["batch"]:
-                paired_at = "current_timestamp() AS fetched_at"
-                sides = (complete.selectExpr(*RUN_KEY, paired_at, f"{feed.name} AS body") for feed in (WEATHER, AIR))
-                merged.append(merged_hours(*sides).selectExpr(*RUN_KEY, "obs_ts", *MEASURES), batch=number)
-
-    return apply_batches(pairs, merged, apply, interval)
+        with staged(batch, warehouse.spark) as arrived:
+            if is_new(number, merged):
+                at_hand = _with_partners(arrived, waiting)
+                hours = merged_hours(*(at_hand.where(F.col("feed") == feed.name) for feed in (WEATHER, AIR)))
+                merged.append(hours.selectExpr(*RUN_KEY, "obs_ts", *MEASURES), batch=number)
+            if is_new(number, waiting):
+                alone = arrived.groupBy(*RUN_KEY).count().where("count = 1")
+                waiting.append(arrived.join(alone, list(RUN_KEY), "left_semi"), batch=number)
+
+    return apply_batches(responses.dropDuplicates(["feed", "run_id"]), merged, apply, interval)
 
 
 def score_pollution(

@@ -35,6 +35,11 @@ def append_to_files(rows: DataFrame, path: str, interval: str | None) -> LiveTab
     return LiveTable(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
+def is_new(number: int, table: Table) -> bool:
+    """Whether the table still lacks this batch. A change that a replay would repeat notes its number as `batch`."""
+    return not table.exists() or number > table.notes()["batch"]
+
+
 def apply_batches(
     rows: DataFrame, table: Table, apply: Callable[[DataFrame, int], object], interval: str | None
 ) -> LiveTable:

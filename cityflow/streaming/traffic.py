@@ -10,7 +10,7 @@ from cityflow.schema import READING_KEY, READING_NUMBERS
 from cityflow.storage.folders import staged
 from cityflow.storage.tables import Table, by_hash
 from cityflow.storage.warehouse import Warehouse
-from cityflow.streaming.sinks import LiveTable, apply_batches
+from cityflow.streaming.sinks import LiveTable, apply_batches, is_new
 from cityflow.traffic.cleaning import clean_readings, usable_readings
 from cityflow.traffic.quality import add_arrival_counts, arrival_counts
 from cityflow.traffic.scores import SCORE_COLUMNS, hour_score, hourly_means
@@ -58,7 +58,7 @@ def _catch_up(seen: Table, hourly: Table) -> None:
         )
         rescored = _scored(recounted.unionByName(others, allowMissingColumns=True))
         changed = rescored.where("old_score IS DISTINCT FROM traffic_real_score").drop("old_score")
-        hourly.overwrite_keys(changed, _SITE_HOUR, **progress)
+        hourly.upsert(changed, _SITE_HOUR, **progress)
 
 
 def keep_hourly_scores(readings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> LiveTable:
@@ -78,9 +78,8 @@ def monitor_quality(readings: DataFrame, warehouse: Warehouse, interval: str | N
     report = warehouse.table("live_traffic_quality", "arrival_hour")
 
     def apply(batch: DataFrame, number: int) -> None:
-        # Adding is the one change here that a replay would repeat, so the table remembers its last batch.
-        if not report.exists() or number > report.notes()["batch"]:
-            report.merge(arrival_counts(batch), add_arrival_counts, batch=number)
+        if is_new(number, report):
+            report.upsert(arrival_counts(batch), ["site_id", "arrival_hour"], add_arrival_counts, batch=number)
 
     return apply_batches(readings, report, apply, interval)
 
@@ -95,6 +94,6 @@ def keep_route_status(readings: DataFrame, warehouse: Warehouse, interval: str |
 
     def apply(batch: DataFrame, _: int) -> None:
         shown = ("reading_id", "obs_ts", "avg_speed", "max_speed", "status", "latitude", "longitude")
-        states.merge(latest(usable_readings(batch).where("route IS NOT NULL").select(*route, *shown)), latest)
+        states.upsert(latest(usable_readings(batch).where("route IS NOT NULL").select(*route, *shown)), route, latest)
 
     return apply_batches(readings, states, apply, interval)

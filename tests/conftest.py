@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from cityflow.session import build_session
+from cityflow.storage.database import Database
 from cityflow.storage.folders import Folder
 from cityflow.storage.outputs import COMMIT_FILE
 from cityflow.storage.warehouse import Warehouse
@@ -50,6 +51,13 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), partition_days=1)
 
 
+@pytest.fixture
+def database(spark, tmp_path) -> Database:
+    """The Derby engine that Spark bundles, in memory and inside the session's own process."""
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return Database(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", connections=2)
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Makes the next write to a named table or output fail after its files are written, but before they count."""

@@ -51,18 +51,19 @@ def test_the_hourly_chain_survives_a_stop_in_every_stage(spark, odd_dir, warehou
         assert_same_rows(jobs.traffic_hourly_run(spark, odd_dir, warehouse.root.path).drop("inserted_rows"), expected)
 
 
-def test_the_hourly_chain_takes_in_responses_as_they_land(odd, odd_dir, warehouse):
+def test_the_hourly_chain_takes_in_responses_as_they_land(odd, odd_dir, warehouse, database):
     sites, responses, readings = odd("sites", "traffic_responses", "traffic_readings")
-    traffic.hourly_run(warehouse, sites, responses.where(responses.fetched_at < at(2)), readings)
-    result = traffic.hourly_run(warehouse, sites, responses, readings).drop("inserted_rows")
+    traffic.hourly_run(warehouse, sites, responses.where(responses.fetched_at < at(2)), readings, database)
+    result = traffic.hourly_run(warehouse, sites, responses, readings, database).drop("inserted_rows")
     assert_same_rows(result, run_sql(sql_of("traffic_hourly_run"), odd_dir).drop_columns("inserted_rows"))
     published = warehouse.table(traffic.PUBLISHED).read()
     assert published.select("reading_id").distinct().count() == published.count() > 0
+    assert_same_rows(database.read(traffic.PUBLISHED, (1, 7)), published)
 
 
-def test_the_daily_chain_survives_a_stop_in_every_stage(spark, odd_dir, warehouse, stop_before_commit):
+def test_the_daily_chain_survives_a_stop_in_every_stage(spark, odd_dir, warehouse, database, stop_before_commit):
     def run():
-        return jobs.env_daily_run(spark, odd_dir, warehouse.root.path, candidates=[])
+        return jobs.env_daily_run(spark, odd_dir, warehouse.root.path, candidates=[], jdbc_url=database.url)
 
     for output in (environment.STORE, environment.INGEST_REPORT, environment.FEATURES_TABLE, models.COMPARISON_REPORT):
         stop_before_commit(output)
@@ -74,6 +75,8 @@ def test_the_daily_chain_survives_a_stop_in_every_stage(spark, odd_dir, warehous
     assert tuples(result.select(changes).distinct()) == [(0, 0)]
     assert_same_rows(result.drop(*changes), run_sql(sql_of("env_daily_run"), odd_dir).drop_columns(changes))
     assert_same_rows(warehouse.table(environment.STORE).read(), run_sql(sql_of("env_ingest_job"), odd_dir))
+    features = environment.FEATURES_TABLE
+    assert_same_rows(database.read(features, (1, 7)), warehouse.table(features).read())
 
 
 @pytest.mark.parametrize("name", ["env_replace_job", "env_feature_job", "traffic_preprocess_job", "traffic_csv_export"])

@@ -7,7 +7,6 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from cityflow.storage.database import Database
 from cityflow.storage.folders import shared_folder, staged
 from cityflow.storage.warehouse import Warehouse
 from tests.support import at, frame, tuples
@@ -57,7 +56,7 @@ def test_a_change_rewrites_only_its_own_partitions(spark, warehouse):
     table = warehouse.table("hours")
     table.replace(frame(spark, HOURS, [(1, at(0), 1.0), (1, at(30), 2.0), (2, at(30), 3.0), (1, None, 4.0)]))
     before, files = table.version(), set(table.read().inputFiles())
-    table.overwrite_keys(frame(spark, HOURS, [(1, at(30), None), (1, at(50), 5.0)]), ["site_id", "obs_ts"])
+    table.upsert(frame(spark, HOURS, [(1, at(30), None), (1, at(50), 5.0)]), ["site_id", "obs_ts"])
     assert [x for *_, x in tuples(table.read(), "obs_ts", "site_id")] == [4, 1, None, 3, 5]
     assert table.written_since(before) == {"2025-04-01", "2025-04-02"}
     assert len(files & set(table.read().inputFiles())) == 2
@@ -93,10 +92,8 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_database_gets_each_key_once(spark, tmp_path):
-    """Runs against the Derby engine that Spark bundles, in memory and inside the session's own process."""
-    spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    database, key = Database(spark, "jdbc:derby:memory:reporting;create=true", connections=2), ["site_id", "obs_ts"]
+def test_a_database_gets_each_key_once(spark, database):
+    key = ["site_id", "obs_ts"]
     first, second = [(1, at(0), 1.0), (9, at(1), None)], [(1, at(0), 5.0), (4, at(0), 2.0)]
     added = [database.append_new(frame(spark, HOURS, rows), "hours", key) for rows in (first, second, second, [])]
     assert added == [2, 1, 0, 0]
