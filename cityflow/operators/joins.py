@@ -21,7 +21,8 @@ def join_facts(
     This is what a window over the whole group would do, without sending the group to one task. Rows are
     salted by a hash of `spread_by`, and the facts are repeated once per salt. That also puts a plain shuffle
     under both sides, the only shape in which adaptive execution splits a partition that is still too large.
-    No broadcast is forced: facts grow with the groups, so Spark decides from their size.
+    A single salt, for facts too many to repeat, leaves just that effect. No broadcast is forced: facts grow with
+    the groups, so Spark decides from their size.
     """
     salted = rows.withColumn("_salt", F.expr(f"pmod(hash({', '.join(spread_by)}), {salts})"))
     repeated = facts.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))

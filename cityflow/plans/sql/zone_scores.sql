@@ -1,5 +1,5 @@
 WITH scored AS (
-    SELECT zone_id, site_id, zone_name, latitude, longitude,
+    SELECT zone_id, site_id, zone_name, @finite(latitude) AS latitude, @finite(longitude) AS longitude,
            CASE WHEN isfinite(weight) AND pressure_score IS NOT NULL
                 THEN round(least(greatest(pressure_score * weight, 0), 100), 1) END AS zone_score
     FROM zones JOIN {latest_pressure} USING (site_id)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cityflow.functions import named
 from cityflow.functions.labels import GREY, RISK_COLOURS, STATUS_COLOURS, lookup, risk_label
-from cityflow.functions.numbers import clip, finite
+from cityflow.functions.numbers import clip, finite_columns
 from cityflow.operators.joins import join_facts
 
 POINT_COLUMNS = ("route", "avg_speed", "status", "latitude", "longitude")
@@ -14,7 +14,8 @@ POINT_COLUMNS = ("route", "avg_speed", "status", "latitude", "longitude")
 def zone_scores(zones: DataFrame, situation: DataFrame) -> DataFrame:
     """Each district's share of its site's current score, with a class and a marker size."""
     scores = situation.select("site_id", "pressure_score")
-    weighted = join_facts(zones.withColumn("weight", finite("weight")), scores, ["site_id"], ["zone_id"], "inner")
+    districts = zones.withColumns(finite_columns(("latitude", "longitude", "weight")))
+    weighted = join_facts(districts, scores, ["site_id"], ["zone_id"], "inner")
     return (
         weighted.withColumn("zone_score", F.round(clip("pressure_score * weight", 0, 100), 1))
         .select("zone_id", "site_id", "zone_name", "latitude", "longitude", "zone_score")

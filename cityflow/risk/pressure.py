@@ -9,6 +9,7 @@ from cityflow.functions import named
 from cityflow.functions.calendar import floor_hour
 from cityflow.functions.labels import first_that_applies, risk_label, risk_level
 from cityflow.functions.numbers import clip
+from cityflow.operators.joins import join_facts
 from cityflow.operators.ranking import last_per_group
 from cityflow.operators.scaling import aggregates
 from cityflow.schema import HOUR_KEY, MEASURES
@@ -57,9 +58,9 @@ def _site_history(usable: DataFrame, readings: DataFrame) -> DataFrame:
 def _score(chosen: DataFrame, usable: DataFrame, readings: DataFrame) -> DataFrame:
     estimated = with_scores(chosen, _site_history(usable, readings))
     traffic = hourly_means(clean_readings(readings, SCORE_COLUMNS))
-    joined = estimated.withColumn("hour_ts", floor_hour("coalesce(fallback_hour, obs_ts)")).join(
-        traffic, ["site_id", "hour_ts"], "left"
-    )
+    # All hours of a site with a fallback ask for the same traffic hour, so this key can be hot too.
+    asking = estimated.withColumn("hour_ts", floor_hour("coalesce(fallback_hour, obs_ts)"))
+    joined = join_facts(asking, traffic, ["site_id", "hour_ts"], ["obs_ts"], salts=1)
     source = first_that_applies({"proxy": "own_points IS NULL", "real": "fallback_hour IS NULL"}, otherwise="recent")
     total = f"{POLLUTION_WEIGHT}D * pollution_score + {TRAFFIC_WEIGHT}D * traffic_score"
     return (

@@ -28,7 +28,8 @@ START_SETTINGS = {
 
 # Settings for any session that reads the landed tables, unless its owner has chosen otherwise.
 DEFAULTS = {
-    # Split an oversized join partition even where that costs the next step a shuffle.
+    # Split a large join partition from twice the median size, even where that costs the next step a shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join without sorting when every partition of one side has turned out to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",

@@ -32,20 +32,33 @@ _CSV_OPTIONS = {
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+def _version_name(number: int) -> str:
+    return f"v{number:08d}"
+
+
 class Output:
     """A folder of numbered versions, of which the last complete one counts. It takes one writer at a time."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
         self.spark = folder.spark
+        self._newest = 0
 
     def _versions(self) -> list[str]:
         return [name for name in self.folder.names() if re.fullmatch(r"v\d{8}", name)]
 
+    def _newest_number(self) -> int:
+        """The number of the latest folder, complete or not. Once one is known, only its successors are probed."""
+        if not self.folder.has(_version_name(self._newest)):
+            self._newest = max((int(name[1:]) for name in self._versions()), default=0)
+        while self.folder.has(_version_name(self._newest + 1)):
+            self._newest += 1
+        return self._newest
+
     def version(self) -> str | None:
         """The name of the current version, if one was ever completed."""
-        complete = (name for name in reversed(self._versions()) if self.folder.has(f"{name}/{COMMIT_FILE}"))
-        return next(complete, None)
+        newest_first = map(_version_name, range(self._newest_number(), 0, -1))
+        return next((name for name in newest_first if self.folder.has(f"{name}/{COMMIT_FILE}")), None)
 
     def exists(self) -> bool:
         """Whether there is anything to read."""
@@ -71,8 +84,7 @@ class Output:
     def publish(self, write: Callable[[Folder], Mapping[str, Any] | None]) -> None:
         """Let `write` fill the next version's folder, then make it current. What it returns is recorded."""
         previous = self.version()
-        number = max((int(name[1:]) for name in self._versions()), default=0) + 1
-        target = self.folder / f"v{number:08d}"
+        target = self.folder / _version_name(self._newest_number() + 1)
         record = write(target) or {}
         if self.version() != previous:
             raise RuntimeError(f"another writer changed {self.folder.path} meanwhile")

@@ -170,3 +170,8 @@ class Table:
             stored, keys = self.read(touched), batch.select(*key)
             outcome = resolve(batch.unionByName(stored.join(keys, list(key), "left_semi"))) if resolve else batch
             self.replace(outcome.unionByName(stored.join(keys, list(key), "left_anti")), touched, **notes)
+
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite the partitions that appends have scattered over more folders than this."""
+        if scattered := [name for name, folders in self._state()["partitions"].items() if len(folders) > max_folders]:
+            self.replace(self.read(scattered), scattered)

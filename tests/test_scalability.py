@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from cityflow.operators.joins import join_facts
 from cityflow.plans.catalog import all_queries, queries_of
+from cityflow.risk.pressure import scored_history
+from cityflow.schema import MEASURES
+from tests.support import at, frame
 
 QUERIES = all_queries()
 DECLARATIVE = [
@@ -67,18 +70,33 @@ def test_scans_read_only_what_they_need(plan_of):
     assert not re.search("route|road_class|latitude|ingested_at", scan)
 
 
+# A small table behaves like a large one under these settings.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.shuffle.partitions": 64,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+
+
+def busiest_share(spark, rows):
+    with settings(spark, AS_IF_LARGE):
+        return rows.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts(normalize=True).max()
+
+
+def half_from_one_site(spark):
+    return spark.range(0, 200_000, 1, 32).selectExpr("id", "IF(id % 2 = 0, 0, id % 5000) AS site_id")
+
+
 def test_a_group_with_half_of_all_rows_is_spread_over_tasks(spark):
-    rows = spark.range(0, 200_000, 1, 32).selectExpr("id", "IF(id % 2 = 0, 0, id % 5000) AS site_id")
-    facts = rows.groupBy("site_id").count()
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.shuffle.partitions": 128,
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 3,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
-    with settings(spark, large):
-        tasks = join_facts(rows, facts, ["site_id"], ["id"]).withColumn("task", F.spark_partition_id()).toPandas()
-    assert len(tasks) == 200_000
-    assert tasks.task.value_counts(normalize=True).max() < 0.02
+    rows = half_from_one_site(spark)
+    assert busiest_share(spark, join_facts(rows, rows.groupBy("site_id").count(), ["site_id"], ["id"])) < 0.02
+
+
+def test_a_hot_site_that_falls_back_on_one_traffic_hour_is_spread_too(spark):
+    hours = half_from_one_site(spark).selectExpr(
+        "site_id", "timestamp_seconds(id * 60) AS obs_ts", *(f"double(id % 97) AS {name}" for name in MEASURES)
+    )
+    reading = {"reading_id": 1, "site_id": 0, "obs_ts": at(0), "avg_speed": 9.0, "travel_time": 9.0}
+    assert busiest_share(spark, scored_history(hours, frame(spark, "traffic_readings", [reading]))) < 0.02

@@ -78,6 +78,16 @@ def test_inserting_twice_adds_nothing(spark, warehouse):
     assert tuples(table.read(), "obs_ts") == [(1, None, 2), (1, at(0), 1)]
 
 
+def test_compaction_keeps_the_rows_and_frees_their_old_folders(spark, warehouse):
+    table = warehouse.table("hours")
+    rows = [(1, at(0), 1.0), (2, at(0), 2.0), (3, at(30), 3.0)]
+    for row in rows:
+        table.append(frame(spark, HOURS, [row]))
+    warehouse.table("hours").compact()
+    assert tuples(table.read(), "site_id") == rows
+    assert len(table.read().inputFiles()) == len(table.superseded()) == 2
+
+
 def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     with staged(spark.range(5)) as rows:
         file = Path(urlparse(rows.inputFiles()[0]).path)
