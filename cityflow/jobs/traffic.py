@@ -67,10 +67,10 @@ def ingest(warehouse: Warehouse, responses: DataFrame, initial_readings: DataFra
 
 
 def refresh_clean_layer(store: Table, clean: Table) -> None:
-    """Clean the partitions of the store that changed since the last time. Copies share a time, so a partition."""
-    changed = store.written_since(clean.notes().get("store_version"))
-    if changed or not clean.exists():
-        clean.replace(clean_readings(store.read(changed)), changed, store_version=store.version())
+    """Clean what was written to the store since the last time, and check that the layer is not empty."""
+    cleaned_up_to, version = clean.notes().get("store_version"), store.version()
+    if cleaned_up_to != version:
+        clean.insert_new(clean_readings(store.read(since=cleaned_up_to)), ["reading_id"], store_version=version)
     require_rows(clean.read(), "clean traffic layer")
 
 

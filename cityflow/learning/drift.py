@@ -62,8 +62,8 @@ def alerts(baselines: DataFrame, current: DataFrame) -> DataFrame:
 def daily_history(rows: DataFrame) -> DataFrame:
     """What the monitor would have said at the end of each of a site's days, with the first day as baseline.
 
-    The rows are reduced to daily moments once. Those are then accumulated along the days, as deviations from
-    the baseline's mean, which keeps the running variance accurate.
+    The rows are reduced to daily moments once. Only those, one per day, pass through the window, which adds
+    them up as deviations from the baseline's mean to keep the running variance accurate.
     """
     days = profile(rows.withColumn("run_date", utc_date("obs_ts")), MODEL_VARIABLES, ["site_id", "run_date"])
     so_far = "OVER (PARTITION BY site_id, variable ORDER BY run_date ROWS UNBOUNDED PRECEDING)"

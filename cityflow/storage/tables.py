@@ -69,10 +69,6 @@ class Table:
         """The partitions that the rows belong in."""
         return {name for (name,) in rows.select(self.partition()).distinct().collect()}
 
-    def written_since(self, version: str | None) -> set[str]:
-        """The partitions that received files after that version."""
-        return {name for name, versions in self._state()["partitions"].items() if max(versions) > (version or "")}
-
     def read(self, partitions: Collection[str] | None = None, since: str | None = None) -> DataFrame:
         """The current rows, or only those in some partitions or written after some version."""
         state = self._output.record()
@@ -103,10 +99,9 @@ class Table:
     def _write(self, rows: DataFrame, replaced: Collection[str] | None, notes: dict[str, Any]) -> None:
         state = self._state()
         kept = {} if replaced is None else {k: v for k, v in state["partitions"].items() if k not in replaced}
-        if kept:
+        if replaced is not None and "schema" in state:
             rows = rows.to(StructType.fromJson(state["schema"]))
-        # Rebalancing gives each partition files of an even size: large ones are split, small ones share a task.
-        writer = rows.select("*", self.partition()).hint("rebalance", _PART).write.partitionBy(_PART)
+        writer = rows.select("*", self.partition()).write.partitionBy(_PART)
 
         def write(target: Folder) -> dict[str, Any]:
             writer.format(state["format"]).save(target.path)
@@ -172,6 +167,10 @@ class Table:
             self.replace(outcome.unionByName(stored.join(keys, list(key), "left_anti")), touched, **notes)
 
     def compact(self, max_folders: int = 1) -> None:
-        """Rewrite the partitions that appends have scattered over more folders than this."""
+        """Rewrite the partitions that lie in more folders than this, as files of an even size.
+
+        Other writes save that shuffle: each of their tasks writes the rows it happens to have.
+        """
         if scattered := [name for name, folders in self._state()["partitions"].items() if len(folders) > max_folders]:
-            self.replace(self.read(scattered), scattered)
+            gathered = self.read(scattered).select("*", self.partition()).hint("rebalance", _PART)
+            self.replace(gathered.drop(_PART), scattered)

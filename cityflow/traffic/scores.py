@@ -85,7 +85,9 @@ def hourly_means(clean: DataFrame) -> DataFrame:
 
 def hour_score() -> Column:
     """The score of a row of `hourly_means` that has its site's `travel_time_min` and `travel_time_max`."""
-    return F.expr("own_points") + min_max("travel_time") * _TRAVEL_TIME_POINTS
+    # Rounding can put a mean just outside the range of its values.
+    time_pressure = F.least(F.greatest(min_max("travel_time"), F.lit(0.0)), F.lit(1.0))
+    return F.expr("own_points") + time_pressure * _TRAVEL_TIME_POINTS
 
 
 def hourly_scores(clean: DataFrame) -> DataFrame:

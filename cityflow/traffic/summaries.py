@@ -44,6 +44,7 @@ def slowest_routes(clean: DataFrame, count: int = 15) -> DataFrame:
 def status_counts(clean: DataFrame) -> DataFrame:
     """Each site's readings by status, most frequent first, with share and display colour."""
     counts = clean.groupBy("site_id", "status").agg(*named(readings="count(*)"))
+    # The window sees one row per status, however many readings the site has.
     site = Window.partitionBy("site_id")
     return counts.withColumns(
         {

@@ -58,7 +58,7 @@ def test_a_change_rewrites_only_its_own_partitions(spark, warehouse):
     before, files = table.version(), set(table.read().inputFiles())
     table.upsert(frame(spark, HOURS, [(1, at(30), None), (1, at(50), 5.0)]), ["site_id", "obs_ts"])
     assert [x for *_, x in tuples(table.read(), "obs_ts", "site_id")] == [4, 1, None, 3, 5]
-    assert table.written_since(before) == {"2025-04-01", "2025-04-02"}
+    assert table.partitions_of(table.read(since=before)) == {"2025-04-01", "2025-04-02"}
     assert len(files & set(table.read().inputFiles())) == 2
     assert table.superseded() == [f"{table.path}/{before}/part=2025-04-01"]
 
