@@ -22,6 +22,8 @@ START_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # One run of a chain generates more than the default 100 classes, which each repeat would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
