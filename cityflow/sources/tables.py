@@ -16,6 +16,9 @@ log = logging.getLogger(__name__)
 # Below this size a table may well be a single row group, which only one task can read.
 SMALL_TABLE_BYTES = 16 << 20
 
+# The most that a stream has to redo after a stop.
+BATCH_BYTES = 256 << 30
+
 # The tables of unparsed text, each with the id by which its rows spread evenly.
 TEXT_TABLES = {
     "traffic_responses": "response_id",
@@ -71,10 +74,8 @@ def read_hours_or_copy(spark: SparkSession, data_dir: str, csv_path: str | None
     return typed, "csv"
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream of its files, oldest first; by default a batch takes all that are waiting."""
-    reader = with_defaults(spark).readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def read_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A table as a stream of its files, oldest first. A backlog is worked off in batches of about `batch_bytes`."""
+    reader = with_defaults(spark).readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
     # The braces make the path a pattern, the only form in which a stream accepts a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
