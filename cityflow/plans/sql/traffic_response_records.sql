@@ -14,5 +14,5 @@ SELECT response_id, site_id, position::INT AS position, @instant((f ->> 'datetim
        @number((f ->> 'vitesse_maxi')) AS max_speed, @number((f ->> 'traveltime')) AS travel_time,
        @number((f ->> 'traveltimereliability')) AS reliability, f ->> 'trafficstatus' AS status,
        f ->> 'hierarchie' AS road_class, @number(lat) AS latitude, @number(lon) AS longitude,
-       f ->> 'geo_shape' AS geo_shape
+       regexp_replace(json_normalize(f ->> 'geo_shape'), '(\d)\.0\b', '\1', 'g') AS geo_shape
 FROM points

@@ -1,6 +1,5 @@
 """Building small tables and comparing results."""
 
-import json
 import math
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
@@ -77,9 +76,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def _comparable(table: pa.Table) -> list[list]:
-    def plain(name, value):
-        if name == "geo_shape" and value is not None:
-            return json.dumps(json.loads(value, parse_int=float), sort_keys=True)
+    def plain(value):
         return value.astimezone(UTC).isoformat() if isinstance(value, datetime) else value
 
     def order(row):
@@ -87,7 +84,7 @@ def _comparable(table: pa.Table) -> list[list]:
         return exact, [(value is None, round(value or 0, 6)) for value, is_float in zip(row, floats) if is_float]
 
     floats = [pa.types.is_floating(kind) for kind in table.schema.types]
-    return sorted(([plain(*item) for item in row.items()] for row in table.to_pylist()), key=order)
+    return sorted(([plain(value) for value in row.values()] for row in table.to_pylist()), key=order)
 
 
 def _kind(arrow_type: pa.DataType) -> str:
