@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cityflow.llm.documents import keyed, per_row, text_of, without
 from cityflow.llm.scratch import Stage, scratch_tables
+from cityflow.llm.sliding import window_hashes
 from cityflow.storage.folders import checkpointed
 
 # What an alignment earns for an equal word, and pays for a changed word and for one left out or put in.
@@ -22,7 +23,6 @@ MATCH, MISMATCH, GAP = 2, 1, 1
 FILTER_BITS = 1 << 27
 
 _WORD = re.compile(r"[^\W_]+")
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ALIGNMENT = "struct<score: int, first_word: int, end_word: int>"
 
 
@@ -53,10 +53,7 @@ def words_of(text: str) -> list[str]:
 
 def _gram_hashes(words: list[str], size: int) -> np.ndarray:
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
-    grams = hashes
-    for shift in range(1, size):
-        grams = grams[:-1] * _MULTIPLIER + hashes[shift:]
-    return grams.view(np.int64)
+    return window_hashes(hashes, size)
 
 
 def _best_cell(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -87,8 +84,8 @@ def _best_copy(words: list[str], item: list[str], origins: list[int], matching:
     slack = len(item) * MATCH // GAP
     passages = []
     for origin in sorted(origins):
-        start = max(origin - slack, 0)
-        passages.append((passages.pop()[0] if passages and start <= passages[-1][1] else start, origin + len(item) + slack))
+        start, end = max(origin - slack, 0), origin + len(item) + slack
+        passages.append((passages.pop()[0] if passages and start <= passages[-1][1] else start, end))
     copies = []
     for start, end in passages:
         if MATCH * (wanted & Counter(words[start:end])).total() >= needed:

@@ -8,7 +8,7 @@ the bucket. Whether windows are equal is decided on their bytes.
 """
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import accumulate, pairwise
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cityflow.llm.documents import bound, keyed, per_row
 from cityflow.llm.scratch import Stage, scratch_tables
+from cityflow.llm.sliding import window_hashes, window_minima
 from cityflow.storage.folders import checkpointed
 
 WINDOW_BYTES = 200
@@ -35,25 +36,10 @@ _SORT_SUFFIXES = 1 << 16
 # A digit and the number of its group share a sort key of 64 bits.
 _DIGIT_BYTES = 5
 
-_MULTIPLIER = 0x9E3779B97F4A7C15
 _STRETCHES = "struct<skip: array<long>, suffixes: array<long>, anchor: array<long>, anchors: array<long>>"
 _SPANS = "array<struct<start: long, end: long>>"
 
 
-def _sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
-    """Combine every `width` neighbouring values, by doubling the reach of each."""
-    reach = 1
-    while reach < width:
-        step = min(reach, width - reach)
-        values = combine(values[:-step], values[step:], reach)
-        reach += step
-    return values
-
-
-def _chained(left: np.ndarray, right: np.ndarray, reach: int) -> np.ndarray:
-    return left * np.uint64(pow(_MULTIPLIER, reach, 1 << 64)) + right
-
-
 def stretches(data: bytes, window: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
     """Cut the suffixes that have a whole window into stretches with one anchor.
 
@@ -63,10 +49,11 @@ def stretches(data: bytes, window: int, anchor_bytes: int) -> tuple[np.ndarray,
     parts = [np.zeros((4, 0), np.int64)]
     for skip in range(0, len(data) - window + 1, _HASH_SUFFIXES):
         codes = np.frombuffer(data, np.uint8)[skip : skip + _HASH_SUFFIXES + window - 1]
-        hashes = _sliding(codes * np.uint64(_MULTIPLIER), anchor_bytes, _chained).view(np.int64)
-        anchors = _sliding(hashes, window - anchor_bytes + 1, lambda left, right, _: np.minimum(left, right))
+        hashes = window_hashes(codes, anchor_bytes)
+        anchors = window_minima(hashes, window - anchor_bytes + 1)
         begins = np.ones(len(anchors), bool)
         begins[1:] = anchors[1:] != anchors[:-1]
+        # In periodic text the anchor never changes, so a stretch also ends at the second mark that it reaches.
         marks = anchors[:: _SLICE_SUFFIXES // 2]
         begins[:: _SLICE_SUFFIXES // 2][1:] |= marks[1:] == marks[:-1]
         moves = begins.copy()
@@ -157,7 +144,8 @@ def _in_small_buckets(slices: DataFrame, window: int, crowded: int, stage: Stage
         if heavy.isEmpty():
             return reduce(DataFrame.union, ready)
         finer = _cut(_collapsed(heavy), window, anchor_bytes, "data", "copies", "doc_key", "start")
-        finer = stage(_collapsed(finer.withColumns({"data": _bytes_of_stretch(window), "start": F.expr("start + skip")})))
+        finer = finer.withColumns({"data": _bytes_of_stretch(window), "start": F.expr("start + skip")})
+        finer = stage(_collapsed(finer))
         if anchor_bytes == window:
             return reduce(DataFrame.union, ready, finer.select(*columns))
         slices = stage(finer.join(stage(finer.groupBy("anchor").agg(F.count("*").alias("load"))), "anchor"))
