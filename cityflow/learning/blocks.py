@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import gc
 import math
 import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
 from itertools import islice
 from typing import Any
 
@@ -20,9 +18,8 @@ from pyspark.sql import functions as F
 from cityflow.schema import FEATURES, TARGET
 from cityflow.session import ship_package
 
-# A task is not worth starting for fewer rows, and should not hold more.
-MIN_TASK_ROWS = 10_000
-MAX_TASK_ROWS = 1_000_000
+# A task holds about so many rows, whatever the size of the table or the cluster.
+TASK_ROWS = 50_000
 
 # Arrow batches per block: few enough for a block's columns to stay in the processor's cache.
 BLOCK_BATCHES = 4
@@ -68,9 +65,7 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def dealt(rows: DataFrame, count: int) -> DataFrame:
     """The `count` rows of `subset_rows`, spread evenly over tasks in a random but repeatable order."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(count / MAX_TASK_ROWS), min(math.ceil(count / MIN_TASK_ROWS), cores))
-    return rows.repartition(tasks, "draw").sortWithinPartitions("draw")
+    return rows.repartition(math.ceil(count / TASK_ROWS), "draw").sortWithinPartitions("draw")
 
 
 def to_blocks(rows: DataFrame, count: int) -> RDD[Block]:
@@ -83,22 +78,10 @@ def _add(left: Any, right: Any) -> Any:
     return [_add(*pair) for pair in zip(left, right)] if isinstance(left, list) else left + right
 
 
-@cache
-def _settle_worker() -> None:
-    """Exempt the loaded modules from the garbage collection after each task, which takes longer than a pass."""
-    gc.collect()
-    gc.freeze()
-
-
-def _in_settled_worker(parts: Iterator[Any]) -> Iterator[Any]:
-    _settle_worker()
-    return parts
-
-
 def add_up(parts: RDD) -> Any:
     """The sum of the parts, lists element by element, in as many steps as keep each within `FAN_IN` parts."""
     steps = max(1, math.ceil(math.log(parts.getNumPartitions(), FAN_IN)))
-    return parts.mapPartitions(_in_settled_worker).treeReduce(_add, steps)
+    return parts.treeReduce(_add, steps)
 
 
 def with_prediction(rows: DataFrame, predict: Callable[[np.ndarray], np.ndarray]) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from statistics import fmean, pstdev
 
 from pyspark.sql import DataFrame
@@ -47,12 +46,13 @@ def predict(model: Model | None, rows: DataFrame) -> DataFrame:
 
 
 def measure(rows: DataFrame, models: Sequence[Model | None], subsets: Sequence[str]) -> list[Errors]:
-    """Each model's errors on the rows that satisfy its SQL condition, in one job."""
-    parts = (
-        predict(model, rows.where(subset)).selectExpr(f"{number} AS number", "prediction", TARGET)
-        for number, (model, subset) in enumerate(zip(models, subsets, strict=True))
-    )
-    measured = error_measures(reduce(DataFrame.union, parts), ["number"]).collect()
+    """Each model's errors on the rows that satisfy its SQL condition, in one scan."""
+    cases = []
+    for number, (model, subset) in enumerate(zip(models, subsets, strict=True)):
+        rows = predict(model, rows).withColumnRenamed("prediction", f"prediction_{number}")
+        cases.append(f"IF({subset}, struct({number} AS number, prediction_{number} AS prediction), NULL)")
+    predicted = rows.selectExpr(TARGET, f"inline(array({', '.join(cases)}))").where("number IS NOT NULL")
+    measured = error_measures(predicted, ["number"]).collect()
     errors = {number: Errors(*figures) for number, *figures in measured}
     return [errors.get(number, Errors()) for number in range(len(models))]
 

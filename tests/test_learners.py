@@ -5,11 +5,13 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from cityflow.learning import boosting, network
+from cityflow.learning import blocks, boosting, network
+from cityflow.learning.binning import bin_edges
 from cityflow.learning.blocks import uniform
-from cityflow.learning.boosting import BOOSTED_TREES, ORDERED_BOOSTING, Booster
-from cityflow.learning.dataset import subset_rows
+from cityflow.learning.boosting import BOOSTED_TREES, LEAFWISE_BOOSTING, ORDERED_BOOSTING, Booster
+from cityflow.learning.dataset import subset_rows, with_holdout
 from cityflow.learning.evaluation import Errors, measure
 from cityflow.learning.forest import Forest
 from cityflow.learning.network import Network
@@ -51,8 +53,14 @@ def _all_splits(x):
     return [line > value for line in x for value in np.unique(line)[:-1]]
 
 
-def _best_first_leaves(x, residuals, booster):
-    leaves = [(np.ones(len(residuals), bool), 0)]
+def _arrays(rows):
+    table = subset_rows(rows, ["true"]).toArrow()
+    x = np.stack([table[name].to_numpy() for name in FEATURES])
+    return x, table[TARGET].to_numpy(), table["draw"].to_numpy().view(np.uint64)
+
+
+def _best_first_leaves(x, residuals, sampled, booster):
+    leaves = [(sampled, 0)]
     while len(leaves) < (booster.max_leaves or 2**booster.depth):
         options = [
             (_gain(residuals, rows, right, booster.l2), place, right)
@@ -70,28 +78,27 @@ def _best_first_leaves(x, residuals, booster):
 
 @pytest.mark.parametrize(
     "booster",
-    [Booster(trees=3, depth=3, overlap=False), Booster(trees=3, max_leaves=6, min_leaf_rows=20, l2=0, overlap=False)],
-    ids=["depth-wise", "leaf-wise"],
+    [BOOSTED_TREES, LEAFWISE_BOOSTING, replace(LEAFWISE_BOOSTING, max_leaves=6)],
+    ids=["depth-wise", "leaf-wise", "few-leaves"],
 )
 def test_boosting_equals_an_exhaustive_search(sample, booster):
-    rows, x, y = sample
-    expected = np.full(len(y), y.mean())
-    for _ in range(booster.trees):
-        for leaf in _best_first_leaves(x, y - expected, booster):
-            expected[leaf] += booster.rate * (y - expected)[leaf].sum() / (leaf.sum() + booster.l2)
-    (model,) = booster.fit_each(rows, ["true"])
-    assert model.predict(x) == pytest.approx(expected)
+    booster, (x, y, draws) = replace(booster, trees=3), _arrays(sample[0])
+    (model,) = booster.fit_each(sample[0], ["true"])
+    residuals = y - y.mean()
+    for number, tree in enumerate(model.trees[1:], 1):
+        values, sampled = tree.values[tree.route(x)], uniform(draws, booster.seed, number) < booster.subsample
+        for leaf in _best_first_leaves(x, residuals, sampled, booster):
+            assert values[leaf] == pytest.approx(booster.rate * residuals[leaf].sum() / (leaf.sum() + booster.l2))
+        residuals = residuals - values
+    assert len(model.trees) == 4 and model.predict(x) == pytest.approx(y - residuals)
 
 
 def test_ordered_boosting_splits_on_residuals_of_models_that_never_saw_the_row(sample):
-    booster = replace(ORDERED_BOOSTING, trees=3, depth=2, rate=0.5, ordered_models=2, overlap=False)
-    table = subset_rows(sample[0], ["true"]).toArrow()
-    x, y = np.stack([table[name].to_numpy() for name in FEATURES]), table[TARGET].to_numpy()
-    places = uniform(table["draw"].to_numpy().view(np.uint64), booster.seed)
-    prefixes = [places < 0.25, places < 0.5, places < 1]
+    booster, (x, y, draws) = replace(ORDERED_BOOSTING, trees=3), _arrays(sample[0])
+    prefixes = [uniform(draws, booster.seed) < share for share in (1 / 16, 1 / 8, 1 / 4, 1 / 2, 1)]
     fitted = [np.full(len(y), y[prefix].mean()) for prefix in prefixes]
     for _ in range(booster.trees):
-        unseen, leaves = y - np.where(prefixes[1], fitted[0], fitted[1]), [prefixes[-1]]
+        unseen, leaves = y - np.select(prefixes[1:], fitted[:-1]), [prefixes[-1]]
         for _ in range(booster.depth):
             gains = [sum(_gain(unseen, leaf & ~prefixes[0], s, booster.l2) for leaf in leaves) for s in _all_splits(x)]
             right = _all_splits(x)[np.argmax(gains)]
@@ -103,7 +110,7 @@ def test_ordered_boosting_splits_on_residuals_of_models_that_never_saw_the_row(s
     assert model.predict(x) == pytest.approx(fitted[-1])
 
 
-def test_overlapping_trees_get_exact_leaf_values_even_if_cached_rows_are_lost(spark, sample, monkeypatch):
+def test_trees_get_exact_leaf_values_even_if_cached_rows_are_lost(spark, sample, monkeypatch):
     rows, x, y = sample
     add_up = boosting.add_up
 
@@ -113,9 +120,9 @@ def test_overlapping_trees_get_exact_leaf_values_even_if_cached_rows_are_lost(sp
         return add_up(parts)
 
     monkeypatch.setattr(boosting, "add_up", add_up_after_losing_the_cache)
-    (model,) = Booster(trees=boosting.REFRESH_PASSES + 6, l2=0).fit_each(rows, ["true"])
+    (model,) = Booster(trees=boosting.REFRESH_TREES + 6, l2=0).fit_each(rows, ["true"])
     residuals = y - y.mean()
-    assert len(model.trees) == 1 + boosting.REFRESH_PASSES + 6
+    assert len(model.trees) == 1 + boosting.REFRESH_TREES + 6
     for tree in model.trees[1:]:
         leaves = tree.route(x)
         assert tree.values[leaves] == pytest.approx(0.1 * pd.Series(residuals).groupby(leaves).transform("mean"))
@@ -133,6 +140,40 @@ def test_a_fit_depends_on_its_own_rows_only(sample, learner):
     assert (empty, third) == (None, Errors(1, pytest.approx(0), pytest.approx(0), None))
 
 
+def test_values_that_lie_close_together_are_split(sample):
+    apart = {FEATURES[0]: F.expr("1000D + site_id % 2"), TARGET: F.expr("10D * (site_id % 2)")}
+    (model,) = replace(BOOSTED_TREES, trees=1).fit_each(sample[0].withColumns(apart), ["true"])
+    assert model.importances()[0] == (FEATURES[0], 1)
+
+
+def test_bin_edges_are_exact_quantiles(sample):
+    rows = sample[0].withColumn(FEATURES[0], F.expr(f"1e6 + {TARGET}"))
+    shares = (1 - np.cos(np.pi * np.arange(1, 64) / 64)) / 2
+    expected = np.unique(np.quantile(1e6 + sample[2], shares, method="inverted_cdf"))
+    assert bin_edges(subset_rows(rows, ["true"]), 1)[0][0].tolist() == expected[:-1].tolist()
+
+
+def test_the_network_is_the_same_on_one_task_and_on_64(spark, small_dir, monkeypatch):
+    rows = with_holdout(learning.model_input_rows(spark, small_dir))
+    (single,) = Network(max_epochs=1).fit_each(rows, ["true"])
+    monkeypatch.setattr(blocks, "TASK_ROWS", rows.count() // 64 + 1)
+    (spread,) = Network(max_epochs=1).fit_each(rows, ["true"])
+    assert spread.weights == pytest.approx(single.weights, abs=1e-9)
+
+
+def test_all_folds_are_measured_in_one_scan(sample):
+    scanned = sample[0].sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    subsets = ["site_id = 0", "site_id = 1", "true"]
+    errors = measure(sample[0].mapInArrow(counted, sample[0].schema), Ridge().fit_each(sample[0], subsets), subsets)
+    assert ([own.n_rows for own in errors], scanned.value) == ([200, 200, 600], 600)
+
+
 def test_a_saved_model_predicts_the_same(sample, warehouse):
     rows, x, _ = sample
     (model,) = QUICK_LEARNERS[0].fit_each(rows, ["true"])
