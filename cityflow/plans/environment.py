@@ -1,9 +1,12 @@
 """Queries on weather and air quality."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cityflow.environment import patterns, quality, runs, scores
 from cityflow.environment.features import finite_hours, usable_hours, with_display_features, with_model_features
+from cityflow.functions.calendar import within_dates
 from cityflow.operators.checks import require_columns, require_key, require_rows
 from cityflow.operators.scaling import min_max_scale
 from cityflow.operators.series import rolling_mean
@@ -26,8 +29,8 @@ CORRELATED = (
 )
 
 
-def _hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return finite_hours(read_table(spark, data_dir, "env_hours"))
+def _hours(spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None) -> DataFrame:
+    return finite_hours(read_table(spark, data_dir, "env_hours").where(within_dates("obs_ts", first, last)))
 
 
 def _responses(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -97,10 +100,16 @@ def env_contract_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rule_violations(finite_hours(hours))
 
 
-def site_data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's extent of data, and how far its latest traffic and environment dates lie apart."""
+def site_data_freshness(
+    spark: SparkSession, data_dir: str, first_date: date | None = None, last_date: date | None = None
+) -> DataFrame:
+    """Each site's extent of data, and how far its latest traffic and environment dates lie apart.
+
+    The dates select the environment hours. Traffic always counts whole.
+    """
     clean = clean_readings(read_table(spark, data_dir, "traffic_readings"), ["obs_ts"])
-    return quality.freshness(read_table(spark, data_dir, "sites"), read_table(spark, data_dir, "env_hours"), clean)
+    hours = _hours(spark, data_dir, first_date, last_date)
+    return quality.freshness(read_table(spark, data_dir, "sites"), hours, clean)
 
 
 def env_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,18 +159,24 @@ def no2_weekly_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.weekly_pattern(read_table(spark, data_dir, "env_hours"))
 
 
-def no2_rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's nitrogen dioxide, smoothed over its last three rows."""
-    series = _hours(spark, data_dir).select(*HOUR_KEY, "nitrogen_dioxide")
+def no2_rolling_trend(
+    spark: SparkSession, data_dir: str, first_date: date | None = None, last_date: date | None = None
+) -> DataFrame:
+    """Each site's nitrogen dioxide within the dates, smoothed over its last three rows there."""
+    series = _hours(spark, data_dir, first_date, last_date).select(*HOUR_KEY, "nitrogen_dioxide")
     return rolling_mean(series, "nitrogen_dioxide", ["site_id"], "obs_ts", 3, "no2_smoothed")
 
 
-def pollutants_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six pollutants of every hour as one long series."""
-    return melt(_hours(spark, data_dir), HOUR_KEY, AIR_MEASURES, "pollutant", "concentration")
+def pollutants_long(
+    spark: SparkSession, data_dir: str, first_date: date | None = None, last_date: date | None = None
+) -> DataFrame:
+    """The six pollutants of every hour within the dates as one long series."""
+    return melt(_hours(spark, data_dir, first_date, last_date), HOUR_KEY, AIR_MEASURES, "pollutant", "concentration")
 
 
-def env_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlations between weather and pollution variables, per site."""
-    hours = finite_hours(read_table(spark, data_dir, "env_hours", spread_by="obs_ts"))
+def env_correlation_matrix(
+    spark: SparkSession, data_dir: str, first_date: date | None = None, last_date: date | None = None
+) -> DataFrame:
+    """The correlations between weather and pollution variables within the dates, per site."""
+    hours = _hours(spark, data_dir, first_date, last_date)
     return correlation_matrix(with_model_features(hours), CORRELATED, ["site_id"])

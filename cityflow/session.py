@@ -28,7 +28,7 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Settings for any session that reads the landed tables, unless its owner has chosen otherwise.
+# Settings that apply unless spark-submit or the caller has chosen otherwise.
 DEFAULTS = {
     # Split a large join partition from twice the median size, even where that costs the next step a shuffle.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -54,11 +54,7 @@ _shipping = Lock()
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("cityflow").config(map={**START_SETTINGS, **(settings or {})})
-    return with_defaults((builder.master(master) if master else builder).getOrCreate())
-
-
-def with_defaults(spark: SparkSession) -> SparkSession:
-    """The session, after giving it those `DEFAULTS` for which it has no setting of its own."""
+    spark = (builder.master(master) if master else builder).getOrCreate()
     for name, value in DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

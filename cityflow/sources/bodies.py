@@ -15,10 +15,20 @@ def with_document(rows: DataFrame, schema: str) -> DataFrame:
     `from_json` is fast, but cannot tell a part of another kind from broken JSON. So a body that does not fit is
     read a second time, as a variant.
     """
-    # Both parsers stop after the first value; the wrapper makes them stumble over anything that follows.
-    wrapped = """concat('{"bodies":[', body, ']}')"""
-    parsed = F.from_json(F.expr(wrapped), f"bodies array<{schema}>, misfit string", _STRICT_JSON)
-    salvaged = f"try_variant_get(try_parse_json({wrapped}), '$.bodies[0]', '{schema}')"
+    # Both parsers stop after the first value. In the wrapper, a body that is more than one value either adds an
+    # element or keeps them from reading `end`, which it cannot forge because that is its own hash.
+    end = "xxhash64(body)"
+    wrapped = f"""concat('{{"bodies":[', body, '],"end":', {end}, '}}')"""
+    layout = f"bodies: array<{schema}>, `end`: bigint, misfit: string"
+    parsed = F.from_json(F.expr(wrapped), f"struct<{layout}>", _STRICT_JSON)
+    salvaged = f"try_variant_get(try_parse_json({wrapped}), '$', 'struct<{layout}>')"
     # Spark copies a projected expression into each filter on it. A generator's result is computed once.
-    document = F.expr(f"explode(array(IF(_parsed.misfit IS NULL, get(_parsed.bodies, 0), {salvaged})))")
-    return rows.withColumn("_parsed", parsed).withColumn("document", document).drop("_parsed")
+    wrapper = F.expr(f"explode(array(IF(_parsed.misfit IS NULL, _parsed, {salvaged})))")
+    # What is left is a body that closes the array and opens one under a new name, which no array of arrays survives.
+    whole = f"_wrapper.end = {end} AND size(_wrapper.bodies) = 1 AND json_array_length(concat('[[', body, ']]')) = 1"
+    return (
+        rows.withColumn("_parsed", parsed)
+        .withColumn("_wrapper", wrapper)
+        .withColumn("document", F.expr(f"explode(array(IF({whole}, get(_wrapper.bodies, 0), NULL)))"))
+        .drop("_parsed", "_wrapper")
+    )

@@ -2,50 +2,43 @@
 
 import logging
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityflow.functions.parsing import read_number, read_time
 from cityflow.operators.frames import small_frame
 from cityflow.schema import MEASURES, TABLES
-from cityflow.session import with_defaults
 from cityflow.storage.folders import Folder
 
 log = logging.getLogger(__name__)
 
-# Below this size a table may well be a single row group, which only one task can read.
-SMALL_TABLE_BYTES = 16 << 20
-
-# The most that a stream has to redo after a stop.
+# The most that a stream has to redo after a stop. No result depends on it.
 BATCH_BYTES = 256 << 30
 
-# The tables of unparsed text, each with the id by which its rows spread evenly.
-TEXT_TABLES = {
-    "traffic_responses": "response_id",
-    "traffic_documents": "doc_id",
-    "traffic_files": "file_id",
-    "weather_responses": "run_id",
-    "air_responses": "run_id",
-    "env_documents": "doc_id",
-}
-
+# The conditions with which Spark reports a table that is missing, has no files, or is no Parquet.
+_UNAVAILABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "CANNOT_READ_FILE_FOOTER")
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
-    """A table with its declared schema.
 
-    Some work on a row costs far more than moving it: parsing always does, and other work says so with
-    `spread_by`. For that, a small table is first spread over all cores. A larger one has splits enough.
-    """
-    rows = with_defaults(spark).read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-    column = spread_by or TEXT_TABLES.get(name)
-    if column and Folder(spark, data_dir).size(f"{name}.parquet") < SMALL_TABLE_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, column)
-    return rows
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the columns that its files really have, for checks that must notice a missing one."""
-    return with_defaults(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def _is_available(spark: SparkSession, data_dir: str, name: str) -> bool:
+    try:
+        read_as_stored(spark, data_dir, name)
+    except (PySparkException, Py4JJavaError) as error:
+        if any(condition in str(error) for condition in _UNAVAILABLE):
+            return False
+        raise
+    return True
 
 
 def read_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,7 +54,7 @@ def read_hours_or_copy(spark: SparkSession, data_dir: str, csv_path: str | None
     The copy is `env_hours.csv` beside the table unless `csv_path` names another, such as the CSV layer of the
     feature job. Its columns go by header name.
     """
-    if Folder(spark, data_dir).has("env_hours.parquet"):
+    if _is_available(spark, data_dir, "env_hours"):
         log.info("reading environment hours from the table in %s", data_dir)
         return read_table(spark, data_dir, "env_hours"), "table"
     csv_path = csv_path or f"{data_dir}/env_hours.csv"
@@ -76,6 +69,6 @@ def read_hours_or_copy(spark: SparkSession, data_dir: str, csv_path: str | None
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A table as a stream of its files, oldest first. A backlog is worked off in batches of about `batch_bytes`."""
-    reader = with_defaults(spark).readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
     # The braces make the path a pattern, the only form in which a stream accepts a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

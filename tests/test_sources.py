@@ -13,6 +13,7 @@ import pytest
 from cityflow.errors import DataError
 from cityflow.plans import environment, learning, traffic
 from cityflow.schema import READING_NUMBERS
+from cityflow.sources.bodies import with_document
 from cityflow.sources.env_feeds import WEATHER, audit_responses, response_hours
 from cityflow.sources.tables import read_hours_or_copy, read_table
 from cityflow.sources.traffic_csv import file_readings, read_files
@@ -145,3 +146,28 @@ def test_model_rows_are_the_same_from_the_csv_copy(spark, odd_dir, tmp_path):
     read_table(spark, odd_dir, "env_hours").write.csv(str(tmp_path / "env_hours.csv"), header=True)
     assert [read_hours_or_copy(spark, folder)[1] for folder in (odd_dir, str(tmp_path))] == ["table", "csv"]
     assert_same_rows(learning.model_input_rows(spark, str(tmp_path)), learning.model_input_rows(spark, odd_dir))
+
+
+def test_an_unreadable_table_falls_back_on_its_csv_copy(spark, odd_dir, tmp_path):
+    hours = read_table(spark, odd_dir, "env_hours")
+    hours.write.csv(str(tmp_path / "env_hours.csv"), header=True)
+    # The damage is made up for the test.
+    (tmp_path / "env_hours.parquet").write_bytes(b"not a Parquet file")
+    copy, source = read_hours_or_copy(spark, str(tmp_path))
+    assert (source, copy.count()) == ("csv", hours.count())
+
+
+@pytest.mark.parametrize("schema", ["struct<a: array<string>>", "struct<a: struct<b: string>>", "variant"])
+def test_nothing_may_follow_a_json_body(spark, schema):
+    # The damage is made up for the test. The second schema does not fit, which sends a body to the other parser.
+    tails = [",{}", "]}", "]} <html>", "}", " x", '],"end":0}', '],"more":[{}', '],"bodies":[{}']
+    bodies = [(f' {{"a": ["]"]}}{tail}',) for tail in ("", "\n", *tails)]
+    parsed = with_document(frame(spark, "body string", [*bodies, ("",), (None,)]), schema)
+    assert tuples(parsed.where("document IS NOT NULL").select("body"), "body") == bodies[:2]
+
+
+def test_reading_changes_no_setting_of_the_session(spark, odd_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    assert traffic.traffic_document_parse(session, odd_dir).count() > 0
+    assert session.conf.getAll == before
