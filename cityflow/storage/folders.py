@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that this run has made, which are the only ones that it may remove.
+_own_folders: set[str] = set()
+
 
 class Folder:
     """A path and its Hadoop file system. Meant for listings and small files; Spark writes the data."""
@@ -35,10 +38,6 @@ class Folder:
         """Whether the entry exists; without a name, whether the folder does."""
         return self._files.exists(self._locate(name))
 
-    def size(self, name: str) -> int:
-        """The bytes of a file, or of all files under a folder."""
-        return self._files.getContentSummary(self._locate(name)).getLength()
-
     def names(self) -> list[str]:
         """The entries in ascending order; none if the folder is missing."""
         entries = self._files.listStatus(self._locate()) if self.has() else []
@@ -63,6 +62,20 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._locate(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
+    @contextmanager
+    def new_child(self, name: str) -> Iterator[Folder]:
+        """A folder that is not there yet, for the block to make. If that succeeds, it is this run's own."""
+        if self.has(name):
+            raise FileExistsError(f"{self.path}/{name}")
+        yield self / name
+        _own_folders.add(f"{self.path}/{name}")
+
+    def remove_if_own(self, name: str) -> None:
+        """Remove a folder that this run made through `new_child`. Any other is left alone."""
+        if (path := f"{self.path}/{name}") in _own_folders:
+            self._files.delete(self._locate(name), True)
+            _own_folders.remove(path)
+
     @contextmanager
     def temporary_child(self) -> Iterator[Folder]:
         """A new folder under a random name, which alone is removed afterwards."""

@@ -2,13 +2,14 @@
 
 Overwriting in place deletes the old files before the new ones exist, so a stop in between loses both. Here
 every run writes a new numbered folder and marks it complete at the end. Readers take the highest complete one.
-Nothing is ever deleted here; `superseded` names the folders that housekeeping may remove.
+A run removes the outdated versions that it wrote itself. `superseded` names the others, for housekeeping.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,9 @@ from cityflow.storage.folders import Folder
 COMMIT_FILE = "_commit.json"
 BYTE_ORDER_MARK = "\ufeff"
 
+# So many versions stay readable, for readers that began before the latest write.
+KEPT_VERSIONS = 3
+
 # RFC 4180 quoting, with instants to the microsecond and text left exactly as it is.
 _CSV_OPTIONS = {
     "header": True,
@@ -32,33 +36,22 @@ _CSV_OPTIONS = {
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def _version_name(number: int) -> str:
-    return f"v{number:08d}"
-
-
 class Output:
     """A folder of numbered versions, of which the last complete one counts. It takes one writer at a time."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
         self.spark = folder.spark
-        self._newest = 0
 
     def _versions(self) -> list[str]:
         return [name for name in self.folder.names() if re.fullmatch(r"v\d{8}", name)]
 
-    def _newest_number(self) -> int:
-        """The number of the latest folder, complete or not. Once one is known, only its successors are probed."""
-        if not self.folder.has(_version_name(self._newest)):
-            self._newest = max((int(name[1:]) for name in self._versions()), default=0)
-        while self.folder.has(_version_name(self._newest + 1)):
-            self._newest += 1
-        return self._newest
+    def _complete(self) -> Iterator[str]:
+        return (name for name in reversed(self._versions()) if self.folder.has(f"{name}/{COMMIT_FILE}"))
 
     def version(self) -> str | None:
         """The name of the current version, if one was ever completed."""
-        newest_first = map(_version_name, range(self._newest_number(), 0, -1))
-        return next((name for name in newest_first if self.folder.has(f"{name}/{COMMIT_FILE}")), None)
+        return next(self._complete(), None)
 
     def exists(self) -> bool:
         """Whether there is anything to read."""
@@ -76,19 +69,26 @@ class Output:
         current = self.version() or ""
         return [f"{self.folder.path}/{name}" for name in self._versions() if name < current]
 
-    def record(self) -> dict[str, Any]:
-        """What the writer of the current version recorded with it; empty without one."""
-        version = self.version()
+    def record(self, version: str | None = None) -> dict[str, Any]:
+        """What the writer of a version, by default the current one, recorded with it; empty without one."""
+        version = version or self.version()
         return json.loads(self.folder.read(f"{version}/{COMMIT_FILE}")) if version else {}
 
     def publish(self, write: Callable[[Folder], Mapping[str, Any] | None]) -> None:
-        """Let `write` fill the next version's folder, then make it current. What it returns is recorded."""
-        previous = self.version()
-        target = self.folder / _version_name(self._newest_number() + 1)
-        record = write(target) or {}
-        if self.version() != previous:
-            raise RuntimeError(f"another writer changed {self.folder.path} meanwhile")
-        target.create(COMMIT_FILE, json.dumps(record).encode())
+        """Let `write` fill the next version's folder, then make it current. What it returns is recorded.
+
+        Earlier versions that a kept record lists under `partitions` are still in use.
+        """
+        earlier, previous = self._versions(), self.version()
+        with self.folder.new_child(f"v{int(earlier[-1][1:]) + 1 if earlier else 1:08d}") as target:
+            record = write(target) or {}
+            if self.version() != previous:
+                raise RuntimeError(f"another writer changed {self.folder.path} meanwhile")
+            target.create(COMMIT_FILE, json.dumps(record).encode())
+        kept = list(islice(self._complete(), KEPT_VERSIONS))
+        in_use = (names for version in kept for names in self.record(version).get("partitions", {}).values())
+        for name in set(earlier).difference(kept, *in_use):
+            self.folder.remove_if_own(name)
 
     def write_parquet(self, rows: DataFrame) -> DataFrame:
         """Replace the output by Parquet files and return them as read back."""

@@ -22,11 +22,6 @@ def by_period(instant: str, days: int) -> str:
     return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {days * DAY_SECONDS}) * {days}))"
 
 
-def by_hash(columns: Sequence[str], buckets: int) -> str:
-    """A partitioning into buckets of about equal size."""
-    return f"pmod(xxhash64({', '.join(columns)}), {buckets})"
-
-
 def _partitions_in(version: Folder) -> list[str]:
     return [entry.removeprefix(f"{_PART}=") for entry in version.names() if entry.startswith(f"{_PART}=")]
 
@@ -145,32 +140,11 @@ class Table:
         with staged(rows, self.spark) as batch:
             return self.append(complete(new_rows(batch, self.read(self.partitions_of(batch)), key)), **notes)
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        resolve: Callable[[DataFrame], DataFrame] | None = None,
-        **notes: Any,
-    ) -> None:
-        """Insert the rows in place of stored ones with their key, creating the table if need be.
-
-        With `resolve`, what takes their place is its result for the new and those stored rows together. Keys
-        must be unique among the rows, not null, and decide their partition.
-        """
-        if not self.exists():
-            self.replace(rows, **notes)
-            return
-        with staged(rows, self.spark) as batch:
-            touched = self.partitions_of(batch)
-            stored, keys = self.read(touched), batch.select(*key)
-            outcome = resolve(batch.unionByName(stored.join(keys, list(key), "left_semi"))) if resolve else batch
-            self.replace(outcome.unionByName(stored.join(keys, list(key), "left_anti")), touched, **notes)
-
-    def compact(self, max_folders: int = 1) -> None:
-        """Rewrite the partitions that lie in more folders than this, as files of an even size.
+    def compact(self, max_folders: int = 1, resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the partitions that lie in more folders than this, through `resolve` and as files of an even size.
 
         Other writes save that shuffle: each of their tasks writes the rows it happens to have.
         """
         if scattered := [name for name, folders in self._state()["partitions"].items() if len(folders) > max_folders]:
-            gathered = self.read(scattered).select("*", self.partition()).hint("rebalance", _PART)
+            gathered = resolve(self.read(scattered)).select("*", self.partition()).hint("rebalance", _PART)
             self.replace(gathered.drop(_PART), scattered)

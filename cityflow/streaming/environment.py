@@ -17,7 +17,7 @@ from cityflow.sources.env_feeds import AIR, RUN_KEY, WEATHER
 from cityflow.storage.folders import staged
 from cityflow.storage.tables import Table
 from cityflow.storage.warehouse import Warehouse
-from cityflow.streaming.sinks import LiveTable, append_to_files, apply_batches, is_new
+from cityflow.streaming.sinks import LiveTable, append_changes, append_to_files, apply_batches, fold_changes, is_new
 
 
 def upsert_documents(
@@ -30,42 +30,47 @@ def upsert_documents(
     def newest(rows: DataFrame) -> DataFrame:
         return last_per_group(rows, HOUR_KEY, ["doc_id"])
 
-    def apply(batch: DataFrame, _: int) -> None:
-        store.upsert(newest(document_hours(batch).selectExpr(*HOUR_KEY, *MEASURES, "doc_id")), HOUR_KEY, newest)
+    hours = document_hours(documents).selectExpr(*HOUR_KEY, *MEASURES, "doc_id")
+    return append_changes(hours, store, newest, newest, interval)
 
-    return apply_batches(documents, store, apply, interval)
 
-
-def _with_partners(arrived: DataFrame, waiting: Table) -> DataFrame:
-    """The responses that have just arrived, and those of the same runs that were waiting for them."""
-    if not waiting.exists():
-        return arrived
+def _of_same_runs(table: Table, arrived: DataFrame) -> DataFrame:
+    """The table's rows that belong to the runs of the arrived responses."""
+    if not table.exists():
+        return arrived.limit(0)
     # The range lets the scan skip the files of runs long past.
     first, last = arrived.selectExpr("min(run_id)", "max(run_id)").first()
-    nearby = waiting.read().where(F.col("run_id").between(first, last))
-    return arrived.unionByName(nearby.join(arrived, list(RUN_KEY), "left_semi"))
+    return table.read().where(F.col("run_id").between(first, last)).join(arrived, "run_id", "left_semi")
+
+
+def _unpaired(responses: DataFrame) -> DataFrame:
+    return responses.join(responses.groupBy("run_id").count().where("count = 1"), "run_id", "left_semi")
 
 
 def join_feeds(weather: DataFrame, air: DataFrame, warehouse: Warehouse, interval: str | None = None) -> LiveTable:
     """Append a run's merged hours as soon as both of its responses are in, however far apart they arrive.
 
-    A stream-stream join without a time limit would hold every body in its state for good. Here the state holds
-    only the ids by which copies are ignored, and a response that arrives alone waits in a table.
+    A stream-stream join without a time limit would hold every body in its state for good. Here there is no state:
+    one table lists the ids by which copies are ignored, and in another a response waits until it has been paired.
     """
-    merged, waiting = warehouse.table("live_env_runs"), Table(warehouse.root / "live_env_waiting")
+    merged = warehouse.table("live_env_runs")
+    waiting, seen = (Table(warehouse.root / name) for name in ("live_env_waiting", "live_env_seen"))
     responses = weather.withColumn("feed", F.lit(WEATHER.name)).union(air.withColumn("feed", F.lit(AIR.name)))
+    key = ["run_id", "feed"]
 
     def apply(batch: DataFrame, number: int) -> None:
-        with staged(batch, warehouse.spark) as arrived:
+        with staged(batch.dropDuplicates(key), warehouse.spark) as landed:
+            arrived = landed.join(_of_same_runs(seen, landed), key, "left_anti")
             if is_new(number, merged):
-                at_hand = _with_partners(arrived, waiting)
+                at_hand = arrived.unionByName(_of_same_runs(waiting, arrived))
                 hours = merged_hours(*(at_hand.where(F.col("feed") == feed.name) for feed in (WEATHER, AIR)))
                 merged.append(hours.selectExpr(*RUN_KEY, "obs_ts", *MEASURES), batch=number)
-            if is_new(number, waiting):
-                alone = arrived.groupBy(*RUN_KEY).count().where("count = 1")
-                waiting.append(arrived.join(alone, list(RUN_KEY), "left_semi"), batch=number)
+            for table, rows in ((waiting, _unpaired(arrived)), (seen, arrived.select(key))):
+                if is_new(number, table):
+                    table.append(rows, batch=number)
+        fold_changes(waiting, _unpaired)
 
-    return apply_batches(responses.dropDuplicates(["feed", "run_id"]), merged, apply, interval)
+    return apply_batches(responses, merged, apply, interval)
 
 
 def score_pollution(

@@ -1,5 +1,6 @@
 """Starting a stream into a warehouse."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,6 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cityflow.operators.frames import small_frame
 from cityflow.storage.tables import Table
 
+# A partition's appended changes are folded together once it has more folders than this.
+MAX_FOLDERS = 32
+
+Transformation = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -37,19 +43,49 @@ def append_to_files(rows: DataFrame, path: str, interval: str | None) -> LiveTab
 
 def is_new(number: int, table: Table) -> bool:
     """Whether the table still lacks this batch. A change that a replay would repeat notes its number as `batch`."""
-    return not table.exists() or number > table.notes()["batch"]
+    return number > table.notes().get("batch", -math.inf)
+
+
+def fold_changes(table: Table, resolve: Transformation) -> None:
+    """Replace the rows of the partitions that have gathered many changes by what they amount to."""
+    table.compact(MAX_FOLDERS, resolve)
 
 
 def apply_batches(
-    rows: DataFrame, table: Table, apply: Callable[[DataFrame, int], object], interval: str | None
+    rows: DataFrame,
+    table: Table,
+    apply: Callable[[DataFrame, int], object],
+    interval: str | None,
+    resolve: Transformation | None = None,
 ) -> LiveTable:
-    """Let `apply` bring each numbered batch into the table. After a stop it may get the last batch again."""
+    """Let `apply` bring each numbered batch into the table. After a stop it may get the last batch again.
+
+    With `resolve`, the table holds changes, and that function gives the current rows. It is applied on reading and
+    now and then to the files, so a batch writes only as many rows as it changes.
+    """
+
+    def apply_and_fold(batch: DataFrame, number: int) -> None:
+        apply(batch, number)
+        if resolve:
+            fold_changes(table, resolve)
 
     def read() -> DataFrame:
         if not table.exists() and not query.isActive:
             # No file had landed, so there was no batch. An empty one creates the table.
             apply(small_frame(table.spark, rows.schema), -1)
-        return table.read()
+        return resolve(table.read()) if resolve else table.read()
 
-    query = _writer(rows, table.path, interval).foreachBatch(apply).start()
+    query = _writer(rows, table.path, interval).foreachBatch(apply_and_fold).start()
     return LiveTable(query, read)
+
+
+def append_changes(
+    rows: DataFrame, table: Table, changes: Transformation, resolve: Transformation, interval: str | None
+) -> LiveTable:
+    """Append each batch's `changes` exactly once, without reading the table. `resolve` is as in `apply_batches`."""
+
+    def apply(batch: DataFrame, number: int) -> None:
+        if is_new(number, table):
+            table.append(changes(batch), batch=number)
+
+    return apply_batches(rows, table, apply, interval, resolve)

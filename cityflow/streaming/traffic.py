@@ -1,99 +1,115 @@
 """Streams of traffic readings."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cityflow.functions import named
 from cityflow.functions.numbers import finite_columns
 from cityflow.operators.joins import join_facts
 from cityflow.operators.ranking import first_per_group, last_per_group
+from cityflow.operators.scaling import bounds
 from cityflow.schema import READING_KEY, READING_NUMBERS
 from cityflow.storage.folders import staged
-from cityflow.storage.tables import Table, by_hash
+from cityflow.storage.tables import Table
 from cityflow.storage.warehouse import Warehouse
-from cityflow.streaming.sinks import LiveTable, apply_batches, is_new
+from cityflow.streaming.sinks import LiveTable, append_changes, apply_batches, fold_changes
 from cityflow.traffic.cleaning import clean_readings, usable_readings
 from cityflow.traffic.quality import add_arrival_counts, arrival_counts
 from cityflow.traffic.scores import SCORE_COLUMNS, hour_score, hourly_means
 
-ROUTE_BUCKETS = 4
-
 _SITE_HOUR = ["site_id", "hour_ts"]
+_ARRIVAL = ["ingested_at", "reading_id"]
+
+
+def _earliest(readings: DataFrame) -> DataFrame:
+    return first_per_group(readings, READING_KEY, _ARRIVAL)
+
+
+def _displace(store: Table, arrived: DataFrame) -> None:
+    """Rewrite the partitions in which a stored reading turns out not to be the first of its key."""
+    key, arrival = F.struct(*READING_KEY).alias("key"), F.struct(*_ARRIVAL)
+    stored = store.read(store.partitions_of(arrived)).select(key, "obs_ts", arrival.alias("stored"))
+    beaten = stored.join(arrived.select(key, arrival.alias("rival")), "key").where("rival < stored")
+    if touched := store.partitions_of(beaten):
+        rivals = arrived.where(store.partition().isin(touched))
+        store.replace(_earliest(store.read(touched).unionByName(rivals)), touched)
 
 
 def store_first_readings(readings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> LiveTable:
-    """Store the first reading to arrive for each site, time and route, however late it is."""
+    """Store each site, time and route's first reading by `ingested_at` and id, in whatever order the files come."""
     store = warehouse.table("live_traffic_store")
 
     def apply(batch: DataFrame, _: int) -> None:
-        earliest = first_per_group(batch, READING_KEY, ["ingested_at", "reading_id"])
-        store.insert_new(earliest.withColumns(finite_columns(READING_NUMBERS)), READING_KEY)
+        with staged(_earliest(batch).withColumns(finite_columns(READING_NUMBERS)), warehouse.spark) as arrived:
+            if store.exists():
+                _displace(store, arrived)
+            store.insert_new(arrived, READING_KEY)
 
     return apply_batches(readings, store, apply, interval)
 
 
-def _scored(means: DataFrame) -> DataFrame:
-    """Score rows of `hourly_means`, which include all hours of their sites."""
-    ranges = means.groupBy("site_id").agg(
-        *named(travel_time_min="min(shortest_travel_time)", travel_time_max="max(longest_travel_time)")
-    )
-    scored = join_facts(means, ranges, ["site_id"], ["hour_ts"]).withColumn("traffic_real_score", hour_score())
-    return scored.drop("travel_time_min", "travel_time_max")
+def _widest(ranges: DataFrame) -> DataFrame:
+    ends = named(travel_time_min="min(travel_time_min)", travel_time_max="max(travel_time_max)")
+    return ranges.groupBy("site_id").agg(*ends)
+
+
+def _latest_revisions(hours: DataFrame) -> DataFrame:
+    return last_per_group(hours, _SITE_HOUR, ["revision"])
 
 
-def _catch_up(seen: Table, hourly: Table) -> None:
-    """Recount the hours with new readings, and rescore the others where their site's bounds have moved."""
-    progress = {"seen_version": seen.version()}
-    if not hourly.exists():
-        with staged(hourly_means(seen.read())) as means:
-            hourly.replace(_scored(means), **progress)
+def _catch_up(seen: Table, hourly: Table, site_ranges: Table) -> None:
+    """Recount the hours with new readings, and rescore the other hours of those sites whose range has moved.
+
+    The ranges are written last and note the progress. After a stop before that, the same hours are revised again.
+    """
+    version, fresh = seen.version(), seen.read(since=site_ranges.notes().get("seen_version"))
+
+    def revise(means: DataFrame, ranges: DataFrame, moved: DataFrame) -> None:
+        scored = join_facts(means, ranges, ["site_id"], ["hour_ts"]).withColumn("traffic_real_score", hour_score())
+        hourly.append(scored.drop("travel_time_min", "travel_time_max").withColumn("revision", F.lit(version)))
+        site_ranges.append(moved, seen_version=version)
+
+    ranges = bounds(fresh, ["travel_time"], ["site_id"])
+    if not site_ranges.exists():
+        revise(hourly_means(fresh), ranges, ranges)
         return
-    fresh = seen.read(since=hourly.notes()["seen_version"])
     touched = seen.read(seen.partitions_of(fresh)).join(fresh.select(_SITE_HOUR).distinct(), _SITE_HOUR, "left_semi")
-    with staged(hourly_means(touched)) as recounted:
-        sites = recounted.select("site_id").distinct()
-        others = (
-            join_facts(hourly.read(), sites, ["site_id"], ["hour_ts"], "left_semi")
-            .join(recounted, _SITE_HOUR, "left_anti")
-            .withColumnRenamed("traffic_real_score", "old_score")
-        )
-        rescored = _scored(recounted.unionByName(others, allowMissingColumns=True))
-        changed = rescored.where("old_score IS DISTINCT FROM traffic_real_score").drop("old_score")
-        hourly.upsert(changed, _SITE_HOUR, **progress)
+    known = _widest(site_ranges.read().join(ranges, "site_id", "left_semi"))
+    with staged(hourly_means(touched)) as means, staged(_widest(ranges.unionByName(known))) as current:
+        outdated = known.subtract(current).select("site_id")
+        if not outdated.isEmpty():
+            others = _latest_revisions(join_facts(hourly.read(), outdated, ["site_id"], ["hour_ts"], "left_semi"))
+            means = means.unionByName(others.join(means, _SITE_HOUR, "left_anti").select(means.columns))
+        revise(means, current, current.subtract(known))
+    fold_changes(site_ranges, _widest)
 
 
 def keep_hourly_scores(readings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> LiveTable:
     """Keep every site's hourly scores equal to those of all readings so far, with exact route counts."""
     seen = warehouse.table("live_traffic_seen", "hour_ts")
     hourly = warehouse.table("live_traffic_hourly", "hour_ts")
+    site_ranges = Table(warehouse.root / "live_traffic_ranges")
 
     def apply(batch: DataFrame, _: int) -> None:
         seen.insert_new(clean_readings(batch, SCORE_COLUMNS), ["reading_id"])
-        _catch_up(seen, hourly)
+        _catch_up(seen, hourly, site_ranges)
 
-    return apply_batches(readings, hourly, apply, interval)
+    return apply_batches(readings, hourly, apply, interval, _latest_revisions)
 
 
 def monitor_quality(readings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> LiveTable:
     """Keep counts of faults and late rows, and a verdict, per site and hour of arrival."""
     report = warehouse.table("live_traffic_quality", "arrival_hour")
-
-    def apply(batch: DataFrame, number: int) -> None:
-        if is_new(number, report):
-            report.upsert(arrival_counts(batch), ["site_id", "arrival_hour"], add_arrival_counts, batch=number)
-
-    return apply_batches(readings, report, apply, interval)
+    return append_changes(readings, report, arrival_counts, add_arrival_counts, interval)
 
 
 def keep_route_status(readings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> LiveTable:
     """Keep the most recently measured clean reading of every route."""
     route = ["site_id", "route"]
-    states = Table(warehouse.root / "live_route_status", by_hash(route, ROUTE_BUCKETS))
+    shown = ("reading_id", "obs_ts", "avg_speed", "max_speed", "status", "latitude", "longitude")
 
     def latest(rows: DataFrame) -> DataFrame:
         return last_per_group(rows, route, ["obs_ts", "reading_id"])
 
-    def apply(batch: DataFrame, _: int) -> None:
-        shown = ("reading_id", "obs_ts", "avg_speed", "max_speed", "status", "latitude", "longitude")
-        states.upsert(latest(usable_readings(batch).where("route IS NOT NULL").select(*route, *shown)), route, latest)
-
-    return apply_batches(readings, states, apply, interval)
+    routed = usable_readings(readings).where("route IS NOT NULL").select(*route, *shown)
+    return append_changes(routed, Table(warehouse.root / "live_route_status"), latest, latest, interval)

@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
@@ -42,6 +43,12 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) ->
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def feed_response(run_id: int, fetched: float, values: Mapping[float, float], measure: str = "temperature_2m") -> tuple:
+    """A row of site 1's weather or air-quality responses, with one measure by hour."""
+    hourly = {"time": [at(hour).isoformat() for hour in values], measure: list(values.values())}
+    return run_id, 1, at(fetched), json.dumps({"hourly": hourly})
+
+
 def write_table(folder: Path, name: str, rows: Iterable[Mapping | tuple]) -> None:
     pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
 

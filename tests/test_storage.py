@@ -40,6 +40,15 @@ def test_a_rerun_replaces_an_output_and_a_failed_one_leaves_it(spark, warehouse)
     assert len(output.superseded()) == 2 and output.path() not in output.superseded()
 
 
+def test_a_run_removes_its_own_outdated_versions_and_no_others(warehouse):
+    folder = Path(warehouse.path("report"))
+    (folder / "v00000001").mkdir(parents=True)
+    for number in range(10):
+        warehouse.output("report").write_document("report.json", number)
+    assert sorted(int(version.name[1:]) for version in folder.iterdir()) == [1, 9, 10, 11]
+    assert warehouse.output("report").read_document("report.json") == 9
+
+
 def test_a_second_writer_is_noticed(warehouse):
     output = warehouse.output("report")
 
@@ -56,7 +65,8 @@ def test_a_change_rewrites_only_its_own_partitions(spark, warehouse):
     table = warehouse.table("hours")
     table.replace(frame(spark, HOURS, [(1, at(0), 1.0), (1, at(30), 2.0), (2, at(30), 3.0), (1, None, 4.0)]))
     before, files = table.version(), set(table.read().inputFiles())
-    table.upsert(frame(spark, HOURS, [(1, at(30), None), (1, at(50), 5.0)]), ["site_id", "obs_ts"])
+    revised = frame(spark, HOURS, [(1, at(30), None), (2, at(30), 3.0), (1, at(50), 5.0)])
+    table.replace(revised, table.partitions_of(revised))
     assert [x for *_, x in tuples(table.read(), "obs_ts", "site_id")] == [4, 1, None, 3, 5]
     assert table.partitions_of(table.read(since=before)) == {"2025-04-01", "2025-04-02"}
     assert len(files & set(table.read().inputFiles())) == 2
