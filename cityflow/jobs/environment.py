@@ -13,12 +13,14 @@ from cityflow.functions import named
 from cityflow.jobs import stage
 from cityflow.jobs.mirror import mirror
 from cityflow.jobs.models import compare_models
+from cityflow.jobs.progress import unprocessed, with_ids
 from cityflow.learning.comparison import CANDIDATES
 from cityflow.operators.checks import require_rows
 from cityflow.operators.joins import join_facts
 from cityflow.operators.merging import collapse_revisions, new_rows, upsert
 from cityflow.schema import HOUR_KEY, MEASURES
 from cityflow.sources.env_documents import first_document_hours
+from cityflow.sources.env_feeds import AIR, RUN_KEY, WEATHER
 from cityflow.storage.database import Database
 from cityflow.storage.folders import staged
 from cityflow.storage.tables import Table
@@ -27,47 +29,92 @@ from cityflow.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 STORE = "env_store"
+LEDGER = "env_loaded_responses"
 INGEST_REPORT = "env_ingest_report"
 RELOADED_STORE = "env_reloaded"
+RELOAD_LEDGER = "env_reloaded_responses"
 FEATURES_TABLE = "env_features"
 PREPROCESSED_LAYER = "env_preprocessed_csv"
 
 _STORED = (*HOUR_KEY, *MEASURES)
+_REPORTED = "site_id bigint, inserted_hours bigint, changed_hours bigint"
 
 
-def ingest(warehouse: Warehouse, weather: DataFrame, air: DataFrame, initial_hours: DataFrame) -> DataFrame:
-    """Upsert all valid runs into the hourly store, and return each site's inserted and changed hours.
+def _response_ids(weather: DataFrame, air: DataFrame) -> DataFrame:
+    def ids(responses: DataFrame, feed: str) -> DataFrame:
+        return responses.select(*RUN_KEY, F.lit(feed).alias("feed"))
+
+    return ids(weather, WEATHER.name).union(ids(air, AIR.name))
+
+
+def _due_runs(weather: DataFrame, pending: DataFrame) -> DataFrame:
+    """The runs with a pending response, and the later ones of their sites, which a late run must not overwrite."""
+    timed = weather.select(*RUN_KEY, F.struct(*runs.RUN_ORDER).alias("place"))
+    starts = timed.join(pending, "run_id", "left_semi").groupBy("site_id").agg(*named(start="min(place)"))
+    return join_facts(timed, starts, ["site_id"], ["run_id"], "inner").where("place >= start").select("run_id")
 
-    The runs are first collapsed to one revision per hour, so the partitions they touch are rewritten once, however
-    many runs there are. A new store starts from `initial_hours`.
+
+def _apply_runs(warehouse: Warehouse, weather: DataFrame, air: DataFrame) -> None:
+    """Upsert the runs' hours, rewriting only the partitions in which something changes.
+
+    The report is written first, so a stop never loses it. The store notes which load changed it last, by which
+    a load that is repeated after that leaves its report alone.
     """
-    store = warehouse.table(STORE)
-    store.create_if_missing(with_display_features(finite_hours(initial_hours)))
+    store, report = warehouse.table(STORE), warehouse.output(INGEST_REPORT)
+    load = warehouse.output(LEDGER).version() or "first"
     with staged(collapse_revisions(runs.merged_hours(weather, air), HOUR_KEY, runs.RUN_ORDER, MEASURES)) as revisions:
         touched = store.partitions_of(revisions)
-        if not touched:
-            raise DataError("no run has a valid hour in both feeds, so there is nothing to save")
-        revised = upsert(store.read(touched).select(*_STORED), revisions, HOUR_KEY)
-        store.replace(with_display_features(revised.drop("change")), touched)
-        counts = revised.groupBy("site_id").agg(
-            *named(inserted_hours="count_if(change = 'inserted')", changed_hours="count_if(change = 'updated')")
-        )
-        report = warehouse.output(INGEST_REPORT).write_json(counts)
-    inserted, updated = report.agg(F.sum("inserted_hours"), F.sum("changed_hours")).first()
-    log.info("inserted %d and updated %d hours; the store holds %d", inserted, updated, store.read().count())
-    return report
+        if not touched and not report.exists():
+            return
+        with staged(upsert(store.read(touched).select(*_STORED), revisions, HOUR_KEY)) as revised:
+            changed = store.partitions_of(revised.where("change != 'unchanged'"))
+            if not changed and store.notes().get("load") == load:
+                return
+            counts = named(inserted_hours="count_if(change = 'inserted')", changed_hours="count_if(change = 'updated')")
+            written = report.write_json(revised.groupBy("site_id").agg(*counts))
+            if changed:
+                inserted, updated = written.agg(F.sum("inserted_hours"), F.sum("changed_hours")).first()
+                total = (store.notes().get("total") or store.read().count()) + inserted
+                rows = with_display_features(revised.where(store.partition().isin(changed)).drop("change"))
+                store.replace(rows, changed, load=load, inserted=inserted, updated=updated, total=total)
+                log.info("inserted %d and updated %d hours; the store holds %d", inserted, updated, total)
+
+
+def ingest(warehouse: Warehouse, weather: DataFrame, air: DataFrame, initial_hours: DataFrame) -> DataFrame:
+    """Upsert the valid runs into the hourly store, and return each site's inserted and changed hours.
+
+    Only the runs that new responses make due are parsed. Without any, nothing is written, and the counts are those
+    of the latest load. The store's notes hold the totals. A new store starts from `initial_hours`.
+    """
+    warehouse.table(STORE).create_if_missing(with_display_features(finite_hours(initial_hours)))
+    with unprocessed(warehouse, LEDGER, _response_ids(weather, air)) as pending:
+        if pending is not None:
+            with staged(_due_runs(weather, pending)) as due:
+                _apply_runs(warehouse, with_ids(weather, due, "run_id"), with_ids(air, due, "run_id"))
+    report = warehouse.output(INGEST_REPORT)
+    if not report.exists():
+        raise DataError("no run has a valid hour in both feeds, so there is nothing to save")
+    return warehouse.spark.read.schema(_REPORTED).json(report.path())
 
 
 def reload_sites(warehouse: Warehouse, weather: DataFrame, air: DataFrame, initial_hours: DataFrame) -> Table:
     """Replace all stored hours of every site that has a sound run by those of its latest one.
 
-    A reload may repeat an instant, so it keeps a store of its own, apart from the keyed one.
+    Only sites with new responses are looked at, and only the partitions of their hours are rewritten. A reload may
+    repeat an instant, so it keeps a store of its own, apart from the keyed one.
     """
+
+    def of_sites(rows: DataFrame, sites: DataFrame, spread_by: str, how: str = "left_semi") -> DataFrame:
+        return join_facts(rows, sites.select("site_id").distinct(), ["site_id"], [spread_by], how)
+
     store = warehouse.table(RELOADED_STORE)
-    stored = store.read() if store.exists() else finite_hours(initial_hours)
-    with staged(runs.latest_sound_runs(weather, air)) as chosen:
-        kept = join_facts(stored, chosen.select("site_id"), ["site_id"], ["obs_ts"], "left_anti")
-        store.replace(kept.unionByName(runs.paired_entries(weather, air, chosen), allowMissingColumns=True))
+    store.create_if_missing(finite_hours(initial_hours).selectExpr("*", "bigint(NULL) AS run_id"))
+    with unprocessed(warehouse, RELOAD_LEDGER, _response_ids(weather, air)) as pending:
+        if pending is not None:
+            feeds = [of_sites(responses, pending, "run_id") for responses in (weather, air)]
+            with staged(runs.latest_sound_runs(*feeds)) as chosen, staged(runs.paired_entries(*feeds, chosen)) as hours:
+                touched = store.partitions_of(hours) | store.partitions_of(of_sites(store.read(), chosen, "obs_ts"))
+                store.replace(of_sites(store.read(touched), chosen, "obs_ts", "left_anti").unionByName(hours), touched)
     return store
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cityflow.functions import named
 from cityflow.jobs import stage
 from cityflow.jobs.mirror import mirror
+from cityflow.jobs.progress import unprocessed, with_ids
 from cityflow.operators.checks import require_rows
 from cityflow.operators.joins import join_facts
 from cityflow.operators.merging import new_rows
@@ -23,6 +24,7 @@ from cityflow.traffic.quality import site_quality
 log = logging.getLogger(__name__)
 
 STORE = "traffic_store"
+LEDGER = "traffic_loaded_responses"
 CLEAN = "traffic_clean"
 GATE_REPORT = "traffic_gate_report"
 PUBLISHED = "traffic_published"
@@ -45,23 +47,32 @@ def _with_new_ids(records: DataFrame, above: int) -> DataFrame:
     return records.withColumn("reading_id", place * ID_SEQUENCES - sequence + above)
 
 
-def ingest(warehouse: Warehouse, responses: DataFrame, initial_readings: DataFrame) -> DataFrame:
-    """Add the feed records whose site, time and route the store lacks, and return them as stored.
-
-    Of several records with one new key, the one fetched first wins. A new store starts from `initial_readings`.
-    """
-    store = warehouse.table(STORE)
-    store.create_if_missing(initial_readings.selectExpr("*", "bigint(NULL) AS response_id"))
+def _insert_records(store: Table, responses: DataFrame) -> DataFrame:
     records = response_records(responses).drop("geo_shape")
     earliest = first_per_group(records, READING_KEY, ["fetched_at", "response_id", "position"])
     highest = _highest_id(store)
-    inserted = store.insert_new(
+    return store.insert_new(
         earliest.drop("fetched_at", "position"),
         READING_KEY,
         lambda new: _with_new_ids(new, highest).withColumn("ingested_at", F.current_timestamp()),
         highest_id=highest,
         highest_id_version=store.version(),
     )
+
+
+def ingest(warehouse: Warehouse, responses: DataFrame, initial_readings: DataFrame) -> DataFrame:
+    """Add the feed records whose site, time and route the store lacks, and return them as stored.
+
+    Only responses that no earlier load has taken in are parsed. Of several records with one new key, the one
+    fetched first wins. A new store starts from `initial_readings`.
+    """
+    store = warehouse.table(STORE)
+    store.create_if_missing(initial_readings.selectExpr("*", "bigint(NULL) AS response_id"))
+    with unprocessed(warehouse, LEDGER, responses.select("response_id")) as pending:
+        if pending is None:
+            inserted = store.read(partitions=())
+        else:
+            inserted = _insert_records(store, with_ids(responses, pending, "response_id"))
     log.info("inserted %d traffic readings", inserted.count())
     return inserted
 

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cityflow.functions.calendar import before_date
 from cityflow.jobs import dashboard, environment, models, traffic, traffic_files
+from cityflow.jobs.inputs import current_hours, current_readings
 from cityflow.learning.boosting import BOOSTED_TREES
 from cityflow.learning.comparison import CANDIDATES
 from cityflow.learning.dataset import model_rows
 from cityflow.learning.drift import BASELINE_END
-from cityflow.learning.saved import MODEL_OUTPUT, save_model
+from cityflow.learning.saved import save_model
 from cityflow.schema import READING_VALUES
-from cityflow.sources.tables import read_hours_or_copy, read_or_empty, read_table
+from cityflow.sources.tables import read_table
 from cityflow.storage.database import Database
 from cityflow.storage.warehouse import Warehouse
 
@@ -113,8 +114,9 @@ def dashboard_refresh_job(
     last_date: date | None = None,
 ) -> DataFrame:
     """Write the scored history and each site's current situation; returns the latter. Traffic may be absent."""
-    hours, readings = read_table(spark, data_dir, "env_hours"), read_or_empty(spark, data_dir, "traffic_readings")
-    return dashboard.refresh(Warehouse(spark, warehouse_dir), hours, readings, first_date, last_date)
+    warehouse = Warehouse(spark, warehouse_dir)
+    hours, readings = current_hours(warehouse, data_dir), current_readings(warehouse, data_dir)
+    return dashboard.refresh(warehouse, hours, readings, first_date, last_date)
 
 
 def env_period_export(
@@ -125,22 +127,23 @@ def env_period_export(
     last_date: date = date(2025, 4, 6),
 ) -> DataFrame:
     """Export the scored hours of a date range as CSV for spreadsheets; returns them as read back."""
-    hours, readings = read_table(spark, data_dir, "env_hours"), read_or_empty(spark, data_dir, "traffic_readings")
-    return dashboard.export_period(Warehouse(spark, warehouse_dir), hours, readings, first_date, last_date)
+    warehouse = Warehouse(spark, warehouse_dir)
+    hours, readings = current_hours(warehouse, data_dir), current_readings(warehouse, data_dir)
+    return dashboard.export_period(warehouse, hours, readings, first_date, last_date)
 
 
 def no2_training_job(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Train, test, cross-validate and save the boosted model; returns its figures."""
-    hours, _ = read_hours_or_copy(spark, data_dir)
-    return models.train(Warehouse(spark, warehouse_dir), hours)
+    warehouse = Warehouse(spark, warehouse_dir)
+    return models.train(warehouse, current_hours(warehouse, data_dir))
 
 
 def model_comparison_job(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, candidates: Collection[str] = CANDIDATES
 ) -> DataFrame:
     """Test and cross-validate six kinds of regressor and write the ranked report; returns one row each."""
-    hours, _ = read_hours_or_copy(spark, data_dir)
-    return models.compare_models(Warehouse(spark, warehouse_dir), hours, candidates)
+    warehouse = Warehouse(spark, warehouse_dir)
+    return models.compare_models(warehouse, current_hours(warehouse, data_dir), candidates)
 
 
 def drift_monitor_job(
@@ -148,15 +151,15 @@ def drift_monitor_job(
 ) -> DataFrame:
     """Monitor drift on all hours; returns the report.
 
-    A warehouse that lacks a model or baselines first gets them from the hours before `baseline_end`.
+    Its baselines and its own model, which is not the production one, come from the hours before `baseline_end`.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    hours, _ = read_hours_or_copy(spark, data_dir)
+    hours = current_hours(warehouse, data_dir)
     early = hours.where(before_date("obs_ts", baseline_end))
-    if not warehouse.output(MODEL_OUTPUT).exists():
+    if not warehouse.output(models.DRIFT_MODEL).exists():
         (model,) = BOOSTED_TREES.fit_each(model_rows(early), ["true"])
         if model:
-            save_model(warehouse.output(MODEL_OUTPUT), model)
+            save_model(warehouse.output(models.DRIFT_MODEL), model)
     if not warehouse.output(models.BASELINES).exists():
         models.monitor_drift(warehouse, early)
     return models.monitor_drift(warehouse, hours).select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityflow.functions.calendar import before_date
+from cityflow.jobs.inputs import current_hours
 from cityflow.learning import comparison, drift, evaluation, scenarios
 from cityflow.learning.boosting import BOOSTED_TREES, LEAFWISE_BOOSTING, ORDERED_BOOSTING
 from cityflow.learning.dataset import model_rows, with_folds, with_holdout
@@ -116,8 +117,9 @@ def scenario_default_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def no2_scenario_scoring(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The saved model's answers to all what-if requests. A model is trained and saved if there is none."""
-    hours, _ = read_hours_or_copy(spark, data_dir)
-    model = load_or_train(Warehouse(spark, warehouse_dir).output(MODEL_OUTPUT), hours)
+    warehouse = Warehouse(spark, warehouse_dir)
+    hours = current_hours(warehouse, data_dir)
+    model = load_or_train(warehouse.output(MODEL_OUTPUT), hours)
     return scenarios.answer_requests(read_table(spark, data_dir, "scenario_requests"), model_rows(hours), model)
 
 

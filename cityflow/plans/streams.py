@@ -5,6 +5,7 @@ Given the same `warehouse_dir` again, it goes on where it stopped. With an `inte
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cityflow.jobs.inputs import current_hours
 from cityflow.sources.tables import read_stream, read_table
 from cityflow.storage.warehouse import Warehouse
 from cityflow.streaming import environment, traffic
@@ -64,13 +65,13 @@ def stream_pollution_scoring(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Score environment documents against each site's saved bounds, and flag exceeded limits."""
-    documents, hours = read_stream(spark, data_dir, "env_documents"), read_table(spark, data_dir, "env_hours")
-    return environment.score_pollution(documents, Warehouse(spark, warehouse_dir), hours, interval).result()
+    documents, warehouse = read_stream(spark, data_dir, "env_documents"), Warehouse(spark, warehouse_dir)
+    return environment.score_pollution(documents, warehouse, current_hours(warehouse, data_dir), interval).result()
 
 
 def stream_no2_scoring(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Apply the saved model to environment documents, and record its errors."""
-    documents, hours = read_stream(spark, data_dir, "env_documents"), read_table(spark, data_dir, "env_hours")
-    return environment.predict_no2(documents, Warehouse(spark, warehouse_dir), hours, interval).result()
+    documents, warehouse = read_stream(spark, data_dir, "env_documents"), Warehouse(spark, warehouse_dir)
+    return environment.predict_no2(documents, warehouse, current_hours(warehouse, data_dir), interval).result()

@@ -2,18 +2,23 @@
 
 import csv
 import logging
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from cityflow.environment.features import usable_hours
 from cityflow.errors import DataError
 from cityflow.jobs import dashboard, environment, models, traffic, traffic_files
-from cityflow.plans import jobs
+from cityflow.learning import saved
+from cityflow.plans import jobs, learning
 from cityflow.plans.catalog import sql_of
+from cityflow.risk.pressure import scored_history
 from cityflow.sources.tables import read_hours_or_copy, read_table
-from tests.support import assert_same_rows, at, frame, run_sql, tuples
+from tests.support import assert_same_rows, at, feed_response, frame, run_sql, tuples
 
 
 @pytest.fixture
@@ -65,20 +70,67 @@ def test_the_daily_chain_survives_a_stop_in_every_stage(spark, odd_dir, warehous
     def run():
         return jobs.env_daily_run(spark, odd_dir, warehouse.root.path, candidates=[], jdbc_url=database.url)
 
-    for output in (environment.STORE, environment.INGEST_REPORT, environment.FEATURES_TABLE, models.COMPARISON_REPORT):
+    loading = (environment.INGEST_REPORT, environment.STORE, environment.LEDGER)
+    for output in (environment.STORE, *loading, environment.FEATURES_TABLE, models.COMPARISON_REPORT):
         stop_before_commit(output)
         with pytest.raises(InterruptedError):
             run()
         assert not warehouse.output(models.COMPARISON_REPORT).exists()
-    changes = ["inserted_hours", "changed_hours"]
-    result = run()
-    assert tuples(result.select(changes).distinct()) == [(0, 0)]
-    assert_same_rows(result.drop(*changes), run_sql(sql_of("env_daily_run"), odd_dir).drop_columns(changes))
+    assert_same_rows(run(), run_sql(sql_of("env_daily_run"), odd_dir))
     assert_same_rows(warehouse.table(environment.STORE).read(), run_sql(sql_of("env_ingest_job"), odd_dir))
     features = environment.FEATURES_TABLE
     assert_same_rows(database.read(features, (1, 7)), warehouse.table(features).read())
 
 
+def test_a_load_with_nothing_new_parses_no_body_and_writes_nothing(odd, warehouse):
+    hours, readings = odd("env_hours", "traffic_readings")
+    feeds = odd("weather_responses", "air_responses", "traffic_responses")
+
+    def load(weather, air, responses):
+        environment.ingest(warehouse, weather, air, hours)
+        environment.reload_sites(warehouse, weather, air, hours)
+        traffic.ingest(warehouse, responses, readings)
+        return set(Path(warehouse.root.path).rglob("*"))
+
+    unreadable = F.raise_error("a body was read").cast("string")
+    assert load(*feeds) == load(*(responses.withColumn("body", unreadable) for responses in feeds))
+
+
+def test_a_late_run_overwrites_no_later_one_and_only_changed_days_are_rewritten(spark, warehouse):
+    def load(*runs):
+        responses = frame(spark, "weather_responses", runs)
+        return tuples(environment.ingest(warehouse, responses, responses, frame(spark, "env_hours", [])))
+
+    late, punctual = feed_response(1, 0, {0: 1.0, 30: 1.0}), feed_response(2, 24, {30: 2.0})
+    store = warehouse.table(environment.STORE)
+    load(punctual)
+    before = store.version()
+    assert load(punctual, late) == [(1, 1, 0)]
+    assert tuples(store.read().select("obs_ts", "temperature_2m"), "obs_ts") == [(at(0), 1), (at(30), 2)]
+    assert store.read(since=before).count() == 1
+    assert [store.notes()[count] for count in ("inserted", "updated", "total")] == [1, 0, 2]
+
+
+def test_scores_and_models_rest_on_what_the_chains_have_written(spark, odd_dir, warehouse, monkeypatch):
+    for module in (jobs, models, saved):
+        monkeypatch.setattr(module, "BOOSTED_TREES", replace(module.BOOSTED_TREES, trees=2))
+    place = (spark, odd_dir, warehouse.root.path)
+    jobs.traffic_hourly_run(*place)
+    jobs.env_daily_run(*place, candidates=[])
+    usable = usable_hours(warehouse.table(environment.FEATURES_TABLE).read()).count()
+    assert usable > learning.model_input_rows(spark, odd_dir).count()
+
+    jobs.dashboard_refresh_job(*place)
+    expected = scored_history(warehouse.table(environment.FEATURES_TABLE).read(), warehouse.table(traffic.STORE).read())
+    assert_same_rows(spark.read.parquet(warehouse.output(dashboard.HISTORY).path()), expected)
+
+    # Neither the monitor's model nor the production one takes the other's place.
+    drift, answers = jobs.drift_monitor_job(*place).toArrow(), learning.no2_scenario_scoring(*place).toArrow()
+    assert jobs.no2_training_job(*place).first().n_rows == usable
+    assert_same_rows(learning.no2_scenario_scoring(*place), answers)
+    assert_same_rows(jobs.drift_monitor_job(*place).drop("status"), drift.drop_columns("status"))
+
+
 @pytest.mark.parametrize("name", ["env_replace_job", "env_feature_job", "traffic_preprocess_job", "traffic_csv_export"])
 def test_a_second_run_changes_nothing(spark, odd_dir, warehouse, name):
     _, second = (getattr(jobs, name)(spark, odd_dir, warehouse.root.path) for _ in range(2))
