@@ -1,5 +1,7 @@
 """Queries on pollution and traffic together."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cityflow.environment.features import finite_hours
@@ -8,7 +10,7 @@ from cityflow.risk import decisions, history, maps
 from cityflow.risk.pressure import PRESSURE_COLUMNS, current_situation, scored_history
 from cityflow.schema import HOUR_KEY
 from cityflow.sources.tables import read_table
-from cityflow.traffic.cleaning import clean_readings
+from cityflow.traffic.cleaning import clean_readings, with_statuses
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -25,11 +27,14 @@ def zone_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.zone_scores(read_table(spark, data_dir, "zones"), current_situation(*_inputs(spark, data_dir)))
 
 
-def map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's map: its located readings, or its districts if no reading has coordinates."""
+def map_layer(spark: SparkSession, data_dir: str, statuses: Collection[str] = ()) -> DataFrame:
+    """Each site's map: its located readings, or its districts if no reading has coordinates.
+
+    `statuses` selects the readings that are shown. The districts' scores rest on all of them.
+    """
     hours, readings = _inputs(spark, data_dir)
-    zones = read_table(spark, data_dir, "zones")
-    return maps.map_points(clean_readings(readings, maps.POINT_COLUMNS), zones, current_situation(hours, readings))
+    shown = clean_readings(with_statuses(readings, statuses), maps.POINT_COLUMNS)
+    return maps.map_points(shown, read_table(spark, data_dir, "zones"), current_situation(hours, readings))
 
 
 def decision_context(spark: SparkSession, data_dir: str) -> DataFrame:

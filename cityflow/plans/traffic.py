@@ -10,11 +10,11 @@ from cityflow.sources.tables import read_as_stored, read_table
 from cityflow.sources.traffic_csv import file_readings
 from cityflow.sources.traffic_json import document_readings, response_records
 from cityflow.traffic import quality, scores, summaries
-from cityflow.traffic.cleaning import CLEAN_COLUMNS, clean_readings, usable_readings
+from cityflow.traffic.cleaning import CLEAN_COLUMNS, clean_readings, usable_readings, with_statuses
 
 
-def _clean(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return clean_readings(read_table(spark, data_dir, "traffic_readings"), columns)
+def _clean(spark: SparkSession, data_dir: str, *columns: str, statuses: Collection[str] = ()) -> DataFrame:
+    return clean_readings(with_statuses(read_table(spark, data_dir, "traffic_readings"), statuses), columns)
 
 
 def traffic_response_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,22 +65,23 @@ def traffic_status_filtered_score(
     spark: SparkSession, data_dir: str, statuses: Collection[str] = ("heavy", "congested")
 ) -> DataFrame:
     """Each site's current traffic score as if only readings of the selected statuses existed."""
-    return scores.current_scores(scores.with_statuses(_clean(spark, data_dir, *scores.SCORE_COLUMNS), statuses))
+    return scores.current_scores(_clean(spark, data_dir, *scores.SCORE_COLUMNS, statuses=statuses))
 
 
-def traffic_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline traffic figures of each site."""
-    return summaries.site_kpis(_clean(spark, data_dir, "obs_ts", "route", "avg_speed", "max_speed", "status"))
+def traffic_kpis(spark: SparkSession, data_dir: str, statuses: Collection[str] = ()) -> DataFrame:
+    """The headline traffic figures of each site, over all readings or those of the selected statuses."""
+    columns = ("obs_ts", "route", "avg_speed", "max_speed", "status")
+    return summaries.site_kpis(_clean(spark, data_dir, *columns, statuses=statuses))
 
 
-def slowest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 slowest routes of each site."""
-    return summaries.slowest_routes(_clean(spark, data_dir, "route", "avg_speed", "max_speed"))
+def slowest_routes(spark: SparkSession, data_dir: str, statuses: Collection[str] = ()) -> DataFrame:
+    """The 15 slowest routes of each site, over all readings or those of the selected statuses."""
+    return summaries.slowest_routes(_clean(spark, data_dir, "route", "avg_speed", "max_speed", statuses=statuses))
 
 
-def traffic_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's readings by status, with share, rank and colour."""
-    return summaries.status_counts(_clean(spark, data_dir, "status"))
+def traffic_status_counts(spark: SparkSession, data_dir: str, statuses: Collection[str] = ()) -> DataFrame:
+    """Each site's readings by status, with share, rank and colour, among all or the selected statuses."""
+    return summaries.status_counts(_clean(spark, data_dir, "status", statuses=statuses))
 
 
 def traffic_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,16 +46,16 @@ def actions(scored: DataFrame) -> DataFrame:
 
 
 def summaries(scored: DataFrame) -> DataFrame:
-    """A short bulletin for each scored hour: its class and score, what dominates it, and the notable facts."""
+    """A short bulletin for each hour: its class and score if it has one, what dominates, and the notable facts."""
     sentences = {
         "no2_above_limit": f"format_string('NO2 is at %.1f µg/m³, above the limit of {NO2_LIMIT}.', nitrogen_dioxide)",
         "rush_hour": "'It is rush hour.'",
         "rain": "'Rain is washing the air.'",
     }
-    opening = """format_string(
+    opening = """IF(pressure_score IS NULL, 'The risk score is unavailable.', format_string(
         'Risk is %s at %.0f/100, mainly from %s (pollution %.0f, %s traffic %.0f).',
         risk_label, pressure_score, dominant_factor, pollution_score, traffic_source, traffic_score
-    )"""
+    ))"""
     remarks = ", ".join(f"IF(array_contains(facts, '{fact}'), {text}, NULL)" for fact, text in sentences.items())
-    explained = with_context(scored.where("pressure_score IS NOT NULL"))
+    explained = with_context(scored)
     return explained.selectExpr("site_id", "obs_ts", "risk_label", f"concat_ws(' ', {opening}, {remarks}) AS summary")

@@ -13,6 +13,7 @@ from cityflow.operators.joins import join_facts
 from cityflow.operators.ranking import last_per_group
 from cityflow.operators.scaling import aggregates
 from cityflow.schema import HOUR_KEY, MEASURES
+from cityflow.storage.folders import checkpointed
 from cityflow.traffic.cleaning import clean_readings, usable_readings
 from cityflow.traffic.scores import SCORE_COLUMNS, hour_score, hourly_means
 
@@ -55,11 +56,15 @@ def _site_history(usable: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def _score(chosen: DataFrame, usable: DataFrame, readings: DataFrame) -> DataFrame:
+def _estimated(chosen: DataFrame, usable: DataFrame, readings: DataFrame) -> DataFrame:
+    """The chosen hours with the scores that need no road data, and the `hour_ts` whose traffic they ask for."""
     estimated = with_scores(chosen, _site_history(usable, readings))
+    return estimated.withColumn("hour_ts", floor_hour("coalesce(fallback_hour, obs_ts)"))
+
+
+def _score(asking: DataFrame, readings: DataFrame) -> DataFrame:
     traffic = hourly_means(clean_readings(readings, SCORE_COLUMNS))
     # All hours of a site with a fallback ask for the same traffic hour, so this key can be hot too.
-    asking = estimated.withColumn("hour_ts", floor_hour("coalesce(fallback_hour, obs_ts)"))
     joined = join_facts(asking, traffic, ["site_id", "hour_ts"], ["obs_ts"], salts=1)
     source = first_that_applies({"proxy": "own_points IS NULL", "real": "fallback_hour IS NULL"}, otherwise="recent")
     total = f"{POLLUTION_WEIGHT}D * pollution_score + {TRAFFIC_WEIGHT}D * traffic_score"
@@ -78,10 +83,12 @@ def scored_history(hours: DataFrame, readings: DataFrame) -> DataFrame:
     `recent` from the latest readings of a site whose hours never meet, `proxy` from the estimate.
     """
     usable = usable_hours(hours)
-    return _score(usable, usable, readings)
+    return _score(_estimated(usable, usable, readings), readings)
 
 
 def current_situation(hours: DataFrame, readings: DataFrame) -> DataFrame:
-    """Each site's latest row of `scored_history`, without scoring the earlier ones."""
+    """Each site's latest row of `scored_history`. Only the readings of one hour per site are cleaned and scored."""
     usable = usable_hours(hours)
-    return _score(last_per_group(usable, ["site_id"], ["obs_ts"]), usable, readings)
+    asking = checkpointed(_estimated(last_per_group(usable, ["site_id"], ["obs_ts"]), usable, readings))
+    wanted = readings.withColumn("hour_ts", floor_hour("obs_ts")).join(asking, ["site_id", "hour_ts"], "left_semi")
+    return _score(asking, wanted)

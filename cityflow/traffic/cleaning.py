@@ -1,6 +1,6 @@
 """From stored readings to clean ones."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,11 @@ def _normalised(readings: DataFrame) -> DataFrame:
     return readings.withColumns({"status": category("status"), "hour_ts": floor_hour("obs_ts")})
 
 
+def with_statuses(readings: DataFrame, statuses: Collection[str]) -> DataFrame:
+    """The readings with one of the statuses, however it is spelled. An empty selection keeps everything."""
+    return readings.where(category("status").isin([status.lower() for status in statuses])) if statuses else readings
+
+
 def usable_readings(readings: DataFrame) -> DataFrame:
     """Cleaning without the removal of copies, so without a shuffle. Works on streams too.
 

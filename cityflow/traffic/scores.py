@@ -1,7 +1,5 @@
 """Congestion scores from 0 to 100, per reading and per hour."""
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,11 +94,6 @@ def hourly_scores(clean: DataFrame) -> DataFrame:
     return bounded.withColumn("traffic_real_score", hour_score()).selectExpr(*HOURLY_COLUMNS)
 
 
-def with_statuses(clean: DataFrame, statuses: Collection[str]) -> DataFrame:
-    """The readings with one of the statuses; an empty selection keeps everything."""
-    return clean.where(F.col("status").isin([status.lower() for status in statuses])) if statuses else clean
-
-
 def current_scores(clean: DataFrame) -> DataFrame:
     """Each site's latest row of `hourly_scores`, with the count of all its readings as `selected_readings`.
 

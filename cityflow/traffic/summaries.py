@@ -85,9 +85,10 @@ def estimated_routes(clean: DataFrame, precision: int = 14) -> DataFrame:
         .groupBy(utc_date("obs_ts").alias("obs_date"))
         .agg(*named(readings="count(*)", sketch=f"theta_sketch_agg(xxhash64(site_id, route), {precision})"))
     )
-    return daily.rollup("obs_date").agg(
-        *named(readings="sum(readings)", routes_estimate=f"theta_sketch_estimate(theta_union_agg(sketch, {precision}))")
-    )
+    estimate = f"theta_sketch_estimate(theta_union_agg(sketch, {precision}))"
+    figures = named(readings="coalesce(sum(readings), 0)", routes_estimate=f"coalesce({estimate}, 0)")
+    # Unlike a rollup, an aggregate without keys has its row even if there is no reading.
+    return daily.groupBy("obs_date").agg(*figures).unionByName(daily.agg(*figures), allowMissingColumns=True)
 
 
 def estimated_medians(clean: DataFrame, accuracy: int = 500) -> DataFrame:

@@ -64,6 +64,12 @@ def test_rankings_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan_of(name))
 
 
+@pytest.mark.parametrize("name", ["action_plan", "zone_scores", "situation_summary", "map_layer"])
+def test_only_the_readings_of_the_latest_hours_are_cleaned(plan_of, name):
+    stages = plan_of(name).split("Exchange")
+    assert any(re.search(r"Aggregate\(keys=\[reading_id.*Join .*hour_ts.*LeftSemi", own, re.DOTALL) for own in stages)
+
+
 def test_scans_read_only_what_they_need(plan_of):
     (scan,) = re.findall(r"FileScan.*", plan_of("traffic_status_counts"))
     assert "LessThanOrEqual(avg_speed,130.0)" in scan
