@@ -1,70 +1,27 @@
-"""Removing lines that repeat, exactly or nearly, anywhere in a corpus. MinHash in DataFrame operations only."""
+"""Removing lines that repeat, exactly or nearly, anywhere in a corpus, by MinHash and union-find."""
 
-import random
-from dataclasses import dataclass
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.llm.components import connected_components, relabelled
-from cityflow.llm.documents import bound, id_order, keyed
+from cityflow.llm.documents import id_order, keyed, per_row
+from cityflow.llm.line_similarity import LineSimilarity, has_equal_neighbour
 from cityflow.llm.scratch import Stage, scratch_tables
+from cityflow.session import ship_package
 from cityflow.storage.folders import checkpointed
 
-# Lines are shingled as UTF-32, where a character's place is known without reading those before it.
-_WIDTH = 4
-_LOW_BITS = (1 << 32) - 1
+# A bucket is compared in tiles of about so many lines against as many.
+TILE_LINES = 512
 
-
-@dataclass(frozen=True)
-class LineSimilarity:
-    """Lines are alike if their sets of `shingle_chars` characters have a Jaccard similarity of `threshold` or more.
-
-    A pair of similarity s is missed with probability (1 - s ** rows) ** bands: by default 0.2% at 0.8, and three
-    in a million at 0.9.
-    """
-
-    shingle_chars: int = 12
-    threshold: float = 0.8
-    bands: int = 12
-    rows: int = 4
-    seed: int = 0
-
-    def _starts(self, wide: Column) -> Column:
-        return F.sequence(F.lit(1), F.length(wide) - _WIDTH * self.shingle_chars + 1, F.lit(_WIDTH))
-
-    def _shingle(self, wide: Column, start: Column) -> Column:
-        return F.substring(wide, start, F.lit(_WIDTH * self.shingle_chars))
-
-    def shingles(self, line: str) -> Column:
-        """A line's shingles, repeats included. They are typed as strings, which set functions can hash."""
-        return bound(
-            F.encode(line, "UTF-32"),
-            lambda wide: F.transform(self._starts(wide), lambda start: self._shingle(wide, start).cast("string")),
-        )
-
-    def hashed_shingles(self, lines: DataFrame) -> DataFrame:
-        """`line_id` and `hash`, in one row per shingle."""
-        wide = lines.select("line_id", F.encode("line", "UTF-32").alias("wide"))
-        starts = wide.withColumn("start", F.explode_outer(self._starts(F.col("wide"))))
-        return starts.select("line_id", F.xxhash64(self._shingle(F.col("wide"), F.col("start"))).alias("hash"))
-
-    def buckets(self, lines: DataFrame) -> DataFrame:
-        """`line_id` and `bucket`, in one row per band of the line's signature.
-
-        The minima are aggregates, which run as generated code and shrink a line to one row before any shuffle.
-        """
-        draw = random.Random(self.seed)
-        multipliers = [draw.randrange(1 << 31) | 1 for _ in range(self.bands * self.rows)]
-        hashes = self.hashed_shingles(lines).withColumn("hash", F.col("hash").bitwiseAND(_LOW_BITS))
-        minima = [F.min((F.col("hash") * multiplier).bitwiseAND(_LOW_BITS)) for multiplier in multipliers]
-        bands = [F.xxhash64(F.lit(band), *minima[band :: self.bands]) for band in range(self.bands)]
-        signatures = hashes.groupBy("line_id").agg(F.array(*bands).alias("buckets"))
-        return signatures.select("line_id", F.explode_outer("buckets").alias("bucket"))
-
-    def reached_by(self, common: Column) -> Column:
-        """Whether sets of `size_a` and `size_b` shingles with so many in common are alike."""
-        return common / (F.col("size_a") + F.col("size_b") - common) >= self.threshold
+# About so many band hashes are searched for equal ones at a time, and so many lines are signed at a time.
+_PART_ENTRIES = 1 << 16
+_LINES_AT_ONCE = 256
 
 
 def _has_content(line: Column) -> Column:
@@ -82,49 +39,112 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     return distinct.withColumn("line_id", F.monotonically_increasing_id())
 
 
-def _side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
-    """The rows as side `a` or `b` of a pair. A `bucket` keeps its name."""
-    renamed = [F.col(name).alias(name if name == "bucket" else f"{name}_{side}") for name in columns]
-    return rows.select(F.col("line_id").alias(side), *renamed)
+def _band_parts(batches: Iterator[pa.RecordBatch], similarity: LineSimilarity, parts: int) -> Iterator[pa.RecordBatch]:
+    """The lines' band hashes, packed into one row for each part of the hash range.
 
-
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs `a`, `b` whose exact Jaccard similarity reaches the threshold."""
-    both = pairs.distinct().join(_side(texts, "a", "line", "size"), "a").join(_side(texts, "b", "line", "size"), "b")
-    common = F.size(F.array_intersect(similarity.shingles("line_a"), similarity.shingles("line_b")))
-    alike = F.when(similarity.reached_by(F.least("size_a", "size_b")), bound(common, similarity.reached_by))
-    return both.where(alike).select("a", "b")
+    A bucket that occurs twice in a batch is known to be shared. Its entries go to some part that depends on the
+    batch, and its own part only gets one entry without a line. So no part grows with a hot bucket's size.
+    """
+    for batch in batches:
+        chunks = (batch["line"].slice(start, _LINES_AT_ONCE) for start in range(0, len(batch), _LINES_AT_ONCE))
+        buckets = np.concatenate([similarity.buckets(chunk.to_pylist()).ravel() for chunk in chunks])
+        order = np.argsort(buckets)
+        buckets, ids = buckets[order], batch["line_id"].to_numpy()[order // similarity.bands]
+        known = has_equal_neighbour(buckets)
+        markers = np.unique(buckets[known])
+        targets = (np.append(buckets + known * buckets[0], markers) >> 16) % parts
+        order = np.argsort(targets)
+        numbers, starts = np.unique(targets[order], return_index=True)
+        columns = {"buckets": np.append(buckets, markers), "line_ids": np.append(ids, np.full(len(markers), -1))}
+        lists = {name: pa.ListArray.from_arrays([*starts, len(order)], own[order]) for name, own in columns.items()}
+        yield pa.record_batch({"part": numbers, **lists})
+
+
+def _shared_entries(part: pa.Table) -> pa.Table:
+    buckets, ids = (pc.list_flatten(part[name]).to_numpy() for name in ("buckets", "line_ids"))
+    order = np.argsort(buckets)
+    shared = order[has_equal_neighbour(buckets[order]) & (ids[order] >= 0)]
+    return pa.table({"bucket": buckets[shared], "line_id": ids[shared]})
+
+
+def _bucket_members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """`bucket` and `line_id` for each band in which a line agrees with some other."""
+    ship_package(lines.sparkSession)
+    parts = lines.count() * similarity.bands // _PART_ENTRIES + 1
+    signed = lines.where(F.length("line") >= similarity.shingle_chars).select("line_id", "line")
+    packed = signed.mapInArrow(
+        partial(_band_parts, similarity=similarity, parts=parts), "part long, buckets array<long>, line_ids array<long>"
+    )
+    return packed.groupBy("part").applyInArrow(_shared_entries, "bucket long, line_id long")
 
 
 def _with_pivots(members: DataFrame, texts: DataFrame, stage: Stage) -> DataFrame:
     """Add each bucket's `pivot`, the likeliest original of its lines: the most copied, then the shortest."""
-    described = members.join(texts.select("line_id", "copies", "size"), "line_id")
-    pivots = described.groupBy("bucket").agg(F.max_by("line_id", F.col("copies") + 1 / F.col("size")).alias("pivot"))
+    merits = texts.select("line_id", (F.col("copies") + 1 / F.length("line")).alias("merit"))
+    pivots = members.join(merits, "line_id").groupBy("bucket").agg(F.max_by("line_id", "merit").alias("pivot"))
     return stage(members.join(stage(pivots), "bucket"))
 
 
-def _remaining_pairs(members: DataFrame, texts: DataFrame, similarity: LineSimilarity, stage: Stage) -> DataFrame:
-    """The pairs that share a bucket, lie in different components, and could be alike.
+def _like_their_pivots(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Links `a`, `b` from pivots to the lines of their buckets that are like them."""
+    pairs = members.select("pivot", "line_id").toDF("a", "b").distinct()
+    for side in pairs.columns:
+        pairs = pairs.join(texts.select("line_id", "line").toDF(side, f"line_{side}"), side)
+    return pairs.where(per_row(texts.sparkSession, similarity.alike, "boolean")("line_a", "line_b")).select("a", "b")
+
+
+def _in_mixed_buckets(members: DataFrame, stage: Stage) -> DataFrame:
+    """The members of buckets with several components, with the bucket's `size`, its `largest` and the `outsiders`."""
+    buckets = (
+        members.groupBy("bucket", "component")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.sum("count").alias("size"),
+            F.max_by("component", "count").alias("largest"),
+            (F.sum("count") - F.max("count")).alias("outsiders"),
+        )
+    )
+    return stage(members.select("bucket", "line_id", "component").join(stage(buckets.where("outsiders > 0")), "bucket"))
 
-    Two lines have no more in common than those of their shingles that occur in any second line. That bound rules
-    out, before they are paired, the many lines that merely quote the same passage. Lines of a bucket's largest
-    component are never paired with each other.
-    """
-    sizes = members.groupBy("bucket", "component").count()
-    mixed = sizes.groupBy("bucket").agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("parts"))
-    unsettled = stage(members.join(stage(mixed.where("parts > 1")), "bucket"))
-    texts = texts.join(unsettled, "line_id", "left_semi")
 
-    owners = similarity.hashed_shingles(texts).groupBy("hash").agg(F.min("line_id"), F.max("line_id"))
-    private = owners.toDF("hash", "line_id", "last").where("line_id = last").groupBy("line_id").count()
-    shares = texts.select("line_id", "size").join(private, "line_id", "left")
-    shares = shares.withColumn("shared", F.col("size") - F.coalesce("count", F.lit(0)))
-    hopeful = stage(unsettled.join(shares.where(F.col("shared") / F.col("size") >= similarity.threshold), "line_id"))
+def _loners(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The lines that cannot be like any of the others, because too many of their shingles occur in none of them."""
+    hashed = per_row(texts.sparkSession, similarity.shingle_hashes, "array<long>")
+    sets = texts.select("line_id", hashed("line").alias("hashes")).withColumn("size", F.size("hashes"))
+    owners = (
+        sets.select("line_id", "size", F.explode("hashes").alias("hash"))
+        .groupBy("hash")
+        .agg(F.min("line_id").alias("line_id"), F.min("size").alias("size"), F.count("*").alias("lines"))
+    )
+    private = owners.where("lines = 1").groupBy("line_id", "size").count()
+    return private.where((F.col("size") - F.col("count")) / F.col("size") < similarity.threshold).select("line_id")
+
+
+def _bridges(members: DataFrame, texts: DataFrame, similarity: LineSimilarity, stage: Stage) -> DataFrame:
+    """Links `a`, `b` between components that have alike lines in one bucket.
 
-    columns = ("bucket", "component", "largest", "size", "shared")
-    pairs = _side(hopeful.where("component != largest"), "a", *columns).join(_side(hopeful, "b", *columns), "bucket")
-    apart = F.expr("component_b = largest_b OR component_a < component_b")
-    return pairs.where(apart & similarity.reached_by(F.least("shared_a", "shared_b"))).select("a", "b")
+    A bucket too large for one tile first loses the lines that merely quote the same passage. Then each slice of
+    the lines outside its largest component meets each slice of all its lines. A tile yields a spanning forest.
+    """
+    mixed = _in_mixed_buckets(members, stage)
+    large = mixed.where(F.col("size") > TILE_LINES)
+    if not large.isEmpty():
+        hopeful = large.join(_loners(texts.join(large, "line_id", "left_semi"), similarity), "line_id", "left_anti")
+        mixed = _in_mixed_buckets(stage(mixed.where(F.col("size") <= TILE_LINES).unionByName(hopeful)), stage)
+
+    rows, columns = (F.ceil(F.col(lines) / TILE_LINES) for lines in ("outsiders", "size"))
+    row, column = (F.pmod(F.xxhash64("line_id"), slices) for slices in (rows, columns))
+    down, across = F.sequence(column, rows * columns - 1, columns), F.sequence(row * columns, (row + 1) * columns - 1)
+    own_tiles = F.when(F.col("component") == F.col("largest"), down).otherwise(F.array_union(down, across))
+    tiles = (
+        mixed.join(texts, "line_id")
+        .withColumn("tile", F.explode(own_tiles))
+        .groupBy("bucket", "tile")
+        .agg(F.collect_list(F.struct("component", "line")).alias("members"))
+    )
+    bridges = per_row(texts.sparkSession, similarity.bridges, "array<struct<a: long, b: long>>")
+    return stage(tiles.select(bridges("members").alias("links")).select(F.inline("links")))
 
 
 def _components(lines: DataFrame, similarity: LineSimilarity, stage: Stage) -> DataFrame:
@@ -133,17 +153,13 @@ def _components(lines: DataFrame, similarity: LineSimilarity, stage: Stage) -> D
     The components are those that verifying every pair of every bucket would give. But lines are first compared
     only with their buckets' pivots, which unites most of a large group in as many comparisons as it has lines.
     """
-    bands = stage(similarity.buckets(lines.where(F.length("line") >= similarity.shingle_chars)))
-    shared = stage(bands.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = stage(bands.join(shared, "bucket", "left_semi"))
-    candidates = lines.join(members.select("line_id").distinct(), "line_id")
-    texts = stage(candidates.withColumn("size", F.size(F.array_distinct(similarity.shingles("line")))))
+    members = stage(_bucket_members(lines, similarity))
+    texts = stage(lines.join(members.select("line_id").distinct(), "line_id"))
 
     others = _with_pivots(members, texts, stage).where("line_id != pivot")
-    stars = connected_components(_verified(others.select("pivot", "line_id").toDF("a", "b"), texts, similarity), stage)
+    stars = connected_components(_like_their_pivots(others, texts, similarity), stage)
     labelled = stage(relabelled(others.withColumn("component", F.col("line_id")), "component", stars))
-    bridges = stage(_verified(_remaining_pairs(labelled, texts, similarity, stage), texts, similarity))
-    merged = connected_components(relabelled(relabelled(bridges, "a", stars), "b", stars), stage)
+    merged = connected_components(_bridges(labelled, texts, similarity, stage), stage)
 
     alone = texts.select("line_id", "first", F.col("line_id").alias("component"))
     return stage(relabelled(relabelled(alone, "component", stars), "component", merged))

@@ -1,6 +1,10 @@
 from collections import Counter
 
-from cityflow.llm.line_dedup import LineSimilarity, dedup_lines
+import pytest
+
+from cityflow.llm import line_dedup
+from cityflow.llm.line_dedup import dedup_lines
+from cityflow.llm.line_similarity import LineSimilarity
 from tests.llm.corpus import ODD_ROWS, components, documents, id_order, prose, with_changes
 from tests.support import tuples
 
@@ -24,7 +28,19 @@ def result_of(spark, rows, similarity=LineSimilarity()):
     return Counter((*row[:3], tuple(row[3]), row[4]) for row in tuples(dedup_lines(documents(spark, rows), similarity)))
 
 
-def test_copies_chains_quotations_and_odd_rows_equal_comparing_all_pairs(spark):
+def test_bands_agree_as_often_as_the_similarity_predicts():
+    # Each pair has 160 of 200 shingles in common.
+    lines = [prose(seed, 60)[:211] for seed in range(3000)]
+    similarity = LineSimilarity()
+    agree = similarity.buckets(lines) == similarity.buckets([line[:171] for line in lines])
+    assert agree.mean() == pytest.approx(0.8**similarity.rows, abs=0.01)
+    assert agree.any(axis=1).mean() > 0.995
+
+
+@pytest.mark.parametrize("tile_lines", [512, 3])
+def test_copies_chains_quotations_and_odd_rows_equal_comparing_all_pairs(spark, monkeypatch, tile_lines):
+    monkeypatch.setattr(line_dedup, "TILE_LINES", tile_lines)
+    monkeypatch.setattr(line_dedup, "_PART_ENTRIES", 100)
     banner, long_line, quotation = prose(1, 40), prose(2, 120), prose(3, 50)
     rows = [*ODD_ROWS, (1, f"{banner}\n\nshort\n{banner}\n \nshort\nshorts\n"), (2, banner), (None, banner + "!")]
     rows += [(10 + start, f"{prose(10 + start, 9)}\n{with_changes(banner, 40, start)}") for start in range(20)]
