@@ -47,7 +47,10 @@ def _candidates(words: DataFrame) -> dict[str, float]:
     typical = words.union(stems).where((F.col("toxic") >= MIN_DOCUMENTS) & (lift >= MIN_LIFT))
     weighted = typical.withColumn("weight", lift / (lift + MIN_LIFT))
     best = weighted.orderBy((F.col("toxic") * F.col("weight")).desc(), "term").limit(MAX_TERMS)
-    return dict(best.select("term", "weight").collect())
+    found = best.collect()
+    # A stem that finds no more than one of its own words or longer stems would only put harmless words at risk.
+    idle = {(row.term[:end] + "*", row.toxic) for row in found for end in range(len(row.term.rstrip("*")))}
+    return {row.term: row.weight for row in found if (row.term, row.toxic) not in idle}
 
 
 def _needed(toxic: DataFrame, candidates: dict[str, float], base: Lexicon) -> dict[str, float]:

@@ -71,7 +71,7 @@ def test_learned_stems_catch_unseen_forms_and_spare_clean_documents(spark):
     docs = documents(spark, [*rows, *ODD_ROWS])
     labels = [*((number, int(number % 5 == 0)) for number in range(200)), (900, 0), (901, 1), (905, None)]
     lexicon = learn_lexicon(docs, labels_of(spark, labels))
-    assert "groxery" in lexicon.exceptions
+    assert "groxery" in lexicon.exceptions and lexicon.judge("a group of grocers")[1] == 0
 
     found = tuples(score_toxicity(docs, lexicon), "doc_id")
     assert len(found) == docs.count()
