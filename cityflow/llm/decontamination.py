@@ -116,7 +116,7 @@ def _seeds(items: DataFrame, matching: Matching, stage: Stage) -> DataFrame:
     words = items.select("item_no", F.posexplode("words").alias("at", "word"))
     frequencies = stage(words.groupBy("word").count())
     gram_window = Window.partitionBy("item_no").orderBy("at").rowsBetween(0, matching.seed_words - 1)
-    usual = words.join(frequencies, "word").select("item_no", "at", F.sum(F.log("count")).over(gram_window).alias("usual"))
+    usual = words.join(frequencies, "word").withColumn("usual", F.sum(F.log("count")).over(gram_window))
 
     grams = items.select("item_no", F.size("grams").alias("n_grams"), F.posexplode("grams").alias("at", "gram"))
     spread = stage(grams.groupBy("gram").agg(F.count_distinct("item_no").alias("n_items")))

@@ -16,7 +16,9 @@ LEAF_CHARS = 96
 
 EDITS = "array<struct<start: long, end: long, replacement: string>>"
 
-_RESULT = "struct<n_tokens_before: long, n_tokens: long, n_edits: int, chars_reencoded: long, text: string, tree: binary>"
+_RESULT = (
+    "struct<n_tokens_before: long, n_tokens: long, n_edits: int, chars_reencoded: long, text: string, tree: binary>"
+)
 
 # Places where a byte-level pre-token ends, whatever lies beyond the two characters that meet there: white space
 # after anything else, and punctuation after a letter or digit.

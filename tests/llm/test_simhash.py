@@ -26,7 +26,7 @@ def plain_fingerprint(text: str | None) -> int:
     return signed(sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes)))
 
 
-@pytest.mark.parametrize("text", ["", " \n", "One", "one\tTWO", "a b c d", "É é\N{NO-BREAK SPACE}x\x1cy z", "ab " * 300])
+@pytest.mark.parametrize("text", ["", " \n", "A", "a\tB", "a b c d", "É é\N{NO-BREAK SPACE}x\x1cy z", "ab " * 300])
 def test_fingerprints(text):
     assert fingerprint(text.encode()) == plain_fingerprint(text)
 
