@@ -1,5 +1,7 @@
 import random
 from collections import defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,10 +47,12 @@ def test_a_row_can_be_repeated_more_often_than_one_array_holds(spark):
 
 
 def test_scratch_tables_leave_no_files_and_no_settings(spark):
-    before = shared_folder(spark).names(), spark.conf.getAll
+    before = spark.conf.getAll
     with scratch_tables(spark) as stage:
-        assert stage(spark.range(5)).count() == 5
-    assert (shared_folder(spark).names(), spark.conf.getAll) == before
+        rows = stage(spark.range(5))
+        scratch = Path(urlparse(rows.inputFiles()[0]).path).parents[1]
+        assert rows.count() == 5 and scratch.name in shared_folder(spark).names()
+    assert not scratch.exists() and spark.conf.getAll == before
 
 
 def test_the_fast_encoder_gives_the_tokenizers_ids(tokenizer_dir, encode):
