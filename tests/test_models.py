@@ -4,6 +4,7 @@ import json
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cityflow.jobs import models
 from cityflow.learning import comparison
@@ -137,10 +138,13 @@ def test_a_site_whose_level_jumps_is_degraded(spark, small_dir, tmp_path):
     jump = "IF(site_id = 1 AND obs_ts >= timestamp'2025-04-02 00:00:00Z', 20, 0)"
     hours = read_table(spark, small_dir, "env_hours")
     raised = hours.selectExpr("* EXCEPT (nitrogen_dioxide)", f"nitrogen_dioxide + {jump} AS nitrogen_dioxide")
-    raised.write.parquet(str(tmp_path / "env_hours.parquet"))
+    # Site 0 is the control: its later hours repeat its baseline hours four weeks on.
+    early = hours.where("site_id = 1 AND obs_ts < timestamp'2025-04-02 00:00:00Z'").withColumn("site_id", F.lit(0))
+    control = early.union(early.withColumn("obs_ts", F.expr("obs_ts + INTERVAL 672 HOURS")))
+    raised.unionByName(control).write.parquet(str(tmp_path / "env_hours.parquet"))
     sites = table(learning.drift_error_degradation(spark, str(tmp_path))).set_index("site_id")
     assert sites.degraded[1] and sites.recent_mae[1] > 15 and sites.baseline_mae.max() < 2
-    assert not sites.degraded.all()
+    assert not sites.degraded[0]
 
 
 def test_without_usable_hours_there_is_nothing_to_learn(spark, tmp_path):
