@@ -9,7 +9,7 @@ from cityflow.schema import READING_VALUES
 from cityflow.sources.tables import read_as_stored, read_table
 from cityflow.sources.traffic_csv import file_readings
 from cityflow.sources.traffic_json import document_readings, response_records
-from cityflow.traffic import quality, scores, summaries
+from cityflow.traffic import districts, quality, scores, summaries
 from cityflow.traffic.cleaning import CLEAN_COLUMNS, clean_readings, usable_readings, with_statuses
 
 
@@ -30,7 +30,7 @@ def traffic_document_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated records of all CSV hand-off files as typed rows."""
-    return file_readings(read_table(spark, data_dir, "traffic_files"))
+    return file_readings(read_table(spark, data_dir, "traffic_files")).drop("position")
 
 
 def traffic_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +61,12 @@ def traffic_hourly_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.hourly_scores(_clean(spark, data_dir, *scores.SCORE_COLUMNS))
 
 
+def zone_measured_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's congestion by hour, from the located readings that lie nearest to it."""
+    readings = read_table(spark, data_dir, "traffic_readings")
+    return districts.hourly_zone_traffic(readings, read_table(spark, data_dir, "zones"))
+
+
 def traffic_status_filtered_score(
     spark: SparkSession, data_dir: str, statuses: Collection[str] = ("heavy", "congested")
 ) -> DataFrame:
@@ -86,8 +92,7 @@ def traffic_status_counts(spark: SparkSession, data_dir: str, statuses: Collecti
 
 def traffic_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 most recent clean readings of each site."""
-    shown = ("obs_ts", "route", "avg_speed", "max_speed", "travel_time", "status")
-    return summaries.latest_readings(_clean(spark, data_dir, *shown)).select("reading_id", "site_id", "recency", *shown)
+    return summaries.latest_readings(_clean(spark, data_dir, *summaries.LISTED_COLUMNS))
 
 
 def route_rush_hour_slowdown(spark: SparkSession, data_dir: str) -> DataFrame:

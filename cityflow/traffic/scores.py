@@ -1,5 +1,7 @@
 """Congestion scores from 0 to 100, per reading and per hour."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,15 +60,15 @@ def reading_scores(readings: DataFrame) -> DataFrame:
     )
 
 
-def hourly_means(clean: DataFrame) -> DataFrame:
-    """Per site and hour, all that the hour's score needs from its own readings.
+def hourly_means(clean: DataFrame, area: Sequence[str] = ("site_id",)) -> DataFrame:
+    """Per area and hour, all that the hour's score needs from its own readings.
 
     A score is linear in the travel time, so the mean score follows from the mean travel time. The site's
     bounds can therefore be joined to the hours afterwards, instead of to every reading before.
     """
     return (
         _with_pressures(clean)
-        .groupBy("site_id", "hour_ts")
+        .groupBy(*area, "hour_ts")
         .agg(
             *named(
                 own_points=f"avg({_OWN_POINTS})",

@@ -11,6 +11,8 @@ from cityflow.operators.ranking import top_per_group
 # A reading is slow below this share of the speed limit.
 SLOW_SHARE = 0.45
 
+LISTED_COLUMNS = ("obs_ts", "route", "avg_speed", "max_speed", "travel_time", "status")
+
 
 def site_kpis(clean: DataFrame) -> DataFrame:
     """Each site's readings, routes, mean speed, slow and congested readings, and time span."""
@@ -57,7 +59,8 @@ def status_counts(clean: DataFrame) -> DataFrame:
 
 def latest_readings(clean: DataFrame, count: int = 30) -> DataFrame:
     """Each site's most recently measured readings, numbered in `recency`."""
-    return top_per_group(clean, ["site_id"], [F.desc("obs_ts"), F.desc("reading_id")], count, "recency")
+    latest = top_per_group(clean, ["site_id"], [F.desc("obs_ts"), F.desc("reading_id")], count, "recency")
+    return latest.select("reading_id", "site_id", "recency", *LISTED_COLUMNS)
 
 
 def rush_hour_slowdown(clean: DataFrame) -> DataFrame:

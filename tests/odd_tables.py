@@ -195,7 +195,10 @@ def write_odd_tables(folder: Path, seed: int = 11) -> None:
     weights = (None, NAN, INF, -1.0, 0.83, 1.0, 1.27, 9.0)
     tables = {
         "sites": [(site, rng.choice(("Twin", None)), 48.0, -1.0) for site in range(1, 7)],
-        "zones": [(zone, zone % 7 + 1, f"Zone {zone}", 48.0, None, rng.choice(weights)) for zone in range(50)],
+        "zones": [
+            (zone, zone % 7 + 1, f"Zone {zone}", 48.0, (None, -1.0, -1.5, NAN, 181.0)[zone % 5], rng.choice(weights))
+            for zone in range(50)
+        ],
         "traffic_readings": rng.with_copies(list(_stored_readings(rng))),
         "traffic_responses": rng.with_copies(list(_traffic_responses(rng))),
         "traffic_documents": _traffic_documents(rng),
