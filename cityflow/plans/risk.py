@@ -10,7 +10,7 @@ from cityflow.risk import decisions, history, maps
 from cityflow.risk.pressure import PRESSURE_COLUMNS, current_situation, scored_history
 from cityflow.schema import HOUR_KEY
 from cityflow.sources.tables import read_table
-from cityflow.traffic.cleaning import clean_readings, with_statuses
+from cityflow.traffic.cleaning import clean_readings
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -33,8 +33,8 @@ def map_layer(spark: SparkSession, data_dir: str, statuses: Collection[str] = ()
     `statuses` selects the readings that are shown. The districts' scores rest on all of them.
     """
     hours, readings = _inputs(spark, data_dir)
-    shown = clean_readings(with_statuses(readings, statuses), maps.POINT_COLUMNS)
-    return maps.map_points(shown, read_table(spark, data_dir, "zones"), current_situation(hours, readings))
+    points = clean_readings(readings, maps.POINT_COLUMNS)
+    return maps.map_points(points, read_table(spark, data_dir, "zones"), current_situation(hours, readings), statuses)
 
 
 def decision_context(spark: SparkSession, data_dir: str) -> DataFrame:

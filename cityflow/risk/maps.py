@@ -1,5 +1,7 @@
 """Points for a site's map."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from cityflow.functions import named
 from cityflow.functions.labels import GREY, RISK_COLOURS, STATUS_COLOURS, lookup, risk_label
 from cityflow.functions.numbers import clip, finite_columns
 from cityflow.operators.joins import join_facts
+from cityflow.traffic.cleaning import with_statuses
 
 POINT_COLUMNS = ("route", "avg_speed", "status", "latitude", "longitude")
 
@@ -23,10 +26,13 @@ def zone_scores(zones: DataFrame, situation: DataFrame) -> DataFrame:
     )
 
 
-def map_points(clean: DataFrame, zones: DataFrame, situation: DataFrame) -> DataFrame:
-    """The located readings of every site that has any, and the districts of all other sites."""
+def map_points(clean: DataFrame, zones: DataFrame, situation: DataFrame, statuses: Collection[str] = ()) -> DataFrame:
+    """The located readings of every site that has any, and the districts of all other sites.
+
+    A selection of `statuses` hides the other readings. It never makes a site fall back to its districts.
+    """
     located = clean.where("latitude IS NOT NULL AND longitude IS NOT NULL")
-    roads = located.select(
+    roads = with_statuses(located, statuses).select(
         "site_id",
         *named(layer="'traffic'", reading_id="reading_id", zone_id="bigint(NULL)", label="route"),
         *named(latitude="latitude", longitude="longitude", category="status"),

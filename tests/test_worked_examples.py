@@ -105,7 +105,7 @@ def test_a_map_shows_districts_where_no_selected_reading_is_located(run):
     zones = [{"zone_id": site, "site_id": site, "weight": 1.0} for site in (1, 2)]
     tables, shown = {"zones": zones, "env_hours": [hour(1, 8), hour(2, 9)]}, "site_id layer category"
     assert run(risk.map_layer, shown, **tables) == [(1, "traffic", "congested"), (2, "zone", "normal")]
-    assert run(risk.map_layer, shown, {"statuses": ["heavy"]}, **tables) == [(n, "zone", "normal") for n in (1, 2)]
+    assert run(risk.map_layer, shown, {"statuses": ["heavy"]}, **tables) == [(2, "zone", "normal")]
 
 
 @pytest.fixture
