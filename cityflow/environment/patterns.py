@@ -2,10 +2,27 @@
 
 from pyspark.sql import DataFrame
 
+from cityflow.environment.features import with_model_features
 from cityflow.functions import named
 from cityflow.functions.calendar import day_of_week, hour_of_day
 from cityflow.functions.labels import NO2_BANDS, NO2_LIMIT, no2_band
 from cityflow.functions.numbers import all_finite
+from cityflow.operators.series import rolling_mean
+from cityflow.operators.statistics import correlation_matrix, melt
+from cityflow.schema import AIR_MEASURES, HOUR_KEY
+
+SMOOTHED_ROWS = 3
+
+CORRELATED = (
+    "temperature_2m",
+    "precipitation",
+    "wind_kmh",
+    "pm10",
+    "pm2_5",
+    "carbon_monoxide",
+    "nitrogen_dioxide",
+    "ozone",
+)
 
 
 def health_bands(hours: DataFrame) -> DataFrame:
@@ -46,3 +63,19 @@ def weekly_pattern(hours: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def no2_trend(hours: DataFrame) -> DataFrame:
+    """Each site's nitrogen dioxide, raw and as the mean of its last three rows. Measures must be finite or null."""
+    series = hours.select(*HOUR_KEY, "nitrogen_dioxide")
+    return rolling_mean(series, "nitrogen_dioxide", ["site_id"], "obs_ts", SMOOTHED_ROWS, "no2_smoothed")
+
+
+def pollutant_series(hours: DataFrame) -> DataFrame:
+    """One row per hour and `pollutant`, with its `concentration`."""
+    return melt(hours, HOUR_KEY, AIR_MEASURES, "pollutant", "concentration")
+
+
+def correlations(hours: DataFrame) -> DataFrame:
+    """Each site's correlations between weather and pollution variables. Measures must be finite or null."""
+    return correlation_matrix(with_model_features(hours), CORRELATED, ["site_id"])

@@ -9,25 +9,13 @@ from cityflow.environment.features import finite_hours, usable_hours, with_displ
 from cityflow.functions.calendar import within_dates
 from cityflow.operators.checks import require_columns, require_key, require_rows
 from cityflow.operators.scaling import min_max_scale
-from cityflow.operators.series import rolling_mean
-from cityflow.operators.statistics import correlation_matrix, melt, profile
-from cityflow.schema import AIR_MEASURES, HOUR_KEY, MEASURES, MODEL_VARIABLES
+from cityflow.operators.statistics import profile
+from cityflow.schema import HOUR_KEY, MEASURES, MODEL_VARIABLES
 from cityflow.sources.env_documents import first_document_hours
 from cityflow.sources.env_feeds import AIR, RUN_KEY, WEATHER, Feed, audit_responses, response_hours
 from cityflow.sources.tables import read_as_stored, read_table
 from cityflow.traffic.cleaning import clean_readings
 
-CORRELATED = (
-    "temperature_2m",
-    "precipitation",
-    "wind_kmh",
-    "pm10",
-    "pm2_5",
-    "carbon_monoxide",
-    "nitrogen_dioxide",
-    "ozone",
-)
-
 
 def _hours(spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None) -> DataFrame:
     return finite_hours(read_table(spark, data_dir, "env_hours").where(within_dates("obs_ts", first, last)))
@@ -163,20 +151,18 @@ def no2_rolling_trend(
     spark: SparkSession, data_dir: str, first_date: date | None = None, last_date: date | None = None
 ) -> DataFrame:
     """Each site's nitrogen dioxide within the dates, smoothed over its last three rows there."""
-    series = _hours(spark, data_dir, first_date, last_date).select(*HOUR_KEY, "nitrogen_dioxide")
-    return rolling_mean(series, "nitrogen_dioxide", ["site_id"], "obs_ts", 3, "no2_smoothed")
+    return patterns.no2_trend(_hours(spark, data_dir, first_date, last_date))
 
 
 def pollutants_long(
     spark: SparkSession, data_dir: str, first_date: date | None = None, last_date: date | None = None
 ) -> DataFrame:
     """The six pollutants of every hour within the dates as one long series."""
-    return melt(_hours(spark, data_dir, first_date, last_date), HOUR_KEY, AIR_MEASURES, "pollutant", "concentration")
+    return patterns.pollutant_series(_hours(spark, data_dir, first_date, last_date))
 
 
 def env_correlation_matrix(
     spark: SparkSession, data_dir: str, first_date: date | None = None, last_date: date | None = None
 ) -> DataFrame:
     """The correlations between weather and pollution variables within the dates, per site."""
-    hours = _hours(spark, data_dir, first_date, last_date)
-    return correlation_matrix(with_model_features(hours), CORRELATED, ["site_id"])
+    return patterns.correlations(_hours(spark, data_dir, first_date, last_date))
