@@ -16,11 +16,13 @@ from cityflow.jobs.models import compare_models
 from cityflow.jobs.progress import unprocessed, with_ids
 from cityflow.learning.comparison import CANDIDATES
 from cityflow.operators.checks import require_rows
+from cityflow.operators.frames import small_frame
 from cityflow.operators.joins import join_facts
 from cityflow.operators.merging import collapse_revisions, new_rows, upsert
-from cityflow.schema import HOUR_KEY, MEASURES
+from cityflow.schema import HOUR_KEY, MEASURES, TABLES
 from cityflow.sources.env_documents import first_document_hours
 from cityflow.sources.env_feeds import AIR, RUN_KEY, WEATHER
+from cityflow.sources.tables import is_available
 from cityflow.storage.database import Database
 from cityflow.storage.folders import staged
 from cityflow.storage.tables import Table
@@ -34,6 +36,7 @@ INGEST_REPORT = "env_ingest_report"
 RELOADED_STORE = "env_reloaded"
 RELOAD_LEDGER = "env_reloaded_responses"
 FEATURES_TABLE = "env_features"
+FEATURES_COPY = "env_features_csv"
 PREPROCESSED_LAYER = "env_preprocessed_csv"
 
 _STORED = (*HOUR_KEY, *MEASURES)
@@ -125,22 +128,54 @@ def _append_features(features: Table, hours: DataFrame, **notes: str | None) ->
     log.info("appended %d hours to the feature table", features.append(marked, **notes).count())
 
 
-def _feature_table(warehouse: Warehouse, initial_hours: DataFrame | None) -> Table:
+def _initial_features(hours: DataFrame) -> DataFrame:
+    return with_model_features(finite_hours(hours.select(*_STORED))).withColumn("appended", F.lit(False))
+
+
+def feature_table(warehouse: Warehouse, initial_hours: DataFrame | None) -> Table:
+    """The feature table. A new one starts from `initial_hours`; all later hours are marked as `appended`."""
     features = warehouse.table(FEATURES_TABLE)
     if initial_hours is not None:
-        initial_features = with_model_features(finite_hours(initial_hours))
-        features.create_if_missing(initial_features.withColumn("appended", F.lit(False)))
+        features.create_if_missing(_initial_features(initial_hours))
     return features
 
 
+def read_features(warehouse: Warehouse) -> DataFrame:
+    """The rows of the feature table, or those of its CSV copy if there is one and the table is unavailable."""
+    features, copy = warehouse.table(FEATURES_TABLE), warehouse.output(FEATURES_COPY)
+    # Counting opens the footer of every file, and reads no column.
+    if copy.exists() and not (features.exists() and is_available(lambda: features.read().count())):
+        log.warning("the feature table is unavailable; reading its copy %s", copy.path())
+        return copy.read_csv(_initial_features(small_frame(warehouse.spark, TABLES["env_hours"])).schema)
+    return features.read()
+
+
 def load_documents(warehouse: Warehouse, documents: DataFrame, initial_hours: DataFrame | None = None) -> Table:
     """Write the documents as a CSV layer of features, and append the hours that the feature table lacks."""
-    features = _feature_table(warehouse, initial_hours)
+    features = feature_table(warehouse, initial_hours)
     layer = warehouse.output(PREPROCESSED_LAYER).write_csv(with_model_features(first_document_hours(documents)))
     _append_features(features, layer)
     return features
 
 
+def update_features(
+    warehouse: Warehouse, weather: DataFrame, air: DataFrame, initial_hours: DataFrame, database: Database | None = None
+) -> DataFrame:
+    """Run the chain as far as the checked feature table, and return each site's inserted and changed hours."""
+    store = warehouse.table(STORE)
+    with stage("upsert feeds"):
+        changes = ingest(warehouse, weather, air, initial_hours)
+    with stage("extend features"):
+        features = feature_table(warehouse, initial_hours)
+        rewritten = store.read(since=features.notes().get("store_version")).select(*_STORED)
+        _append_features(features, with_model_features(rewritten), store_version=store.version())
+        if database:
+            mirror(warehouse, FEATURES_TABLE, HOUR_KEY, database)
+    with stage("check features"):
+        require_rows(features.read(), "feature table")
+    return changes
+
+
 def daily_run(
     warehouse: Warehouse,
     sites: DataFrame,
@@ -154,18 +189,8 @@ def daily_run(
 
     With a `database`, the feature table is copied there too.
     """
-    store = warehouse.table(STORE)
-    with stage("upsert feeds"):
-        changes = ingest(warehouse, weather, air, initial_hours)
-    with stage("extend features"):
-        features = _feature_table(warehouse, initial_hours)
-        rewritten = store.read(since=features.notes().get("store_version")).select(*_STORED)
-        _append_features(features, with_model_features(rewritten), store_version=store.version())
-        if database:
-            mirror(warehouse, FEATURES_TABLE, HOUR_KEY, database)
-    with stage("check features"):
-        hours = features.read()
-        require_rows(hours, "feature table")
+    changes = update_features(warehouse, weather, air, initial_hours, database)
+    hours = warehouse.table(FEATURES_TABLE).read()
     with stage("compare models"):
         compare_models(warehouse, hours, candidates)
     extents = hours.groupBy("site_id").agg(*named(feature_rows="count(*)", last_ts="max(obs_ts)"))

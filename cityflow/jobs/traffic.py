@@ -19,6 +19,7 @@ from cityflow.storage.database import Database
 from cityflow.storage.tables import Table
 from cityflow.storage.warehouse import Warehouse
 from cityflow.traffic.cleaning import clean_readings
+from cityflow.traffic.history import consolidated
 from cityflow.traffic.quality import site_quality
 
 log = logging.getLogger(__name__)
@@ -28,6 +29,7 @@ LEDGER = "traffic_loaded_responses"
 CLEAN = "traffic_clean"
 GATE_REPORT = "traffic_gate_report"
 PUBLISHED = "traffic_published"
+HISTORY = "traffic_history"
 
 # New ids are handed out in this many interleaved sequences, which tasks can number independently.
 ID_SEQUENCES = 4096
@@ -137,3 +139,10 @@ def hourly_run(
         .join(published.read().groupBy("site_id").agg(*named(published_rows="count(*)")), "site_id", "left")
         .fillna(0, ["inserted_rows", "published_rows"])
     )
+
+
+def rebuild_history(
+    warehouse: Warehouse, stored: DataFrame, responses: DataFrame, documents: DataFrame, files: DataFrame
+) -> DataFrame:
+    """Replace the consolidated history of all four sources, and return it as read back."""
+    return warehouse.output(HISTORY).write_parquet(consolidated(stored, responses, documents, files))

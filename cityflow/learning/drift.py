@@ -106,9 +106,9 @@ def site_report(baselines: DataFrame, current: DataFrame, predicted: DataFrame)
     checked = predicted.groupBy("site_id").agg(
         *named(
             n_rows="count(*)",
-            no2_mean_current=f"round(avg({TARGET}), 4)",
-            no2_mean_predicted="round(avg(prediction), 4)",
-            mae=f"round(avg(abs(prediction - {TARGET})), 4)",
+            no2_mean_current=f"avg({TARGET})",
+            no2_mean_predicted="avg(prediction)",
+            mae=f"avg(abs(prediction - {TARGET}))",
         )
     )
     # A site has at most two alerts for each of the twelve variables.

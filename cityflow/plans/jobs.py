@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cityflow.functions.calendar import before_date
-from cityflow.jobs import dashboard, environment, models, traffic, traffic_files
+from cityflow.jobs import dashboard, end_to_end, environment, lifecycle, models, pages, traffic, traffic_files
 from cityflow.jobs.inputs import current_hours, current_readings
 from cityflow.learning.boosting import BOOSTED_TREES
 from cityflow.learning.comparison import CANDIDATES
@@ -74,6 +74,12 @@ def traffic_quality_report(spark: SparkSession, data_dir: str, warehouse_dir: st
     return traffic_files.report_quality(Warehouse(spark, warehouse_dir), *inputs).drop("checked_at")
 
 
+def traffic_history_job(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Consolidate store, feed, documents and CSV files into one clean history; returns it with each origin."""
+    inputs = _tables(spark, data_dir, "traffic_readings", "traffic_responses", "traffic_documents", "traffic_files")
+    return traffic.rebuild_history(Warehouse(spark, warehouse_dir), *inputs)
+
+
 def env_ingest_job(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert the weather and air-quality runs into the hourly store; returns the store."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -119,6 +125,39 @@ def dashboard_refresh_job(
     return dashboard.refresh(warehouse, hours, readings, first_date, last_date)
 
 
+def feeds_to_dashboard_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Run both chains and refresh the dashboard from what they wrote; returns the scored history."""
+    roads = _tables(spark, data_dir, "sites", "traffic_responses", "traffic_readings")
+    air = _tables(spark, data_dir, "weather_responses", "air_responses", "env_hours")
+    return end_to_end.feeds_to_dashboard(Warehouse(spark, warehouse_dir), *roads, *air)
+
+
+def traffic_page_job(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    statuses: Collection[str] = ("heavy", "congested"),
+) -> DataFrame:
+    """Publish the traffic panels and the map under one selection of statuses; returns each site's overview."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    hours, readings = current_hours(warehouse, data_dir), current_readings(warehouse, data_dir)
+    zones = read_table(spark, data_dir, "zones")
+    return pages.traffic_overview(pages.publish_traffic_page(warehouse, readings, zones, hours, statuses))
+
+
+def env_period_report_job(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    first_date: date | None = date(2025, 3, 24),
+    last_date: date | None = date(2025, 4, 6),
+) -> DataFrame:
+    """Publish trend, pollutants, correlations and extent for one date range; returns them as one long table."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    panels = pages.publish_environment_page(warehouse, current_hours(warehouse, data_dir), first_date, last_date)
+    return pages.environment_overview(panels)
+
+
 def env_period_export(
     spark: SparkSession,
     data_dir: str,
@@ -165,3 +204,9 @@ def drift_monitor_job(
     return models.monitor_drift(warehouse, hours).select(
         "site_id", "n_rows", "status", "alert_count", "no2_mean_current", "no2_mean_predicted", "mae"
     )
+
+
+def model_lifecycle_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Extend the features, check the production model for drift and retrain it; returns each site's findings."""
+    inputs = _tables(spark, data_dir, "weather_responses", "air_responses", "env_hours")
+    return lifecycle.run(Warehouse(spark, warehouse_dir), *inputs)

@@ -1,6 +1,7 @@
 """The landed Parquet tables, as batches or as streams. `NAME.parquet` may be a file or a folder."""
 
 import logging
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -18,7 +19,7 @@ log = logging.getLogger(__name__)
 BATCH_BYTES = 256 << 30
 
 # The conditions with which Spark reports a table that is missing, has no files, or is no Parquet.
-_UNAVAILABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "CANNOT_READ_FILE_FOOTER")
+_UNAVAILABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,9 +32,10 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _is_available(spark: SparkSession, data_dir: str, name: str) -> bool:
+def is_available(read: Callable[[], object]) -> bool:
+    """Whether a trial read finds its table present and readable. Any other failure is raised."""
     try:
-        read_as_stored(spark, data_dir, name)
+        read()
     except (PySparkException, Py4JJavaError) as error:
         if any(condition in str(error) for condition in _UNAVAILABLE):
             return False
@@ -54,7 +56,7 @@ def read_hours_or_copy(spark: SparkSession, data_dir: str, csv_path: str | None
     The copy is `env_hours.csv` beside the table unless `csv_path` names another, such as the CSV layer of the
     feature job. Its columns go by header name.
     """
-    if _is_available(spark, data_dir, "env_hours"):
+    if is_available(lambda: read_as_stored(spark, data_dir, "env_hours")):
         log.info("reading environment hours from the table in %s", data_dir)
         return read_table(spark, data_dir, "env_hours"), "table"
     csv_path = csv_path or f"{data_dir}/env_hours.csv"

@@ -38,7 +38,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def file_readings(files: DataFrame) -> DataFrame:
-    """One typed reading per dated record of `csv_text`, beside the file's other columns.
+    """One typed reading per dated record of `csv_text`, with its `position` and the file's other columns.
 
     Empty lines and records whose field count differs from the header's are skipped. Empty fields and absent
     columns are null.
@@ -51,9 +51,9 @@ def file_readings(files: DataFrame) -> DataFrame:
     mapped = headed.selectExpr(
         *origin, "records", "size(header) AS width", *(f"{_position(name)} AS {name}" for name in _HEADERS)
     )
-    records = mapped.withColumn("records", F.expr("explode(slice(records, 2, size(records)))"))
-    fields = records.withColumn("fields", F.expr(f"explode(array({_fields('records')}))"))
+    records = mapped.selectExpr("*", "posexplode(slice(records, 2, size(records))) AS (position, record)")
+    fields = records.withColumn("fields", F.expr(f"explode(array({_fields('record')}))"))
     texts = fields.where("size(fields) = width").selectExpr(
-        *origin, *(f"nullif(try_element_at(fields, {name}), '') AS {name}" for name in _HEADERS)
+        *origin, "position", *(f"nullif(try_element_at(fields, {name}), '') AS {name}" for name in _HEADERS)
     )
     return typed_values(texts).where("obs_ts IS NOT NULL")
