@@ -1,6 +1,8 @@
 """Starting a session with the settings that suit this library, and working with any session."""
 
 import io
+import os
+import tempfile
 import uuid
 import zipfile
 from collections.abc import Callable, Mapping, Sequence
@@ -44,6 +46,9 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# The path of a Unix socket has at most 104 bytes, of which Spark takes 43 for the file's name.
+_LONGEST_SOCKET_FOLDER = 60
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -51,9 +56,19 @@ _shipped_to: set[str] = set()
 _shipping = Lock()
 
 
+def _worker_sockets(master: str | None) -> dict[str, str]:
+    """Under a local master, Unix sockets to the Python workers, which halve the fixed cost of a learner's pass."""
+    if (master or "").split("[")[0] != "local" or os.name != "posix":
+        return {}
+    folder = tempfile.gettempdir()
+    sockets = {"spark.python.unix.domain.socket.enabled": "true", "spark.python.unix.domain.socket.dir": folder}
+    return sockets if len(os.fsencode(folder)) <= _LONGEST_SOCKET_FOLDER else {}
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("cityflow").config(map={**START_SETTINGS, **(settings or {})})
+    chosen = {**START_SETTINGS, **_worker_sockets(master), **(settings or {})}
+    builder = SparkSession.builder.appName("cityflow").config(map=chosen)
     spark = (builder.master(master) if master else builder).getOrCreate()
     for name, value in DEFAULTS.items():
         if spark.conf.get(name, None) is None:
