@@ -126,7 +126,7 @@ def hourly_run(
     with stage("clean"):
         refresh_clean_layer(store, clean)
     with stage("check quality"):
-        judged = site_quality(clean.read(), sites, unlisted=True)
+        judged = site_quality(clean.read(), sites, unlisted=True, itemised=False)
         report = warehouse.output(GATE_REPORT).write_json(judged.withColumn("checked_at", F.current_timestamp()))
     with stage("publish"):
         publish(clean, published, report)

@@ -64,11 +64,12 @@ def count_copies(readings: DataFrame) -> DataFrame:
     return readings.groupBy("reading_id", "site_id", *JUDGED_COLUMNS).agg(*named(copies="count(*)"))
 
 
-def site_quality(readings: DataFrame, sites: DataFrame, unlisted: bool = False) -> DataFrame:
+def site_quality(readings: DataFrame, sites: DataFrame, unlisted: bool = False, itemised: bool = True) -> DataFrame:
     """Each site's fault counts and its `verdict` at the publication gate.
 
     The readings are unique, as clean ones are, or come from `count_copies`. `unlisted` also judges the sites
-    that have readings but no row in `sites`.
+    that have readings but no row in `sites`. Unless `itemised`, the different `invalid_statuses` are counted
+    instead of listed, so that a row stays small however many there are.
     """
     weighted = _as_judged(readings).select(
         "site_id",
@@ -81,17 +82,18 @@ def site_quality(readings: DataFrame, sites: DataFrame, unlisted: bool = False)
     counts = {"total_rows": "sum(copies)"} | {name: f"sum(copies) FILTER (WHERE {name})" for name in _FAULTS}
     # Grouping by the invalid status first keeps the pass over all rows a plain hash aggregate.
     by_status = weighted.groupBy("site_id", "invalid").agg(*named(**counts, duplicates="sum(copies - 1)"))
+    invalid, none = ("sort_array(collect_list(invalid))", "array()") if itemised else ("count(invalid)", "0")
     figures = by_status.groupBy("site_id").agg(
         *named(**{name: f"sum({name})" for name in (*counts, "duplicates")}),
-        *named(invalid_statuses="sort_array(collect_list(invalid))"),
+        *named(invalid_statuses=invalid),
     )
     report = sites.select("site_id").join(figures, "site_id", "full" if unlisted else "left")
     return report.selectExpr(
         "site_id",
         *(f"coalesce({name}, 0) AS {name}" for name in counts),
-        "coalesce(invalid_statuses, array()) AS invalid_statuses",
+        f"coalesce(invalid_statuses, {none}) AS invalid_statuses",
         "coalesce(duplicates, 0) AS duplicates",
-    ).withColumn("verdict", _gate("size(invalid_statuses)"))
+    ).withColumn("verdict", _gate("size(invalid_statuses)" if itemised else "invalid_statuses"))
 
 
 def arrival_counts(readings: DataFrame) -> DataFrame:
