@@ -21,7 +21,8 @@ def nearest_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
     The smallest id wins a tie. A road segment is measured once however often it reports, and its distances are
     reduced in the task that computes them: first to the shortest, then to the ids that tie with it.
     """
-    centres = zones.where(is_located()).selectExpr("site_id", "zone_id", "latitude AS zone_lat", "longitude AS zone_lon")
+    located = zones.where(is_located())
+    centres = located.selectExpr("site_id", "zone_id", "latitude AS zone_lat", "longitude AS zone_lon")
     metres = great_circle_metres("latitude", "longitude", "zone_lat", "zone_lon")
 
     def with_centres(places: DataFrame) -> DataFrame:
