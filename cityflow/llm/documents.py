@@ -77,9 +77,14 @@ def with_keepers(members: DataFrame, group: str, preference: Sequence[Column] =
 
 
 def each_copy(members: DataFrame) -> DataFrame:
-    """Every row as often as its `copies` says, numbered from 0 in `copy`."""
-    last = F.col("copies") - 1
-    runs = members.withColumn("copy", F.explode(F.sequence(F.lit(0), last, F.lit(_REPEATS_AT_ONCE))))
+    """Every row as often as its `copies` says, numbered from 0 in `copy`.
+
+    A row's first run of copies is made where the row lies. Any further runs are dealt out to all cores.
+    """
+    last, step = F.col("copies") - 1, F.lit(_REPEATS_AT_ONCE)
+    further = members.where(last >= step).withColumn("copy", F.explode(F.sequence(step, last, step)))
+    dealt = further.repartition(members.sparkSession.sparkContext.defaultParallelism, "doc_key", "copy")
+    runs = members.withColumn("copy", F.lit(0)).union(dealt)
     return runs.withColumn("copy", F.explode(F.sequence("copy", F.least(last, F.col("copy") + _REPEATS_AT_ONCE - 1))))
 
 

@@ -41,9 +41,16 @@ def test_sliced_ranks_equal_those_of_one_sort(spark):
 
 
 def test_a_row_can_be_repeated_more_often_than_one_array_holds(spark):
-    repeated = each_copy(frame(spark, "copies bigint", [(1,), (65_536,), (140_000,)]))
+    sizes = (1, 65_536, 65_537, 140_000)
+    repeated = each_copy(frame(spark, "doc_key int, copies bigint", list(enumerate(sizes))))
     counted = repeated.groupBy("copies").agg(F.count("*"), F.count_distinct("copy"), F.max("copy") + 1)
-    assert tuples(counted, "copies") == [(size,) * 4 for size in (1, 65_536, 140_000)]
+    assert tuples(counted, "copies") == [(size,) * 4 for size in sizes]
+
+
+def test_the_copies_of_one_row_are_made_by_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    repeated = each_copy(frame(spark, "doc_key int, copies bigint", [(1, 65_536 * 32 * cores)]))
+    assert repeated.select(F.spark_partition_id()).distinct().count() >= cores
 
 
 def test_scratch_tables_leave_no_files_and_no_settings(spark):
