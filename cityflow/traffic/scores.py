@@ -45,7 +45,7 @@ def reading_scores(readings: DataFrame) -> DataFrame:
     )
     parts = ("reading_id", "site_id", "travel_time", "status_pressure", "speed_pressure")
     once = _with_pressures(dated).select(*parts).distinct()
-    medians = exact_medians(once, ["travel_time"], ["site_id"], ["reading_id"])
+    medians = exact_medians(once, ["travel_time"], ["site_id"], ["reading_id"], mixed=True)
     typical = medians.join(bounds(dated, ["travel_time"], ["site_id"]), "site_id")
     filled = join_facts(once, typical, ["site_id"], ["reading_id"]).withColumn(
         "travel_time", F.expr("coalesce(travel_time, travel_time_median)")

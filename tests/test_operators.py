@@ -84,6 +84,14 @@ def test_medians_are_exact_however_coarse_the_sketch(spark, accuracy):
     assert dict(tuples(medians)) == {site: statistics.median(values) for site, values in groups.items()}
 
 
+def test_a_median_sorts_few_values_even_if_they_rise_from_file_to_file(spark, monkeypatch):
+    bracketed, melt = [], quantiles.melt
+    monkeypatch.setattr(quantiles, "melt", lambda moved, *names: bracketed.append(moved) or melt(moved, *names))
+    rising = spark.range(0, 200_001, 1, 16).selectExpr("1 AS site", "id", "double(id) AS x")
+    assert tuples(quantiles.exact_medians(rising, ["x"], ["site"], ["id"])) == [(1, 100_000)]
+    assert bracketed[0].distinct().count() < 5000
+
+
 @pytest.mark.parametrize("count", [0, 1, 3, 5, 203])
 def test_tiles_equal_a_global_sort(spark, count):
     rng = random.Random(count)
