@@ -31,24 +31,33 @@ PRESSURE_COLUMNS = (
     "risk_level",
 )
 
+# An hour's extremes, each with the column of a reading that it is taken from.
+_EXTREMES = {"shortest_travel_time": "travel_time", "longest_travel_time": "travel_time", "last_ts": "obs_ts"}
 
-def _site_history(usable: DataFrame, readings: DataFrame) -> DataFrame:
+
+def _traffic_hours(readings: DataFrame) -> DataFrame:
+    """The `hourly_means` of the clean readings, with the time of each hour's latest one as `last_ts`."""
+    return hourly_means(clean_readings(readings, (*SCORE_COLUMNS, "obs_ts")), last_ts="max(obs_ts)")
+
+
+def _site_history(usable: DataFrame, traffic: DataFrame) -> DataFrame:
     """All that scoring needs from a site's whole history, in one aggregation over both inputs.
 
     That is the range of each scaled value, the latest reading, and the `fallback_hour`: the latest traffic
-    hour of a site whose traffic never meets its environment hours. Copied readings change none of them.
+    hour of a site whose traffic never meets its environment hours. `traffic` has the extremes of whole hours or
+    of single readings. Copied rows change nothing.
     """
-    ranged = (*SCALED_MEASURES, "travel_time")
     air = usable.select("site_id", floor_hour("obs_ts").alias("hour_ts"), *SCALED_MEASURES)
-    road = usable_readings(readings).select("site_id", "hour_ts", "obs_ts", "travel_time")
     hours = (
-        air.unionByName(road, allowMissingColumns=True)
+        air.unionByName(traffic.select("site_id", "hour_ts", *_EXTREMES), allowMissingColumns=True)
         .groupBy("site_id", "hour_ts")
         .agg(
-            *aggregates(ranged, "min", "max"),
-            *named(last_ts="max(obs_ts)", meets="count(nitrogen_dioxide) > 0 AND count(travel_time) > 0"),
+            *aggregates(SCALED_MEASURES, "min", "max"),
+            *named(travel_time_min="min(shortest_travel_time)", travel_time_max="max(longest_travel_time)"),
+            *named(last_ts="max(last_ts)", meets="count(nitrogen_dioxide) > 0 AND count(longest_travel_time) > 0"),
         )
     )
+    ranged = (*SCALED_MEASURES, "travel_time")
     return hours.groupBy("site_id").agg(
         *named(**{f"{name}_{end}": f"{end}({name}_{end})" for name in ranged for end in ("min", "max")}),
         *named(traffic_last_ts="max(last_ts)"),
@@ -56,14 +65,13 @@ def _site_history(usable: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def _estimated(chosen: DataFrame, usable: DataFrame, readings: DataFrame) -> DataFrame:
+def _estimated(chosen: DataFrame, usable: DataFrame, traffic: DataFrame) -> DataFrame:
     """The chosen hours with the scores that need no road data, and the `hour_ts` whose traffic they ask for."""
-    estimated = with_scores(chosen, _site_history(usable, readings))
+    estimated = with_scores(chosen, _site_history(usable, traffic))
     return estimated.withColumn("hour_ts", floor_hour("coalesce(fallback_hour, obs_ts)"))
 
 
-def _score(asking: DataFrame, readings: DataFrame) -> DataFrame:
-    traffic = hourly_means(clean_readings(readings, SCORE_COLUMNS))
+def _score(asking: DataFrame, traffic: DataFrame) -> DataFrame:
     # All hours of a site with a fallback ask for the same traffic hour, so this key can be hot too.
     joined = join_facts(asking, traffic, ["site_id", "hour_ts"], ["obs_ts"], salts=1)
     source = first_that_applies({"proxy": "own_points IS NULL", "real": "fallback_hour IS NULL"}, otherwise="recent")
@@ -81,14 +89,16 @@ def scored_history(hours: DataFrame, readings: DataFrame) -> DataFrame:
 
     `traffic_source` says where the traffic score comes from: `real` from the readings of the same hour,
     `recent` from the latest readings of a site whose hours never meet, `proxy` from the estimate.
+    The readings are scanned once: their hourly means also give each site's history.
     """
-    usable = usable_hours(hours)
-    return _score(_estimated(usable, usable, readings), readings)
+    usable, traffic = usable_hours(hours), checkpointed(_traffic_hours(readings))
+    return _score(_estimated(usable, usable, traffic), traffic)
 
 
 def current_situation(hours: DataFrame, readings: DataFrame) -> DataFrame:
     """Each site's latest row of `scored_history`. Only the readings of one hour per site are cleaned and scored."""
     usable = usable_hours(hours)
-    asking = checkpointed(_estimated(last_per_group(usable, ["site_id"], ["obs_ts"]), usable, readings))
+    single = usable_readings(readings).select("site_id", "hour_ts", *named(**_EXTREMES))
+    asking = checkpointed(_estimated(last_per_group(usable, ["site_id"], ["obs_ts"]), usable, single))
     wanted = readings.withColumn("hour_ts", floor_hour("obs_ts")).join(asking, ["site_id", "hour_ts"], "left_semi")
-    return _score(asking, wanted)
+    return _score(asking, _traffic_hours(wanted))

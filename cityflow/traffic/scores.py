@@ -60,8 +60,8 @@ def reading_scores(readings: DataFrame) -> DataFrame:
     )
 
 
-def hourly_means(clean: DataFrame, area: Sequence[str] = ("site_id",)) -> DataFrame:
-    """Per area and hour, all that the hour's score needs from its own readings.
+def hourly_means(clean: DataFrame, area: Sequence[str] = ("site_id",), **more: str) -> DataFrame:
+    """Per area and hour, all that the hour's score needs from its own readings, and any `more` SQL aggregates.
 
     A score is linear in the travel time, so the mean score follows from the mean travel time. The site's
     bounds can therefore be joined to the hours afterwards, instead of to every reading before.
@@ -78,6 +78,7 @@ def hourly_means(clean: DataFrame, area: Sequence[str] = ("site_id",)) -> DataFr
                 avg_speed="avg(avg_speed)",
                 readings="count(*)",
                 routes_observed="count(DISTINCT route)",
+                **more,
             )
         )
     )

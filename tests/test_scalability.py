@@ -76,6 +76,19 @@ def test_scans_read_only_what_they_need(plan_of):
     assert not re.search("route|road_class|latitude|ingested_at", scan)
 
 
+def test_scoring_the_history_scans_the_readings_once(spark, small_dir):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    hours, readings = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("env_hours", "traffic_readings"))
+    assert scored_history(hours, readings.mapInArrow(counted, readings.schema)).collect()
+    assert scanned.value == readings.count()
+
+
 # A small table behaves like a large one under these settings.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
