@@ -96,7 +96,7 @@ class Table:
         kept = {} if replaced is None else {k: v for k, v in state["partitions"].items() if k not in replaced}
         if replaced is not None and "schema" in state:
             rows = rows.to(StructType.fromJson(state["schema"]))
-        writer = rows.select("*", self.partition()).write.partitionBy(_PART)
+        writer = rows.select("*", self.partition()).hint("rebalance", _PART).write.partitionBy(_PART)
 
         def write(target: Folder) -> dict[str, Any]:
             writer.format(state["format"]).save(target.path)
@@ -141,10 +141,6 @@ class Table:
             return self.append(complete(new_rows(batch, self.read(self.partitions_of(batch)), key)), **notes)
 
     def compact(self, max_folders: int = 1, resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Rewrite the partitions that lie in more folders than this, through `resolve` and as files of an even size.
-
-        Other writes save that shuffle: each of their tasks writes the rows it happens to have.
-        """
+        """Rewrite the partitions that lie in more folders than this, through `resolve`."""
         if scattered := [name for name, folders in self._state()["partitions"].items() if len(folders) > max_folders]:
-            gathered = resolve(self.read(scattered)).select("*", self.partition()).hint("rebalance", _PART)
-            self.replace(gathered.drop(_PART), scattered)
+            self.replace(resolve(self.read(scattered)), scattered)

@@ -88,6 +88,12 @@ def test_inserting_twice_adds_nothing(spark, warehouse):
     assert tuples(table.read(), "obs_ts") == [(1, None, 2), (1, at(0), 1)]
 
 
+def test_many_tasks_write_one_file_for_each_small_partition(spark, warehouse):
+    rows = spark.range(0, 960, 1, 16).selectExpr("id AS site_id", "timestamp_seconds(id % 3 * 86400) AS obs_ts")
+    written = warehouse.table("hours").append(rows)
+    assert (written.count(), len(written.inputFiles())) == (960, 3)
+
+
 def test_compaction_keeps_the_rows_and_frees_their_old_folders(spark, warehouse):
     table = warehouse.table("hours")
     rows = [(1, at(0), 1.0), (2, at(0), 2.0), (3, at(30), 3.0)]
