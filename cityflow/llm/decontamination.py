@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cityflow.llm.documents import keyed, per_row, text_of, without
 from cityflow.llm.scratch import Stage, scratch_tables
 from cityflow.llm.sliding import window_hashes
+from cityflow.operators.joins import join_facts
 from cityflow.storage.folders import checkpointed
 
 # What an alignment earns for an equal word, and pays for a changed word and for one left out or put in.
@@ -22,8 +23,11 @@ MATCH, MISMATCH, GAP = 2, 1, 1
 # The filter that keeps the n-grams of the corpus out of the shuffle has so many bits, whatever the benchmark's size.
 FILTER_BITS = 1 << 27
 
+# A text is sent to Python and split into words once for every so many items that it is aligned with.
+BUNDLE_ITEMS = 256
+
 _WORD = re.compile(r"[^\W_]+")
-_ALIGNMENT = "struct<score: int, first_word: int, end_word: int>"
+_COPIES = "array<struct<item_no: long, item_id: long, similarity: double, first_word: int, end_word: int>>"
 
 
 @dataclass(frozen=True)
@@ -95,6 +99,16 @@ def _best_copy(words: list[str], item: list[str], origins: list[int], matching:
     return max(copies, key=lambda copy: copy[0], default=None)
 
 
+def _copied_items(text: str, candidates: list[dict], matching: Matching) -> list[tuple]:
+    """Those of the candidate items that the text copies, each with its similarity and the aligned passage."""
+    words, copies = words_of(text), []
+    for item in candidates:
+        if best := _best_copy(words, item["words"], item["origins"], matching):
+            score, first, end = best
+            copies.append((item["item_no"], item["item_id"], score / (MATCH * len(item["words"])), first, end))
+    return copies
+
+
 def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Each different text of the benchmark under its smallest `item_id`, with its `words` and n-grams."""
 
@@ -144,20 +158,29 @@ def _likely_seeds(texts: DataFrame, seeds: DataFrame, matching: Matching) -> Dat
     return listed.select("doc_key", F.inline(F.arrays_zip("place", "gram")))
 
 
+def _bundles(candidates: DataFrame) -> DataFrame:
+    """`doc_key` and `candidates`: all of a document's candidate items, in lists of at most `BUNDLE_ITEMS`."""
+    number = F.row_number().over(Window.partitionBy("doc_key").orderBy("item_no"))
+    return (
+        candidates.withColumn("bundle", F.ceil(number / BUNDLE_ITEMS))
+        .groupBy("doc_key", "bundle")
+        .agg(F.collect_list(F.struct("item_no", "item_id", "words", "origins")).alias("candidates"))
+    )
+
+
 def _copies(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """A row for each `doc_key` and item that it copies."""
     spark, texts = docs.sparkSession, keyed(docs)
-    align = partial(_best_copy, matching=matching)
-    aligned = per_row(spark, lambda text, item, origins: align(words_of(text), item, origins), _ALIGNMENT)
+    copied = per_row(spark, partial(_copied_items, matching=matching), _COPIES)
     with scratch_tables(spark) as stage:
         items = stage(_items(benchmark, matching))
         seeds = _seeds(items, matching, stage)
         hits = _likely_seeds(texts, seeds, matching).join(seeds, "gram")
         candidates = stage(hits.groupBy("doc_key", "item_no").agg(F.expr("collect_set(place - at) AS origins")))
-        pairs = candidates.join(items, "item_no").join(texts, "doc_key")
-        copies = pairs.withColumn("best", aligned("text", "words", "origins")).where("best IS NOT NULL")
-        similarity = F.col("best.score") / (MATCH * F.size("words"))
-        return checkpointed(copies.select("doc_key", "item_no", "item_id", similarity.alias("similarity"), "best.*"))
+        bundles = _bundles(candidates.join(items, "item_no"))
+        suspects = join_facts(texts, bundles, ["doc_key"], ["doc_key"], "inner", salts=1)
+        aligned = suspects.withColumn("copies", copied("text", "candidates"))
+        return checkpointed(aligned.select("doc_key", F.inline("copies")))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:

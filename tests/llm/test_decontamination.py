@@ -1,6 +1,6 @@
 import random
 
-from cityflow.llm.decontamination import drop_contaminated, find_contamination, smith_waterman
+from cityflow.llm.decontamination import BUNDLE_ITEMS, drop_contaminated, find_contamination, smith_waterman
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_changes
 from tests.support import frame, records, tuples
 
@@ -58,6 +58,13 @@ def test_verbatim_and_edited_copies_are_found_and_nothing_else(spark):
     assert tuples(kept, "doc_id", "text") == tuples(documents(spark, [*ODD_ROWS, *clean]), "doc_id", "text")
 
 
+def test_a_document_may_copy_more_items_than_one_bundle_holds(spark):
+    items = [(number, prose(1000 + number, 12)) for number in range(2 * BUNDLE_ITEMS + 1)]
+    docs = documents(spark, [(1, "\n".join(text for _, text in items)), (2, items[-1][1]), (3, prose(3, 50))])
+    found = find_contamination(docs, benchmark_of(spark, items)).select("doc_id", "n_items", "item_id", "similarity")
+    assert tuples(found, "doc_id") == [(1, len(items), 0, 1.0), (2, 1, len(items) - 1, 1.0), (3, 0, None, 0.0)]
+
+
 def test_no_documents_or_no_items(spark):
     assert tuples(find_contamination(documents(spark, []), benchmark_of(spark, BENCHMARK))) == []
     unjudged = find_contamination(documents(spark, [(1, ITEM)]), benchmark_of(spark, []))
