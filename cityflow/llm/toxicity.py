@@ -1,23 +1,27 @@
 """Scoring documents for toxicity with a weighted lexicon, and extending the lexicon from labelled documents."""
 
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cityflow.llm.copy_groups import with_copy_groups
 from cityflow.llm.documents import per_row, text_of
 from cityflow.llm.examples import MAX_EXAMPLES, labelled_examples
 from cityflow.llm.lexicon import Lexicon, folded, half_score_weight
-from cityflow.llm.scratch import scratch_tables
+from cityflow.llm.scratch import Stage, scratch_tables
+from cityflow.operators.frames import small_frame
 
 THRESHOLD = 0.3
 
-# The most terms that are considered for the lexicon, and the most exceptions that are learned.
-MAX_TERMS = 5000
+# So many candidate terms are weighed against each other at a time. The others wait for the next search.
+TERMS_AT_ONCE = 5000
 
-# A term is learned if so many toxic documents need it, and it is so many times as frequent in those as in clean ones.
+# A term is learned if so many toxic documents need it, and its share of those is so many times that of clean ones.
+# Near copies count as one document.
 MIN_DOCUMENTS = 3
 MIN_LIFT = 12
 
@@ -25,55 +29,64 @@ _STEM_LENGTHS = (3, 10)
 _LONGEST_WORD = 64
 
 
-def _word_counts(examples: DataFrame) -> DataFrame:
-    """In how many `toxic` and `clean` examples each word occurs."""
-    words = examples.select("label", F.explode(F.array_distinct(F.split("plain", " "))).alias("term"))
-    counts = F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")
-    return words.where(F.length("term").between(2, _LONGEST_WORD)).groupBy("term").agg(*counts)
-
-
-def _stems_of(word: str) -> Column:
+def _stems_of(word: Column) -> Column:
     lengths = F.filter(F.sequence(*map(F.lit, _STEM_LENGTHS)), lambda length: length < F.length(word))
     return F.transform(lengths, lambda length: F.concat(F.left(word, length), F.lit("*")))
 
 
-def _candidates(words: DataFrame) -> dict[str, float]:
-    """The words and stems most typical of toxic examples, each with a weight between one half and 1."""
-    toxic, clean = words.agg(F.sum("toxic"), F.sum("clean")).first()
-    if not toxic or not clean:
-        return {}
-    stems = words.select(F.explode(_stems_of("term")).alias("term"), "toxic", "clean").groupBy("term").sum()
-    lift = (F.col("toxic") / toxic) / ((F.col("clean") + 1) / clean)
-    typical = words.union(stems).where((F.col("toxic") >= MIN_DOCUMENTS) & (lift >= MIN_LIFT))
-    weighted = typical.withColumn("weight", lift / (lift + MIN_LIFT))
-    best = weighted.orderBy((F.col("toxic") * F.col("weight")).desc(), "term").limit(MAX_TERMS)
-    found = best.collect()
+def _term_counts(examples: DataFrame, name: str) -> DataFrame:
+    """In how many groups of the examples each word occurs, and for each stem the sum over its words."""
+    word = F.explode(F.array_distinct(F.split("plain", " "))).alias("word")
+    single, copied = (examples.where(which).select("group", word) for which in ("alone", "NOT alone"))
+    words = single.union(copied.distinct()).where(F.length("word").between(2, _LONGEST_WORD)).groupBy("word").count()
+    terms = words.withColumn("term", F.explode(F.array_append(_stems_of(F.col("word")), F.col("word"))))
+    return terms.groupBy("term").agg(F.sum("count").alias(name))
+
+
+def _group_count(examples: DataFrame) -> int:
+    return examples.select("group").distinct().count()
+
+
+def _candidates(counts: DataFrame, n_toxic: float, n_clean: int, tried: set[str]) -> dict[str, float]:
+    """The next of the words and stems most typical of toxic examples, each with a weight between one half and 1."""
+    lift = (F.col("toxic") / n_toxic) / ((F.col("clean") + 1) / n_clean)
+    typical = counts.where((F.col("toxic") >= MIN_DOCUMENTS) & (lift >= MIN_LIFT))
     # A stem that finds no more than one of its own words or longer stems would only put harmless words at risk.
-    idle = {(row.term[:end] + "*", row.toxic) for row in found for end in range(len(row.term.rstrip("*")))}
-    return {row.term: row.weight for row in found if (row.term, row.toxic) not in idle}
+    idle = typical.select(F.explode(_stems_of(F.translate("term", "*", ""))).alias("term"), "toxic")
+    spent = small_frame(counts.sparkSession, "term string", [(term,) for term in tried])
+    fresh = typical.join(idle, ["term", "toxic"], "left_anti").join(F.broadcast(spent), "term", "left_anti")
+    weighted = fresh.withColumn("weight", lift / (lift + MIN_LIFT))
+    best = weighted.orderBy((F.col("toxic") * F.col("weight")).desc(), "term").limit(TERMS_AT_ONCE)
+    return {row.term: row.weight for row in best.collect()}
+
+
+def _missing_weight(plain: str, chosen: Lexicon) -> float:
+    """How much more weight of hits it takes to explain a toxic example."""
+    return 2 * half_score_weight(plain) - sum(chosen.terms[term] for _, term in chosen.matches(plain))
 
 
-def _needed(toxic: DataFrame, candidates: dict[str, float], base: Lexicon) -> dict[str, float]:
-    """The candidates that it takes to explain the toxic examples, chosen greedily.
+def _needed(toxic: DataFrame, candidates: dict[str, float], earlier: Lexicon) -> dict[str, float]:
+    """The candidates that it takes, beside the `earlier` terms, to explain the toxic examples, chosen greedily.
 
-    Ordinary words of a much copied toxic text look typical too. They are left out because other terms have
+    Ordinary words of a much quoted toxic text look typical too. They are left out because other terms have
     already given that text a high score.
     """
-    lexicon = Lexicon(base.terms | candidates, base.exceptions)
+    lexicon = Lexicon(candidates, earlier.exceptions)
     terms, weights = list(lexicon.terms), np.array(list(lexicon.terms.values()))
     numbers = {term: number for number, term in enumerate(terms)}
 
     def evidence(plain: str) -> tuple:
-        hits = Counter(numbers[term] for _, term in lexicon.matches(plain))
-        return 2 * half_score_weight(plain), list(hits), list(hits.values())
+        hits = Counter(numbers[term] for _, term in lexicon.matches(plain) if term not in earlier.terms)
+        return _missing_weight(plain, earlier), list(hits), list(hits.values())
 
     found = per_row(toxic.sparkSession, evidence, "struct<wanted: double, terms: array<int>, hits: array<int>>")
-    table = toxic.select(found("plain").alias("found")).select("found.*").toArrow()
+    table = toxic.select("group", found("plain").alias("found")).select("group", "found.*").toArrow()
     documents = pc.list_parent_indices(table["terms"]).to_numpy()
     matched, hits = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "hits"))
-    wanted, chosen = table["wanted"].to_numpy().copy(), {}
+    groups, wanted, chosen = table["group"].to_numpy(), table["wanted"].to_numpy().copy(), {}
     while True:
-        support = np.bincount(matched, minlength=len(terms))
+        once_per_group = np.unique(groups[documents] * len(terms) + matched) % len(terms)
+        support = np.bincount(once_per_group, minlength=len(terms))
         merits = np.where(support >= MIN_DOCUMENTS, support * weights**4, 0)
         if not merits.any():
             return chosen
@@ -84,11 +97,31 @@ def _needed(toxic: DataFrame, candidates: dict[str, float], base: Lexicon) -> di
         documents, matched, hits = documents[unexplained], matched[unexplained], hits[unexplained]
 
 
-def _harmless(words: DataFrame, terms: dict[str, float]) -> list[str]:
+def _explaining(toxic: DataFrame, counts: DataFrame, n_clean: int, base: Lexicon, stage: Stage) -> dict[str, float]:
+    """The terms that explain the toxic examples. Those still unexplained are searched until no candidate is left.
+
+    Lift is judged anew in each search, so abuse of a common kind cannot drown out the terms of a rarer one.
+    """
+    chosen, tried, n_toxic = Lexicon({}, base.exceptions), set(), _group_count(toxic)
+    while n_toxic and n_clean and (candidates := _candidates(counts, n_toxic, n_clean, tried)):
+        tried.update(candidates)
+        if needed := _needed(toxic, base.terms | candidates, chosen):
+            chosen = Lexicon(chosen.terms | needed, base.exceptions)
+            missing = per_row(toxic.sparkSession, partial(_missing_weight, chosen=chosen), "double")
+            toxic = stage(toxic.where(missing("plain") > 0))
+            hopeful = counts.where(F.col("toxic") >= MIN_DOCUMENTS).drop("toxic")
+            counts = stage(_term_counts(toxic, "toxic").join(hopeful, "term"))
+            # Among a few examples any word has a high lift. The floor asks for more toxic groups than clean ones.
+            n_toxic = min(n_toxic, max(_group_count(toxic), n_clean / MIN_LIFT))
+    return chosen.terms
+
+
+def _harmless(counts: DataFrame, terms: dict[str, float]) -> list[str]:
     """The words under the chosen stems that occur mostly in clean examples."""
+    words = counts.where(~F.col("term").endswith("*"))
     usual = words.where((F.col("clean") >= MIN_DOCUMENTS) & (F.col("clean") > 2 * F.col("toxic")))
-    covered = usual.where(F.exists(_stems_of("term"), lambda stem: stem.isin(list(terms))))
-    return [row.term for row in covered.orderBy(F.desc("clean"), "term").limit(MAX_TERMS).collect()]
+    covered = usual.where(F.exists(_stems_of(F.col("term")), lambda stem: stem.isin(list(terms))))
+    return [row.term for row in covered.collect()]
 
 
 def learn_lexicon(
@@ -97,16 +130,18 @@ def learn_lexicon(
     """`base`, by default the English lexicon, with the terms, weights and exceptions that the labels suggest.
 
     `labels` has `doc_id` and `label`, 1 for toxic. Words are counted on the executors, over a random sample of at
-    most `max_examples` labelled documents, in which equal texts count once. Without examples of both kinds,
-    nothing is added.
+    most `max_examples` labelled documents, in which each group of equal texts and near copies counts once. Without
+    examples of both kinds, nothing is added.
     """
     base = base or Lexicon()
     plain = per_row(docs.sparkSession, folded, "string")("text").alias("plain")
     with scratch_tables(docs.sparkSession) as stage:
-        examples = stage(labelled_examples(docs, labels, max_examples).select("label", plain).distinct())
-        words = stage(_word_counts(examples))
-        terms = _needed(examples.where("label = 1"), _candidates(words), base)
-        return Lexicon(base.terms | terms, [*base.exceptions, *_harmless(words, terms)])
+        texts = stage(labelled_examples(docs, labels, max_examples).select("label", plain).distinct())
+        examples = with_copy_groups(texts)
+        toxic, clean = examples.where("label = 1"), examples.where("label = 0")
+        counts = stage(_term_counts(toxic, "toxic").join(_term_counts(clean, "clean"), "term", "full").fillna(0))
+        terms = _explaining(toxic, counts, _group_count(clean), base, stage)
+        return Lexicon(base.terms | terms, [*base.exceptions, *_harmless(counts, terms)])
 
 
 def _verdict(docs: DataFrame, lexicon: Lexicon | None) -> Column:

@@ -1,13 +1,15 @@
 """All insults here, and their disguises, are made up for the tests."""
 
+import itertools
 import random
 import re
 
 import pytest
 
+from cityflow.llm.copy_groups import with_copy_groups
 from cityflow.llm.lexicon import Lexicon
 from cityflow.llm.toxicity import THRESHOLD, drop_toxic, learn_lexicon, score_toxicity
-from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose
+from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose, with_changes
 from tests.support import frame, tuples
 
 
@@ -80,6 +82,49 @@ def test_learned_stems_catch_unseen_forms_and_spare_clean_documents(spark):
     assert tuples(drop_toxic(docs, lexicon), "doc_id", "text") == tuples(clean, "doc_id", "text")
 
 
+def insulting(number: int, stem: str) -> str:
+    endings = random.Random(number).sample(SYLLABLES, 3)
+    return " ".join([prose(number, 60), *(stem + ending for ending in endings)])
+
+
+def learned_from(spark, toxic, clean):
+    rows = list(enumerate([*toxic, *clean]))
+    return learn_lexicon(documents(spark, rows), labels_of(spark, [(at, int(at < len(toxic))) for at, _ in rows]))
+
+
+@pytest.mark.parametrize("words", [300, 1], ids=["near copies", "too short to group"])
+def test_variants_of_one_text_in_a_third_of_the_rows_hide_no_other_insult(spark, words):
+    original = prose(5000, words)
+    variants = [f"{original} you idiot {prose(6000 + number, 2)}" for number in range(160)]
+    # Two clean texts quote the insult, which keeps its lift finite.
+    clean = [prose(number, 60) + " groxka" * (number < 102) for number in range(100, 400)]
+    lexicon = learned_from(spark, [*variants, *(insulting(number, "grox") for number in range(15))], clean)
+    assert all(lexicon.judge(insulting(number, "grox"))[0] >= THRESHOLD for number in range(500, 520))
+    assert all(lexicon.judge(prose(number, 60))[0] < THRESHOLD for number in range(500, 520))
+
+
+def test_the_ordinary_words_of_a_much_copied_toxic_text_are_not_learned(spark):
+    original = prose(5000, 300)
+    copies = [f"{with_changes(original, 300, place)} you idiot" for place in range(50)]
+    lexicon = learned_from(spark, copies, [prose(number, 60) for number in range(100)])
+    assert lexicon.terms == Lexicon().terms
+
+
+def test_a_rare_insult_is_learned_behind_thousands_of_likelier_terms(spark):
+    jargon = ["".join(letters) for letters in itertools.product("bcdfghjkmnpqrstvwxz", repeat=3)]
+    rants = [" ".join(random.Random(seed).sample(jargon, len(jargon))) for seed in range(16)]
+    rare = [insulting(number, "grox") for number in range(4)]
+    lexicon = learned_from(spark, [*rants, *rare], [prose(number, 600) for number in range(100, 500)])
+    assert lexicon.judge(insulting(500, "grox"))[0] >= THRESHOLD
+
+
+def test_near_copies_share_a_group_only_under_one_label(spark):
+    copies = [with_changes(prose(1, 200), 200, place) for place in range(5)]
+    rows = [*((1, text) for text in copies), (0, copies[0]), (1, prose(2, 200)), (1, ""), (1, "ab")]
+    grouped = with_copy_groups(frame(spark, "label int, plain string", rows)).groupBy("group", "label", "alone").count()
+    assert sorted(tuples(grouped.drop("group"))) == [(0, True, 1), (1, False, 5), *[(1, True, 1)] * 3]
+
+
 def test_no_rows_no_labels_or_no_terms(spark):
     lexicon = learn_lexicon(documents(spark, []), labels_of(spark, []))
     assert lexicon.terms == Lexicon().terms
