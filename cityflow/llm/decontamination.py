@@ -35,6 +35,7 @@ class Matching:
     """How items are seeded, and when an alignment counts as a copy.
 
     An item's seeds are the rarest `seed_share` of its n-grams of `seed_words` words, and at least `min_seeds` of them.
+    So is the rarest n-gram of every excerpt that is long enough to count as a copy.
     A passage copies the item if its score is `min_similarity` of a verbatim copy's, which allows for a third of the
     words to be changed, or that of `excerpt_words` verbatim words, which catches excerpts of long items.
     """
@@ -126,6 +127,7 @@ def _seeds(items: DataFrame, matching: Matching, stage: Stage) -> DataFrame:
     """Each item's rarest n-grams: those in the fewest items, and then those made of the least frequent words.
 
     Rarity is judged within the benchmark. In the corpus, an item that has leaked widely would look common.
+    Every shortest excerpt that counts as a copy adds its own rarest n-gram, so no such excerpt is without a seed.
     """
     words = items.select("item_no", F.posexplode("words").alias("at", "word"))
     frequencies = stage(words.groupBy("word").count())
@@ -137,7 +139,15 @@ def _seeds(items: DataFrame, matching: Matching, stage: Stage) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("item_no").orderBy("n_items", "usual", "at"))
     ranked = grams.join(spread, "gram").join(usual, ["item_no", "at"]).withColumn("rank", rank)
     quota = F.greatest(F.col("n_grams") * matching.seed_share, F.lit(matching.min_seeds))
-    return stage(ranked.where(F.col("rank") <= quota).select("gram", "item_no", "at"))
+
+    overhang, own = matching.seed_words - 1, F.struct("rank", "gram", "at")
+    excerpt = F.least(F.ceil((F.col("n_grams") + overhang) * matching.min_similarity), F.lit(matching.excerpt_words))
+    width = F.greatest(excerpt - overhang, F.lit(1)).cast("int")
+    ahead = F.collect_list(own).over(Window.partitionBy("item_no").orderBy("at").rowsBetween(0, matching.excerpt_words))
+    rare_in_item = F.when(F.col("rank") <= quota, own)
+    rarest_in_excerpt = F.when(F.col("at") + width <= F.col("n_grams"), F.array_min(F.slice(ahead, 1, width)))
+    chosen = ranked.select("item_no", F.array_compact(F.array(rare_in_item, rarest_in_excerpt)).alias("seeds"))
+    return stage(chosen.select("item_no", F.inline("seeds")).select("gram", "item_no", "at").distinct())
 
 
 def _likely_seeds(texts: DataFrame, seeds: DataFrame, matching: Matching) -> DataFrame:

@@ -58,6 +58,16 @@ def test_verbatim_and_edited_copies_are_found_and_nothing_else(spark):
     assert tuples(kept, "doc_id", "text") == tuples(documents(spark, [*ODD_ROWS, *clean]), "doc_id", "text")
 
 
+def test_every_shortest_excerpt_is_found_even_in_a_passage_that_items_share(spark):
+    shared = prose(50, 30)
+    items = [(number, f"{prose(number, 45)} {shared} {prose(number + 10, 45)}") for number in (51, 52, 53)]
+    words = items[0][1].split()
+    excerpts = [(start, " ".join(words[start : start + 13])) for start in range(len(words) - 12)]
+    too_short = [(1000 + start, text.rpartition(" ")[0]) for start, text in excerpts]
+    kept = drop_contaminated(documents(spark, [*excerpts, *too_short]), benchmark_of(spark, items))
+    assert tuples(kept.select("doc_id", "text"), "doc_id") == too_short
+
+
 def test_a_document_may_copy_more_items_than_one_bundle_holds(spark):
     items = [(number, prose(1000 + number, 12)) for number in range(2 * BUNDLE_ITEMS + 1)]
     docs = documents(spark, [(1, "\n".join(text for _, text in items)), (2, items[-1][1]), (3, prose(3, 50))])
