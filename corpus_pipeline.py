@@ -37,8 +37,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's pieces in sequences of 2048 tokens. A null or empty text takes one token."""
-    return pack_documents(docs, with_ids=False)
+    """Place every document's pieces, with their token ids, in sequences of 2048. A null or empty text is one token."""
+    return pack_documents(docs)
 
 
 STAGES = [
