@@ -46,10 +46,11 @@ def _band_parts(batches: Iterator[pa.RecordBatch], similarity: LineSimilarity, p
     batch, and its own part only gets one entry without a line. So no part grows with a hot bucket's size.
     """
     for batch in batches:
-        chunks = (batch["line"].slice(start, _LINES_AT_ONCE) for start in range(0, len(batch), _LINES_AT_ONCE))
-        buckets = np.concatenate([similarity.buckets(chunk.to_pylist()).ravel() for chunk in chunks])
+        chunks = (batch.slice(start, _LINES_AT_ONCE) for start in range(0, len(batch), _LINES_AT_ONCE))
+        entries = [similarity.entries(chunk["line"].to_pylist(), chunk["line_id"].to_numpy()) for chunk in chunks]
+        buckets, ids = np.concatenate(entries, axis=1)
         order = np.argsort(buckets)
-        buckets, ids = buckets[order], batch["line_id"].to_numpy()[order // similarity.bands]
+        buckets, ids = buckets[order], ids[order]
         known = has_equal_neighbour(buckets)
         markers = np.unique(buckets[known])
         targets = (np.append(buckets + known * buckets[0], markers) >> 16) % parts
@@ -71,7 +72,10 @@ def _bucket_members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """`bucket` and `line_id` for each band in which a line agrees with some other."""
     ship_package(lines.sparkSession)
     parts = lines.count() * similarity.bands // _PART_ENTRIES + 1
-    signed = lines.where(F.length("line") >= similarity.shingle_chars).select("line_id", "line")
+    shortest = min(similarity.shingle_chars, similarity.short_shingle_chars)
+    length = F.length("line")
+    comparable = (length >= similarity.shingle_chars) | length.between(shortest, similarity.short_line_chars)
+    signed = lines.where(comparable).select("line_id", "line")
     packed = signed.mapInArrow(
         partial(_band_parts, similarity=similarity, parts=parts), "part long, buckets array<long>, line_ids array<long>"
     )
@@ -110,15 +114,19 @@ def _in_mixed_buckets(members: DataFrame, stage: Stage) -> DataFrame:
 
 def _loners(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The lines that cannot be like any of the others, because too many of their shingles occur in none of them."""
-    hashed = per_row(texts.sparkSession, similarity.shingle_hashes, "array<long>")
-    sets = texts.select("line_id", hashed("line").alias("hashes")).withColumn("size", F.size("hashes"))
+    hashed = per_row(texts.sparkSession, similarity.shingle_hashes, "array<array<long>>")
+    listed = texts.select("line_id", hashed("line").alias("sets"))
+    sets = listed.select("line_id", F.size("sets").alias("n_sets"), F.posexplode("sets").alias("set_no", "hashes"))
+    owner = ["line_id", "n_sets", "set_no", "size"]
     owners = (
-        sets.select("line_id", "size", F.explode("hashes").alias("hash"))
+        sets.withColumn("size", F.size("hashes"))
+        .select(*owner, F.explode("hashes").alias("hash"))
         .groupBy("hash")
-        .agg(F.min("line_id").alias("line_id"), F.min("size").alias("size"), F.count("*").alias("lines"))
+        .agg(*(F.min(name).alias(name) for name in owner), F.count("*").alias("lines"))
     )
-    private = owners.where("lines = 1").groupBy("line_id", "size").count()
-    return private.where((F.col("size") - F.col("count")) / F.col("size") < similarity.threshold).select("line_id")
+    private = owners.where("lines = 1").groupBy(owner).count()
+    hopeless = private.where((F.col("size") - F.col("count")) / F.col("size") < similarity.threshold)
+    return hopeless.groupBy("line_id", "n_sets").count().where("count = n_sets").select("line_id")
 
 
 def _bridges(members: DataFrame, texts: DataFrame, similarity: LineSimilarity, stage: Stage) -> DataFrame:

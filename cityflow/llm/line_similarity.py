@@ -15,6 +15,17 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
+def _shingle_hashes(line: str, size: int) -> np.ndarray:
+    hashes = np.sort(window_hashes(_code_points(line), size))
+    return np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])
+
+
+def _jaccard(first: str, second: str, size: int) -> float:
+    left, right = ({line[at : at + size] for at in range(len(line) - size + 1)} for line in (first, second))
+    common = len(left & right)
+    return common / (len(left) + len(right) - common)
+
+
 def has_equal_neighbour(ordered: np.ndarray) -> np.ndarray:
     """Which values of a sorted array occur more than once."""
     same = np.zeros(len(ordered) + 1, bool)
@@ -42,6 +53,9 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
 class LineSimilarity:
     """Lines are alike if their sets of `shingle_chars` characters have a Jaccard similarity of `threshold` or more.
 
+    One changed word spoils too many of a short line's shingles. So two lines of at most `short_line_chars` are also
+    alike if their shingles of `short_shingle_chars` are. In very long lines those would be shared by chance.
+
     A pair of similarity s shares no band with probability (1 - s ** rows) ** bands: by default 0.2% at 0.8, and
     three in a million at 0.9. All methods take lines that are at least a shingle long.
     """
@@ -51,43 +65,66 @@ class LineSimilarity:
     bands: int = 12
     rows: int = 4
     seed: int = 0
+    short_shingle_chars: int = 5
+    short_line_chars: int = 256
 
     @cached_property
     def _permutations(self) -> np.ndarray:
         return np.random.default_rng(self.seed).integers(1 << 32, size=(self.bands, self.rows), dtype=np.uint32) | 1
 
-    def buckets(self, lines: list[str]) -> np.ndarray:
-        """A hash of each band of each line's signature, with one row per line."""
+    def _sizes(self, line: str) -> set[int]:
+        """The shingle sizes by which a line is compared."""
+        extra = self.short_shingle_chars if len(line) <= self.short_line_chars else self.shingle_chars
+        return {size for size in (self.shingle_chars, extra) if size <= len(line)}
+
+    def buckets(self, lines: list[str], size: int | None = None) -> np.ndarray:
+        """A hash of each band of each line's signature, with one row per line. `size` defaults to `shingle_chars`."""
+        size = size or self.shingle_chars
         lengths = np.fromiter(map(len, lines), np.int64)
         ends = np.cumsum(lengths)
         # Every second range holds the shingles that would reach from one line into the next.
-        ranges = np.stack([ends - lengths, ends - self.shingle_chars + 1], axis=1).ravel()[:-1]
-        hashes = (window_hashes(_code_points("".join(lines)), self.shingle_chars) >> 32).astype(np.uint32)
+        ranges = np.stack([ends - lengths, ends - size + 1], axis=1).ravel()[:-1]
+        hashes = (window_hashes(_code_points("".join(lines)), size) >> 32).astype(np.uint32)
         minima = np.array([np.minimum.reduceat(hashes * factor, ranges)[::2] for factor in self._permutations.flat])
         buckets = np.arange(self.bands, dtype=np.uint64)[:, None]
         for row in range(self.rows):
             buckets = (buckets * MULTIPLIER + minima[row :: self.rows]) * MULTIPLIER
         return buckets.view(np.int64).T
 
-    def shingle_hashes(self, line: str) -> np.ndarray:
-        """The distinct hashes of a line's shingles."""
-        hashes = np.sort(window_hashes(_code_points(line), self.shingle_chars))
-        return np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])
+    def _by_size(self, lines: list[str]) -> dict[int, list[int]]:
+        places: dict[int, list[int]] = {}
+        for place, line in enumerate(lines):
+            for size in self._sizes(line):
+                places.setdefault(size, []).append(place)
+        return places
+
+    def entries(self, lines: list[str], ids: np.ndarray) -> np.ndarray:
+        """Two rows: the lines' buckets for each of their shingle sizes, and the id of each bucket's line."""
+        found = [
+            (self.buckets([lines[place] for place in places], size).ravel(), ids[places].repeat(self.bands))
+            for size, places in self._by_size(lines).items()
+        ]
+        return np.concatenate(found, axis=1)
+
+    def shingle_hashes(self, line: str) -> list[np.ndarray]:
+        """The distinct hashes of a line's shingles, for each of its shingle sizes."""
+        return [_shingle_hashes(line, size) for size in self._sizes(line)]
 
     def alike(self, first: str, second: str) -> bool:
         """The exact verdict, from the shingles themselves."""
-        size = self.shingle_chars
-        left, right = ({line[at : at + size] for at in range(len(line) - size + 1)} for line in (first, second))
-        common = len(left & right)
-        return common / (len(left) + len(right) - common) >= self.threshold
+        sizes = sorted(self._sizes(first) & self._sizes(second))
+        return any(_jaccard(first, second, size) >= self.threshold for size in sizes)
 
     def bridges(self, members: list[dict]) -> list[tuple[int, int]]:
         """Just enough pairs of `component` to unite all those between which some two of these `line`s are alike."""
         lines = [member["line"] for member in members]
         labels = np.array([member["component"] for member in members])
-        sets = list(map(self.shingle_hashes, lines))
-        sizes, common = np.array(list(map(len, sets))), _overlaps(sets)
-        close = (common / (sizes + sizes[:, None] - common) >= self.threshold) & (labels < labels[:, None])
+        close = np.zeros((len(lines), len(lines)), bool)
+        for size, places in self._by_size(lines).items():
+            sets = [_shingle_hashes(lines[place], size) for place in places]
+            counts, common = np.array(list(map(len, sets))), _overlaps(sets)
+            close[np.ix_(places, places)] |= common / (counts + counts[:, None] - common) >= self.threshold
+        close &= labels < labels[:, None]
         links = []
         for a, b in np.argwhere(close).tolist():
             if labels[a] != labels[b] and self.alike(lines[a], lines[b]):

@@ -1,4 +1,5 @@
 from collections import Counter
+from functools import cache
 
 import pytest
 
@@ -9,14 +10,24 @@ from tests.llm.corpus import ODD_ROWS, components, documents, id_order, prose, w
 from tests.support import tuples
 
 
+@cache
+def shingles(line, size):
+    return {line[at : at + size] for at in range(max(len(line) - size + 1, 1))}
+
+
+def alike(first, second):
+    sizes = (12, 5) if max(len(first), len(second)) <= 256 else (12,)
+    pairs = ((shingles(first, size), shingles(second, size)) for size in sizes)
+    return any(len(a & b) * 9 >= 4 * (len(a) + len(b)) for a, b in pairs)
+
+
 def brute_force(rows):
     split = [(doc_id, (text or "").split("\n")) for doc_id, text in rows]
     first = {}
     for doc_id, lines in sorted(split, key=lambda row: id_order(row[0])):
         for number, line in enumerate(lines):
             first.setdefault(line, (id_order(doc_id), number, line))
-    sets = {line: {line[at : at + 12] for at in range(max(len(line) - 11, 1))} for line in first if line.strip()}
-    groups = components(list(sets), lambda a, b: len(sets[a] & sets[b]) * 9 >= 4 * (len(sets[a]) + len(sets[b])))
+    groups = components([line for line in first if line.strip()], alike)
     staying = {min(map(first.get, group)) for group in groups}
     for doc_id, lines in split:
         gone = [n for n, line in enumerate(lines) if line.strip() and (id_order(doc_id), n, line) not in staying]
@@ -52,10 +63,19 @@ def test_copies_chains_quotations_and_odd_rows_equal_comparing_all_pairs(spark,
     assert result_of(spark, rows) == expected
 
 
-def test_the_threshold_is_exact_and_counts_characters(spark):
-    # 80 shingles of 100 in common, and 79 of 100. Bands of one row make sure that both pairs are compared.
-    first, second = ("".join(chr(start + place) for place in range(111)) for start in (0x1F600, 0x4E00))
-    rows = [(1, first), (2, first[:91]), (3, second), (4, second[:90])]
+def test_short_lines_match_despite_a_changed_word_and_long_ones_not_by_chance(spark):
+    lines = [prose(seed, 16) for seed in range(20)]
+    edited = [line.replace(line.split()[8], line.split()[8][:-1] + "x") for line in lines]
+    lines, edited = ([line[:100] for line in texts] for texts in (lines, edited))
+    rows = [(1, "\n".join(lines)), (2, "\n".join(edited)), (3, prose(30, 100_000)), (4, prose(40, 100_000))]
+    assert sorted((row[0], row[2]) for row in result_of(spark, rows)) == [(1, 0), (2, 20), (3, 0), (4, 0)]
+
+
+@pytest.mark.parametrize(("length", "enough"), [(104, 84), (511, 411)], ids=["short", "long"])
+def test_the_threshold_is_exact_and_counts_characters(spark, length, enough):
+    # 80% of the shingles in common, and one fewer. Bands of one row make sure that both pairs are compared.
+    first, second = ("".join(chr(start + place) for place in range(length)) for start in (0x1F600, 0x4E00))
+    rows = [(1, first), (2, first[:enough]), (3, second), (4, second[: enough - 1])]
     assert sorted(row[0] for row in result_of(spark, rows, LineSimilarity(rows=1)) if row[4]) == [1, 3, 4]
 
 
