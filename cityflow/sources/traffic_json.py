@@ -74,6 +74,7 @@ def document_readings(documents: DataFrame) -> DataFrame:
     nested = "cardinality(try_variant_get(document, '$.fields', 'map<string, variant>')) > 0"
     level = f"IF({nested}, try_variant_get(document, '$.fields'), document)"
     holder = F.expr(f"try_variant_get({level}, '$', 'struct<{declared}>')").cast(f"struct<{numbered}>")
-    holders = with_document(documents, "variant").withColumn("holder", holder)
+    # A generator's result is computed once, however many later filters refer to it.
+    holders = with_document(documents, "variant").withColumn("holder", F.explode(F.array(holder)))
     values = (f"{_first_spelling(name)} AS {name}" for name in READING_VALUES)
     return typed_values(holders.selectExpr("doc_id", "site_id", *values))

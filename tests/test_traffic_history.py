@@ -9,6 +9,8 @@ import pytest
 from cityflow.jobs.traffic import HISTORY
 from cityflow.plans import jobs, traffic
 from cityflow.schema import READING_KEY
+from cityflow.sources.tables import read_table
+from cityflow.sources.traffic_json import document_readings
 from cityflow.traffic.cleaning import usable_readings
 from cityflow.traffic.history import consolidated
 from tests.support import assert_same_rows, at, frame, records, tuples
@@ -58,3 +60,8 @@ def test_the_history_equals_going_through_the_sources_in_order_also_after_a_stop
         jobs.traffic_history_job(spark, small_dir, warehouse.root.path)
     history = jobs.traffic_history_job(spark, small_dir, warehouse.root.path).toArrow()
     assert_same_rows(history, pa.Table.from_pylist(expected, history.schema))
+
+
+def test_cleaning_does_not_unpack_a_document_again(spark, small_dir, capsys):
+    usable_readings(document_readings(read_table(spark, small_dir, "traffic_documents"))).explain()
+    assert capsys.readouterr().out.count("MapType(StringType,VariantType") == 1
