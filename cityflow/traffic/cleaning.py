@@ -1,6 +1,6 @@
 """From stored readings to clean ones."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,9 +50,15 @@ def by_id(readings: DataFrame) -> DataFrame:
     return readings.repartition("reading_id")
 
 
-def clean_readings(readings: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
-    """The usable readings, one row per `reading_id`. Only the ids and `columns` are read and shuffled."""
-    return usable_readings(readings).selectExpr("reading_id", "site_id", *columns).distinct()
+def clean_readings(
+    readings: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS, arrange: Callable[[DataFrame], DataFrame] = by_id
+) -> DataFrame:
+    """The usable readings, one row per `reading_id`. Only the ids and `columns` are read and shuffled.
+
+    Copies are looked for after the shuffle, so that no task holds all the rows that it reads from the files.
+    `arrange` is that shuffle. A caller can choose one that also serves its next step; the rows are the same.
+    """
+    return arrange(usable_readings(readings).selectExpr("reading_id", "site_id", *columns)).distinct()
 
 
 def clean_records(records: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from cityflow.sources.tables import read_table
 from cityflow.traffic import cleaning
 
 
-@pytest.mark.parametrize("step", [cleaning.cleaning_outcomes])
+@pytest.mark.parametrize("step", [cleaning.cleaning_outcomes, cleaning.clean_readings])
 def test_copies_are_looked_for_after_a_single_shuffle(spark, small_dir, capsys, step):
     step(read_table(spark, small_dir, "traffic_readings")).explain()
     after, before = capsys.readouterr().out.split("Exchange")
