@@ -10,12 +10,12 @@ from cityflow.jobs import stage
 from cityflow.jobs.mirror import mirror
 from cityflow.jobs.progress import unprocessed, with_ids
 from cityflow.operators.checks import require_rows
-from cityflow.operators.joins import join_facts
 from cityflow.operators.merging import new_rows
 from cityflow.operators.ranking import first_per_group
 from cityflow.schema import READING_KEY
 from cityflow.sources.traffic_json import response_records
 from cityflow.storage.database import Database
+from cityflow.storage.folders import staged
 from cityflow.storage.tables import Table
 from cityflow.storage.warehouse import Warehouse
 from cityflow.traffic.cleaning import clean_readings
@@ -79,11 +79,17 @@ def ingest(warehouse: Warehouse, responses: DataFrame, initial_readings: DataFra
     return inserted
 
 
+def _by_time(readings: DataFrame) -> DataFrame:
+    """Ranges of time bring together both the copies of a reading and the rows of a table's partition."""
+    return readings.repartitionByRange("obs_ts", "reading_id")
+
+
 def refresh_clean_layer(store: Table, clean: Table) -> None:
     """Clean what was written to the store since the last time, and check that the layer is not empty."""
     cleaned_up_to, version = clean.notes().get("store_version"), store.version()
     if cleaned_up_to != version:
-        clean.insert_new(clean_readings(store.read(since=cleaned_up_to)), ["reading_id"], store_version=version)
+        cleaned = clean_readings(store.read(since=cleaned_up_to), arrange=_by_time)
+        clean.insert_new(cleaned, ["reading_id"], arranged=True, store_version=version)
     require_rows(clean.read(), "clean traffic layer")
 
 
@@ -91,22 +97,24 @@ def publish(clean: Table, published: Table, report: DataFrame) -> None:
     """Append the clean readings of passing sites that are not published yet.
 
     Counts per site and partition show where some are missing, and only those partitions are compared by id.
+    The passing sites are written first: knowing their size, Spark need not shuffle the readings to select them.
     """
 
-    def of_passing_sites(readings: DataFrame, spread_by: str) -> DataFrame:
-        passing = report.where("verdict = 'pass'").select("site_id")
-        return join_facts(readings, passing, ["site_id"], [spread_by], "left_semi").select(readings.columns)
-
     def counts(table: Table) -> DataFrame:
         return table.read().groupBy("site_id", clean.partition().alias("part")).count()
 
-    if not published.exists():
-        published.append(of_passing_sites(clean.read(), "reading_id"))
-        return
-    behind = of_passing_sites(counts(clean), "part").subtract(counts(published)).select("part").distinct()
-    if partitions := {name for (name,) in behind.collect()}:
-        due = of_passing_sites(clean.read(partitions), "reading_id")
-        published.append(new_rows(due, published.read(published.partitions_of(due)), ["reading_id"]))
+    with staged(report.where("verdict = 'pass'").select("site_id")) as passing:
+
+        def of_passing_sites(readings: DataFrame) -> DataFrame:
+            return readings.join(passing, "site_id", "left_semi").select(readings.columns)
+
+        if not published.exists():
+            published.append(of_passing_sites(clean.read()))
+            return
+        behind = of_passing_sites(counts(clean)).subtract(counts(published)).select("part").distinct()
+        if partitions := {name for (name,) in behind.collect()}:
+            due = of_passing_sites(clean.read(partitions))
+            published.append(new_rows(due, published.read(published.partitions_of(due)), ["reading_id"]))
 
 
 def hourly_run(
