@@ -1,5 +1,7 @@
 """The pressure score: pollution combined with measured or estimated traffic."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,9 +37,13 @@ PRESSURE_COLUMNS = (
 _EXTREMES = {"shortest_travel_time": "travel_time", "longest_travel_time": "travel_time", "last_ts": "obs_ts"}
 
 
-def _traffic_hours(readings: DataFrame) -> DataFrame:
+def _by_hour(readings: DataFrame) -> DataFrame:
+    return readings.repartition("site_id", "hour_ts")
+
+
+def _traffic_hours(readings: DataFrame, arrange: Callable[[DataFrame], DataFrame] = _by_hour) -> DataFrame:
     """The `hourly_means` of the clean readings, with the time of each hour's latest one as `last_ts`."""
-    return hourly_means(clean_readings(readings, (*SCORE_COLUMNS, "obs_ts")), last_ts="max(obs_ts)")
+    return hourly_means(clean_readings(readings, (*SCORE_COLUMNS, "obs_ts"), arrange), last_ts="max(obs_ts)")
 
 
 def _site_history(usable: DataFrame, traffic: DataFrame) -> DataFrame:
@@ -101,4 +107,4 @@ def current_situation(hours: DataFrame, readings: DataFrame) -> DataFrame:
     single = usable_readings(readings).select("site_id", "hour_ts", *named(**_EXTREMES))
     asking = checkpointed(_estimated(last_per_group(usable, ["site_id"], ["obs_ts"]), usable, single))
     wanted = readings.withColumn("hour_ts", floor_hour("obs_ts")).join(asking, ["site_id", "hour_ts"], "left_semi")
-    return _score(asking, _traffic_hours(wanted))
+    return _score(asking, _traffic_hours(wanted, lambda joined: joined))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cityflow.operators.joins import join_facts
 from cityflow.plans.catalog import all_queries, queries_of
+from cityflow.risk import pressure
 from cityflow.risk.pressure import scored_history
 from cityflow.schema import MEASURES
 from tests.support import at, frame
@@ -89,6 +90,12 @@ def test_scoring_the_history_scans_the_readings_once(spark, small_dir):
     assert scanned.value == readings.count()
 
 
+def test_one_shuffle_both_cleans_the_readings_and_averages_their_hours(spark, small_dir, monkeypatch, capsys):
+    monkeypatch.setattr(pressure, "checkpointed", lambda rows: rows.explain() or rows)
+    scored_history(*(spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("env_hours", "traffic_readings")))
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 # A small table behaves like a large one under these settings.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
