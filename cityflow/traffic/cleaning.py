@@ -1,5 +1,6 @@
 """From stored readings to clean ones."""
 
+import math
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,9 @@ TOP_SPEED = 130
 
 CLEAN_COLUMNS = (*READING_VALUES, "hour_ts")
 
+# A task looks for copies among at most about so many readings, all of which it holds in memory.
+TASK_READINGS = 500_000
+
 
 def _plausible(readings: DataFrame) -> DataFrame:
     return (
@@ -46,7 +50,13 @@ def usable_readings(readings: DataFrame) -> DataFrame:
 
 
 def by_id(readings: DataFrame) -> DataFrame:
-    """The readings spread evenly over tasks, with all copies of one in the same task."""
+    """The readings spread evenly over tasks, with all copies of one in the same task.
+
+    They are counted first: Spark merges the session's shuffle partitions if they are too small, but never splits them.
+    """
+    tasks = math.ceil(readings.count() / TASK_READINGS)
+    if tasks > int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return readings.repartition(tasks, "reading_id")
     return readings.repartition("reading_id")
 
 

@@ -3,7 +3,7 @@ from functools import cache
 
 import pytest
 
-from cityflow.llm import line_dedup
+from cityflow.llm import line_dedup, line_similarity
 from cityflow.llm.line_dedup import dedup_lines
 from cityflow.llm.line_similarity import LineSimilarity
 from tests.llm.corpus import ODD_ROWS, components, documents, id_order, prose, with_changes
@@ -79,5 +79,22 @@ def test_the_threshold_is_exact_and_counts_characters(spark, length, enough):
     assert sorted(row[0] for row in result_of(spark, rows, LineSimilarity(rows=1)) if row[4]) == [1, 3, 4]
 
 
+@pytest.mark.parametrize("hash_bits", [12, 6])
+def test_sketches_rule_out_no_alike_pair_however_many_hashes_collide(monkeypatch, hash_bits):
+    monkeypatch.setattr(line_similarity, "_SKETCH_HASH_BITS", hash_bits)
+    lines = [prose(1, 400)[:length] for length in (5, 6, 11, 12, 84, 83, 104, 256, 257, 410, 411, 511)]
+    lines += ["ab" * 10, "ab" * 200, "ba" * 3000, prose(2, 3000), with_changes(prose(2, 3000), 40)]
+    firsts, seconds = [line for line in lines for _ in lines], lines * len(lines)
+    assert LineSimilarity().each_alike(firsts, seconds).tolist() == list(map(alike, firsts, seconds))
+
+
+def test_lines_that_only_share_a_passage_are_told_apart_without_listing_their_shingles(monkeypatch):
+    for name in ("_jaccard", "_shingle_hashes"):
+        monkeypatch.setattr(line_similarity, name, lambda *_: pytest.fail("the shingles were listed"))
+    lines = [f"{prose(1, 40)} {prose(seed, 20)}" for seed in range(2, 60)]
+    assert not LineSimilarity().bridges([{"component": number, "line": line} for number, line in enumerate(lines)])
+    assert not LineSimilarity().each_alike(lines[1:], lines[:-1]).any()
+
+
 def test_no_rows(spark):
     assert not result_of(spark, [])

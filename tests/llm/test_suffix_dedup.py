@@ -61,6 +61,20 @@ def test_passages_periodic_texts_and_odd_rows_equal_counting_all_windows(spark,
     assert result_of(spark, rows, crowded=crowded) == Counter(brute_force(rows, 200))
 
 
+def test_crowded_periodic_texts_are_not_cut_into_a_row_for_every_byte(spark, monkeypatch):
+    cut, made = suffix_dedup._cut, []
+
+    def counted_cut(*arguments):
+        pieces = cut(*arguments)
+        made.append(pieces.count())
+        return pieces
+
+    monkeypatch.setattr(suffix_dedup, "_cut", counted_cut)
+    rows = [(number, f"{number}{'yes no ' * (60 + number)}{number}") for number in range(30)]
+    assert result_of(spark, rows, crowded=2) == Counter(brute_force(rows, 200))
+    assert len(made) == 3 and max(made) < 30 * len(rows)
+
+
 def test_short_windows_over_two_letters(spark):
     draw = random.Random(2)
     rows = [(number, "".join(draw.choices("ab", k=draw.randrange(120)))) for number in range(40)]

@@ -1,7 +1,9 @@
 """Cleaning never keeps all rows of an input split in one task's memory."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from cityflow.schema import READING_NUMBERS
 from cityflow.sources.tables import read_table
 from cityflow.traffic import cleaning
 
@@ -11,3 +13,14 @@ def test_copies_are_looked_for_after_a_single_shuffle(spark, small_dir, capsys,
     step(read_table(spark, small_dir, "traffic_readings")).explain()
     after, before = capsys.readouterr().out.split("Exchange")
     assert "Aggregate" in after and "Aggregate" not in before
+
+
+@pytest.mark.parametrize("count", [10_000, 30_000])
+def test_more_readings_make_more_tasks_instead_of_larger_ones(spark, monkeypatch, count):
+    monkeypatch.setattr(cleaning, "TASK_READINGS", 500, raising=False)
+    values = ("1L AS site_id", "timestamp_seconds(0) AS obs_ts", "'heavy' AS status")
+    numbers = (f"9D AS {name}" for name in READING_NUMBERS)
+    twice = spark.range(2 * count).selectExpr(f"id % {count} AS reading_id", *values, *numbers)
+    tasks = cleaning.clean_readings(twice, ["avg_speed"]).select(F.spark_partition_id().alias("task"))
+    sizes = tasks.toPandas().task.value_counts()
+    assert sizes.sum() == count and sizes.max() <= 500

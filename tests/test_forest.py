@@ -2,8 +2,13 @@
 
 import time
 
+import pytest
+from pyspark.sql import functions as F
+
+from cityflow.learning import forest
+from cityflow.learning.evaluation import measure
 from cityflow.learning.forest import Forest
-from cityflow.schema import HOUR_KEY, MODEL_VARIABLES
+from cityflow.schema import HOUR_KEY, MODEL_VARIABLES, TARGET
 
 
 def test_forests_that_fill_the_cores_are_fitted_one_at_a_time(spark, monkeypatch):
@@ -20,3 +25,23 @@ def test_forests_that_fill_the_cores_are_fitted_one_at_a_time(spark, monkeypatch
     numbers = spark.range(spark.sparkContext.defaultParallelism * 100_000)
     rows = numbers.selectExpr(*(f"id AS {name}" for name in (*HOUR_KEY, *MODEL_VARIABLES)))
     assert Forest().fit_each(rows, ["true"] * 3) == [1, 1, 1]
+
+
+def test_small_passes_over_cached_rows_give_the_same_forest(spark, monkeypatch):
+    values = (f"double(pmod(xxhash64(id, '{name}'), 50)) AS {name}" for name in MODEL_VARIABLES)
+    rows = spark.range(1000).selectExpr(*(f"id AS {name}" for name in HOUR_KEY), *values)
+    assert forest.statistics_mb(1000, cores=1) < forest.statistics_mb(10**8, cores=12)
+    models = Forest(trees=30).fit_each(rows, ["true"])
+    monkeypatch.setattr(forest, "CACHED_ROWS", 0)
+    small, large = measure(rows, models + Forest(trees=30).fit_each(rows, ["true"]), ["true"] * 2)
+    assert vars(small) == pytest.approx(vars(large), rel=1e-12)
+
+
+def test_a_fold_model_predicts_only_the_rows_that_it_is_measured_on(spark):
+    class OnlyFor(str):
+        def transform(self, dataset):
+            return dataset.withColumn("prediction", F.expr(f"IF({self}, 1D, raise_error('a row of another fold'))"))
+
+    rows = spark.range(10).selectExpr("id", f"3D AS {TARGET}")
+    errors = measure(rows, [OnlyFor("id <= 3"), OnlyFor("id > 3")], ["id < 4", "id >= 4"])
+    assert [(own.n_rows, own.mae) for own in errors] == [(4, 2), (6, 2)]
