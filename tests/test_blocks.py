@@ -1,8 +1,12 @@
 """How the learners' rows are laid out over tasks."""
 
+import math
+
 import pytest
 
+from cityflow.learning import comparison
 from cityflow.learning.blocks import TASK_ROWS, task_count, to_blocks
+from cityflow.learning.evaluation import Assessment, Errors
 
 
 def test_more_rows_make_the_tasks_of_a_pass_larger_before_they_add_any(spark):
@@ -13,3 +17,16 @@ def test_more_rows_make_the_tasks_of_a_pass_larger_before_they_add_any(spark):
 @pytest.mark.parametrize(("count", "tasks"), [(1, 1), (120_000, 3), (15_000_000, 12), (90_000_000, 48)])
 def test_tasks_are_bounded_and_come_in_full_waves(count, tasks):
     assert task_count(count, cores=12) == tasks and count / tasks <= TASK_ROWS
+
+
+def test_boosters_that_are_compared_divide_the_cores_among_them(spark, monkeypatch):
+    cores, tasks = spark.sparkContext.defaultParallelism, []
+
+    def lay_out(learner, rows):
+        tasks.append(to_blocks(rows, cores * 100_000).getNumPartitions())
+        return Assessment(None, Errors(), [])
+
+    monkeypatch.setattr(comparison, "assess", lay_out)
+    comparison.compare(spark.range(1).toDF("draw"), ["boosted_trees", "leafwise_boosting", "ordered_boosting"])
+    comparison.compare(spark.range(1).toDF("draw"), ["neural_network"])
+    assert tasks == [math.ceil(cores / 3)] * 3 + [cores]
