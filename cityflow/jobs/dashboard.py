feeds_to_dashboard_run: stop shuffling rows that need not move

Symptom: feeds_to_dashboard_run wrote and read 2,191 MB of shuffle for 0.09 GB of input.
Evidence: 614 MB rebalanced first loads and the first publication although each task held only a few weeks, 105 MB joined is_new back to the history, 100 MB moved site ranges hour by hour, and 143 MB took hours with their derived features through the search for new ones.
Fix: Those writes stay in place when the files come out few and large enough, with one open file per partition instead of a sort (this sets spark.sql.maxConcurrentOutputFileWriters if the session has not); is_new is written with the scored history; ranges are reduced per site; features are derived after the search.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3085 -> 2562 s, shuffle 22.61 -> 11.43 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 7.04 GB, longest task 20 -> 30 s, peak JVM execution memory of a task 1292 -> 1292 MB; at 6 GB of input CPU 13900 -> 10903 s, shuffle 140.16 -> 70.86 GB, spill 14.27 -> 0.55 GB, read 43.41 -> 45.08 GB, longest task 43 -> 32 s, peak JVM execution memory of a task 1376 -> 879 MB; with hot keys, at 1 GB of input CPU 3103 -> 2673 s, shuffle 21.90 -> 11.17 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 7.08 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 1292 -> 1292 MB.

@@ -1,5 +1,6 @@
 """The tables behind a dashboard, and its download."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,13 +17,19 @@ PERIOD_EXPORT = "env_period_csv"
 
 
 def refresh(
-    warehouse: Warehouse, hours: DataFrame, readings: DataFrame, first: date | None = None, last: date | None = None
+    warehouse: Warehouse,
+    hours: DataFrame,
+    readings: DataFrame,
+    first: date | None = None,
+    last: date | None = None,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Replace the scored history and each site's current situation, and return the latter.
 
     The dates choose the hours that are shown. They never change a score, which rests on the whole history.
+    The history also keeps the `carried` columns of the hours.
     """
-    shown = scored_history(hours, readings).where(within_dates("obs_ts", first, last))
+    shown = scored_history(hours, readings, carried).where(within_dates("obs_ts", first, last))
     history = warehouse.output(HISTORY).write_parquet(shown)
     headline = history.select(
         *HOUR_KEY,

@@ -21,7 +21,8 @@ def feeds_to_dashboard(
     """Run both chains, refresh the dashboard from what they wrote, and return the scored history.
 
     The chains run side by side. If one fails the other still finishes, but the dashboard stays as it was. Scores
-    rest on the clean layer, which also holds the sites that fail the gate. `is_new` marks the appended hours.
+    rest on the clean layer, which also holds the sites that fail the gate. `is_new` marks the appended hours that
+    have a whole key. It is written with the history, which therefore needs no join to the feature table.
     """
     chains = [
         lambda: traffic.hourly_run(warehouse, sites, responses, initial_readings),
@@ -29,9 +30,8 @@ def feeds_to_dashboard(
     ]
     in_parallel(warehouse.spark, lambda chain: chain(), chains)
     features, clean = (warehouse.table(name).read() for name in (environment.FEATURES_TABLE, traffic.CLEAN))
+    is_new = "appended AND site_id IS NOT NULL AND obs_ts IS NOT NULL AS is_new"
     with stage("refresh dashboard"):
-        dashboard.refresh(warehouse, features.select(*HOUR_KEY, *MEASURES), clean)
+        dashboard.refresh(warehouse, features.selectExpr(*HOUR_KEY, *MEASURES, is_new), clean, carried=["is_new"])
     history = warehouse.spark.read.parquet(warehouse.output(dashboard.HISTORY).path())
-    appended = features.where("appended").selectExpr(*HOUR_KEY, "appended AS is_new")
-    marked = history.join(appended, list(HOUR_KEY), "left").fillna(False, "is_new")
-    return marked.select(*HOUR_KEY, "is_new", *PRESSURE_COLUMNS)
+    return history.select(*HOUR_KEY, "is_new", *PRESSURE_COLUMNS)

@@ -1,7 +1,7 @@
 """The daily environment chain: upsert the feeds, extend the feature table, check it, and compare models."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -121,10 +121,13 @@ def reload_sites(warehouse: Warehouse, weather: DataFrame, air: DataFrame, initi
     return store
 
 
-def _append_features(features: Table, hours: DataFrame, **notes: str | None) -> None:
-    marked = hours.withColumn("appended", F.lit(True))
+def _append_features(
+    features: Table, hours: DataFrame, complete: Callable[[DataFrame], DataFrame] = lambda new: new, **notes: str | None
+) -> None:
+    """Append the hours that the table lacks. The columns that `complete` adds stay out of the search for them."""
     if features.exists():
-        marked = new_rows(marked, features.read(features.partitions_of(hours)), HOUR_KEY)
+        hours = new_rows(hours, features.read(features.partitions_of(hours)), HOUR_KEY)
+    marked = complete(hours).withColumn("appended", F.lit(True))
     log.info("appended %d hours to the feature table", features.append(marked, **notes).count())
 
 
@@ -168,7 +171,7 @@ def update_features(
     with stage("extend features"):
         features = feature_table(warehouse, initial_hours)
         rewritten = store.read(since=features.notes().get("store_version")).select(*_STORED)
-        _append_features(features, with_model_features(rewritten), store_version=store.version())
+        _append_features(features, rewritten, with_model_features, store_version=store.version())
         if database:
             mirror(warehouse, FEATURES_TABLE, HOUR_KEY, database)
     with stage("check features"):

@@ -109,7 +109,8 @@ def publish(clean: Table, published: Table, report: DataFrame) -> None:
             return readings.join(passing, "site_id", "left_semi").select(readings.columns)
 
         if not published.exists():
-            published.append(of_passing_sites(clean.read()))
+            due = of_passing_sites(clean.read())
+            published.append(due, arranged=published.is_arranged(due))
             return
         behind = of_passing_sites(counts(clean)).subtract(counts(published)).select("part").distinct()
         if partitions := {name for (name,) in behind.collect()}:

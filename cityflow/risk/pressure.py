@@ -1,6 +1,6 @@
 """The pressure score: pollution combined with measured or estimated traffic."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,25 +47,21 @@ def _traffic_hours(readings: DataFrame, arrange: Callable[[DataFrame], DataFrame
 
 
 def _site_history(usable: DataFrame, traffic: DataFrame) -> DataFrame:
-    """All that scoring needs from a site's whole history, in one aggregation over both inputs.
+    """All that scoring needs from a site's whole history.
 
     That is the range of each scaled value, the latest reading, and the `fallback_hour`: the latest traffic
     hour of a site whose traffic never meets its environment hours. `traffic` has the extremes of whole hours or
     of single readings. Copied rows change nothing.
     """
     air = usable.select("site_id", floor_hour("obs_ts").alias("hour_ts"), *SCALED_MEASURES)
-    hours = (
-        air.unionByName(traffic.select("site_id", "hour_ts", *_EXTREMES), allowMissingColumns=True)
-        .groupBy("site_id", "hour_ts")
-        .agg(
-            *aggregates(SCALED_MEASURES, "min", "max"),
-            *named(travel_time_min="min(shortest_travel_time)", travel_time_max="max(longest_travel_time)"),
-            *named(last_ts="max(last_ts)", meets="count(nitrogen_dioxide) > 0 AND count(longest_travel_time) > 0"),
-        )
-    )
-    ranged = (*SCALED_MEASURES, "travel_time")
-    return hours.groupBy("site_id").agg(
-        *named(**{f"{name}_{end}": f"{end}({name}_{end})" for name in ranged for end in ("min", "max")}),
+    both = air.unionByName(traffic.select("site_id", "hour_ts", *_EXTREMES), allowMissingColumns=True)
+    # Only this question goes by hour. The ranges are reduced per site before they are shuffled.
+    meets = "count(nitrogen_dioxide) > 0 AND count(longest_travel_time) > 0"
+    meetings = both.groupBy("site_id", "hour_ts").agg(*named(meets=meets)).where("meets")
+    history = both.unionByName(meetings, allowMissingColumns=True)
+    return history.groupBy("site_id").agg(
+        *aggregates(SCALED_MEASURES, "min", "max"),
+        *named(travel_time_min="min(shortest_travel_time)", travel_time_max="max(longest_travel_time)"),
         *named(traffic_last_ts="max(last_ts)"),
         floor_hour("IF(bool_or(meets), NULL, max(last_ts))").alias("fallback_hour"),
     )
@@ -77,7 +73,7 @@ def _estimated(chosen: DataFrame, usable: DataFrame, traffic: DataFrame) -> Data
     return estimated.withColumn("hour_ts", floor_hour("coalesce(fallback_hour, obs_ts)"))
 
 
-def _score(asking: DataFrame, traffic: DataFrame) -> DataFrame:
+def _score(asking: DataFrame, traffic: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     # All hours of a site with a fallback ask for the same traffic hour, so this key can be hot too.
     joined = join_facts(asking, traffic, ["site_id", "hour_ts"], ["obs_ts"], salts=1)
     source = first_that_applies({"proxy": "own_points IS NULL", "real": "fallback_hour IS NULL"}, otherwise="recent")
@@ -86,19 +82,19 @@ def _score(asking: DataFrame, traffic: DataFrame) -> DataFrame:
         joined.withColumns({"traffic_score": F.coalesce(hour_score(), "traffic_proxy_score"), "traffic_source": source})
         .withColumn("pressure_score", clip(total, 0, 100))
         .withColumns({"risk_level": risk_level("pressure_score"), "risk_label": risk_label("pressure_score")})
-        .selectExpr(*HOUR_KEY, *MEASURES, *PRESSURE_COLUMNS, "risk_label", "traffic_last_ts")
+        .selectExpr(*HOUR_KEY, *MEASURES, *PRESSURE_COLUMNS, "risk_label", "traffic_last_ts", *carried)
     )
 
 
-def scored_history(hours: DataFrame, readings: DataFrame) -> DataFrame:
-    """Every usable environment hour with its measures, scores and risk classes.
+def scored_history(hours: DataFrame, readings: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Every usable environment hour with its measures, scores and risk classes, and its `carried` columns.
 
     `traffic_source` says where the traffic score comes from: `real` from the readings of the same hour,
     `recent` from the latest readings of a site whose hours never meet, `proxy` from the estimate.
     The readings are scanned once: their hourly means also give each site's history.
     """
     usable, traffic = usable_hours(hours), checkpointed(_traffic_hours(readings))
-    return _score(_estimated(usable, usable, traffic), traffic)
+    return _score(_estimated(usable, usable, traffic), traffic, carried)
 
 
 def current_situation(hours: DataFrame, readings: DataFrame) -> DataFrame:

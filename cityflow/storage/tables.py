@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cityflow.functions import named
 from cityflow.functions.calendar import DAY_SECONDS
 from cityflow.operators.frames import small_frame
 from cityflow.operators.merging import new_rows
@@ -16,6 +17,11 @@ from cityflow.storage.outputs import Output
 UNPARTITIONED = "'all'"
 _PART = "part"
 
+# Rows are written without a shuffle if no task needs more open files, and the files average at least so many rows.
+OPEN_FILES = 16
+FILE_ROWS = 20_000
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def by_period(instant: str, days: int) -> str:
     """A partitioning into periods of some days, each named by its first date."""
@@ -26,6 +32,10 @@ def _partitions_in(version: Folder) -> list[str]:
     return [entry.removeprefix(f"{_PART}=") for entry in version.names() if entry.startswith(f"{_PART}=")]
 
 
+def _open_files(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(_OPEN_FILES_SETTING, str(OPEN_FILES)))
+
+
 class Table:
     """Files that Spark writes with `partitionBy`, plus a list of the folders that are current.
 
@@ -64,6 +74,17 @@ class Table:
         """The partitions that the rows belong in."""
         return {name for (name,) in rows.select(self.partition()).distinct().collect()}
 
+    def is_arranged(self, rows: DataFrame) -> bool:
+        """Whether the tasks that hold the rows can write them as they are, without making many or tiny files.
+
+        Finding out takes a pass over the partitioning column, so it is meant for rows that come from files.
+        """
+        placed = rows.select(*named(task="spark_partition_id()", period=self._state()["partition_by"]))
+        files = placed.groupBy("task", "period").count()
+        tasks = files.groupBy("task").agg(*named(files="count(*)", n_rows="sum(count)"))
+        most, n_files, n_rows = tasks.agg(F.max("files"), F.sum("files"), F.sum("n_rows")).first()
+        return bool(n_rows) and most <= _open_files(rows) and n_files <= max(most, n_rows / FILE_ROWS)
+
     def read(self, partitions: Collection[str] | None = None, since: str | None = None) -> DataFrame:
         """The current rows, or only those in some partitions or written after some version."""
         state = self._output.record()
@@ -98,6 +119,10 @@ class Table:
         kept = {} if replaced is None else {k: v for k, v in state["partitions"].items() if k not in replaced}
         if replaced is not None and "schema" in state:
             rows = rows.to(StructType.fromJson(state["schema"]))
+        if arranged:
+            # With a file open per partition, a task need not sort its rows. The setting is never taken back, as
+            # that would break a write that another thread has already planned without the sort.
+            rows.sparkSession.conf.set(_OPEN_FILES_SETTING, _open_files(rows))
         placed = rows.select("*", self.partition())
         writer = (placed if arranged else placed.hint("rebalance", _PART)).write.partitionBy(_PART)
 
@@ -115,11 +140,13 @@ class Table:
     def create_if_missing(self, rows: DataFrame) -> None:
         """Start the table from these rows, unless it exists."""
         if not self.exists():
-            self.replace(rows)
+            self.replace(rows, arranged=self.is_arranged(rows))
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, **notes: Any) -> None:
-        """Put the rows in the place of the whole table, or of some partitions."""
-        self._write(rows, partitions, notes)
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, *, arranged: bool = False, **notes: Any
+    ) -> None:
+        """Put the rows in the place of the whole table, or of some partitions. `arranged` is as for `append`."""
+        self._write(rows, partitions, notes, arranged)
 
     def append(self, rows: DataFrame, *, arranged: bool = False, **notes: Any) -> DataFrame:
         """Add the rows, creating the table if need be, and return them as read back.

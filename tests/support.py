@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from cityflow.schema import TABLES
+from cityflow.schema import MEASURES, TABLES
 
 MONDAY = datetime(2025, 3, 31, tzinfo=UTC)
 NAN, INF = math.nan, math.inf
@@ -49,6 +49,12 @@ def feed_response(run_id: int, fetched: float, values: Mapping[float, float], me
     return run_id, 1, at(fetched), json.dumps({"hourly": hourly})
 
 
+def full_response(run_id: int | None, site_id: int | None, values: Mapping[float, float | None]) -> tuple:
+    """A row that is valid in either feed, in which all measures have the same value by hour."""
+    hourly = {"time": [at(hour).isoformat() for hour in values]} | dict.fromkeys(MEASURES, list(values.values()))
+    return run_id, site_id, at(0), json.dumps({"hourly": hourly})
+
+
 def write_table(folder: Path, name: str, rows: Iterable[Mapping | tuple]) -> None:
     pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
 
