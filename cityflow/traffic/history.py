traffic_history_job: remove copies and pick winners in one shuffle

Symptom: traffic_history_job wrote and read 533 MB of shuffle for 0.07 GB of input.
Evidence: Stored and feed rows moved twice in full, 230 MB to remove copies and then within 304 MB to group by site, time and route.
Fix: One shuffle and one sort by that key now serve both steps. A count over a fixed number of key buckets finds keys too crowded for one task, and only those keep the two shuffles; the parsed sources are checkpointed so that counting parses nothing twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1368 -> 1140 s, shuffle 5.67 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.62 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 705 -> 235 MB; at 6 GB of input CPU 5968 -> 5130 s, shuffle 35.01 -> 15.16 GB, spill 6.62 -> 0.00 GB, read 9.22 -> 10.33 GB, longest task 56 -> 67 s, peak JVM execution memory of a task 1007 -> 268 MB; with hot keys, at 1 GB of input CPU 1328 -> 1241 s, shuffle 5.54 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.65 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 705 -> 235 MB.

@@ -2,19 +2,25 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityflow.functions import named
-from cityflow.schema import READING_KEY
+from cityflow.functions.calendar import floor_hour
+from cityflow.schema import READING_KEY, READING_NUMBERS, READING_VALUES
 from cityflow.sources.traffic_csv import file_readings
 from cityflow.sources.traffic_json import document_readings, response_records
-from cityflow.traffic.cleaning import CLEAN_COLUMNS, usable_readings
+from cityflow.storage.folders import checkpointed
+from cityflow.traffic.cleaning import usable_readings
 
 # The sources, most trusted first.
 SOURCES = ("store", "feed", "document", "file")
 
-_VALUES = tuple(name for name in CLEAN_COLUMNS if name not in READING_KEY)
+_VALUES = tuple(name for name in READING_VALUES if name not in READING_KEY)
+_COPIES_COUNT_ONCE = f"trust IN ({SOURCES.index('store')}, {SOURCES.index('feed')})"
+
+# Crowded keys are found by counting rows in so many buckets of keys, however large the input is.
+KEY_BUCKETS = 8192
 
 
 def _candidates(readings: DataFrame, source: str, origin: str, position: str = "0") -> DataFrame:
@@ -22,26 +28,59 @@ def _candidates(readings: DataFrame, source: str, origin: str, position: str = "
     return usable_readings(readings).select(*READING_KEY, *_VALUES, *provenance)
 
 
+def _unsigned_zeros(readings: DataFrame) -> DataFrame:
+    """-0.0 as 0.0, so that it does not matter which of two equal rows is kept."""
+    return readings.withColumns({name: F.col(name) + 0.0 for name in READING_NUMBERS})
+
+
+def _is_crowded(offers: DataFrame) -> Column:
+    """Whether a row's key lies in a bucket that alone would fill over half of an average task."""
+    bucket = F.pmod(F.hash(*READING_KEY), F.lit(KEY_BUCKETS))
+    sizes = dict(offers.groupBy(bucket).count().collect())
+    tasks = int(offers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = sum(sizes.values()) * (1 / KEY_BUCKETS + 1 / (2 * tasks))
+    return bucket.isin([number for number, size in sizes.items() if size > limit])
+
+
+def _without_copies_by_key(offers: DataFrame) -> DataFrame:
+    """Remove copies in a shuffle and a sort that also serve a grouping by key."""
+    place = F.row_number().over(Window.partitionBy(*offers.columns).orderBy("trust"))
+    numbered = offers.repartition(*READING_KEY).withColumn("copy", place)
+    return numbered.where(f"copy = 1 OR NOT {_COPIES_COUNT_ONCE}").drop("copy")
+
+
+def _without_copies_spread(offers: DataFrame) -> DataFrame:
+    """Remove copies while leaving each key's rows spread over all tasks."""
+    return offers.where(_COPIES_COUNT_ONCE).distinct().unionByName(offers.where(f"NOT {_COPIES_COUNT_ONCE}"))
+
+
 def consolidated(stored: DataFrame, responses: DataFrame, documents: DataFrame, files: DataFrame) -> DataFrame:
     """One clean reading per site, time and route, with its `source` and the `origin_id` that it has there.
 
     Candidates are cleaned first, so an unusable one never hides a usable one. The most trusted source wins, then
     the smallest id, then the first place in a response or file. `candidates` and `sources` say what competed;
     copies of a stored row or of a whole response count once. A null route is a route of its own.
+
+    Candidates are shuffled once. Only those of keys too crowded for one task take a second shuffle.
     """
-    offers = (
-        _candidates(stored, "store", "reading_id").distinct(),
-        _candidates(response_records(responses), "feed", "response_id", "position").distinct(),
+    parsed = (
+        _unsigned_zeros(_candidates(response_records(responses), "feed", "response_id", "position")),
         _candidates(document_readings(documents), "document", "doc_id"),
         _candidates(file_readings(files), "file", "file_id", "position"),
     )
+    typed = _unsigned_zeros(_candidates(stored, "store", "reading_id"))
+    offers = typed.unionByName(checkpointed(reduce(DataFrame.unionByName, parsed)))
+    crowded = _is_crowded(offers)
+    parts = (_without_copies_by_key(offers.where(~crowded)), _without_copies_spread(offers.where(crowded)))
     winner = f"min_by(struct({', '.join(_VALUES)}, origin_id), struct(trust, origin_id, position))"
     figures = named(winner=winner, candidates="count(*)", offered="bit_or(shiftleft(1, trust))")
-    keys = reduce(DataFrame.unionByName, offers).groupBy(*READING_KEY).agg(*figures)
+    keys = reduce(DataFrame.unionByName, (part.groupBy(*READING_KEY).agg(*figures) for part in parts))
     offered = (F.when(F.getbit("offered", F.lit(trust)) == 1, name) for trust, name in enumerate(SOURCES))
-    return keys.withColumn("sources", F.array_compact(F.array(*offered))).selectExpr(
+    derived = {"hour_ts": floor_hour("obs_ts"), "sources": F.array_compact(F.array(*offered))}
+    return keys.withColumns(derived).selectExpr(
         *READING_KEY,
         *(f"winner.{name}" for name in _VALUES),
+        "hour_ts",
         "sources[0] AS source",
         "winner.origin_id",
         "candidates",

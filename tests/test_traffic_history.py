@@ -1,6 +1,7 @@
 """Four sources of readings become one history."""
 
 import json
+import re
 from collections import defaultdict
 
 import pyarrow as pa
@@ -65,3 +66,37 @@ def test_the_history_equals_going_through_the_sources_in_order_also_after_a_stop
 def test_cleaning_does_not_unpack_a_document_again(spark, small_dir, capsys):
     usable_readings(document_readings(read_table(spark, small_dir, "traffic_documents"))).explain()
     assert capsys.readouterr().out.count("MapType(StringType,VariantType") == 1
+
+
+def test_one_shuffle_and_one_sort_both_remove_copies_and_pick_the_winners(spark, small_dir, capsys):
+    names = ("traffic_readings", "traffic_responses", "traffic_documents", "traffic_files")
+    consolidated(*(read_table(spark, small_dir, name) for name in names)).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
+
+
+@pytest.mark.parametrize("other_keys", [0, 500], ids=["crowded", "ordinary"])
+def test_only_equal_stored_rows_and_responses_count_once(spark, other_keys, capsys):
+    reading = {"reading_id": 1, "obs_ts": at(8), "avg_speed": -0.0, "travel_time": 1.0}
+    one_id = [reading | {"reading_id": 2, "avg_speed": speed} for speed in (5.0, 5.0, 6.0)]
+    others = [reading | {"site_id": site} for site in range(other_keys)]
+    fields = {"datetime": at(8).isoformat(), "averagevehiclespeed": 30, "traveltime": 1}
+    text = f"Date/Heure,Vitesse Moyenne (km/h),Temps de Trajet (s)\n{at(8).isoformat()},60,1"
+    history = consolidated(
+        frame(spark, "traffic_readings", [reading, reading, *one_id, *others]),
+        frame(spark, "traffic_responses", [(9, None, at(9), json.dumps({"records": [{"fields": fields}]}))] * 2),
+        frame(spark, "traffic_documents", [(2, None, json.dumps(fields))] * 2 + [(3, None, None)]),
+        frame(spark, "traffic_files", [(3, None, text)] * 2 + [(4, None, "")]),
+    )
+    (row,) = records(history.where("site_id IS NULL"))
+    assert (str(row["avg_speed"]), row["hour_ts"], row["origin_id"], row["candidates"]) == ("0.0", at(8), 1, 8)
+    assert row["sources"] == ["store", "feed", "document", "file"]
+    assert history.count() == 1 + other_keys
+    history.explain()
+    reduced_before_the_shuffle = re.search(r"Exchange.*\n.*partial_min_by", capsys.readouterr().out)
+    assert reduced_before_the_shuffle or other_keys
+
+
+def test_empty_sources_give_an_empty_history(spark):
+    names = ("traffic_readings", "traffic_responses", "traffic_documents", "traffic_files")
+    assert consolidated(*(frame(spark, name, []) for name in names)).count() == 0
