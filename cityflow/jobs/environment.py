env_ingest_job: shuffle responses before they are unpacked into hours

Symptom: env_ingest_job wrote and read 447 MB of shuffle for 0.03 GB of input.
Evidence: 129 MB paired the feeds entry by entry, 77 MB were partial aggregates that had merged almost no rows, and 133 MB moved the upserted store once more just to write it.
Fix: A run's responses meet as whole bodies unless it has too many copies for one task, revisions are shuffled as plain rows, and the store is written in place when its files come out few and large enough.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 968 -> 901 s, shuffle 5.72 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.33 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 415 -> 243 MB; at 6 GB of input CPU 3077 -> 2952 s, shuffle 34.87 -> 11.98 GB, spill 7.90 -> 0.00 GB, read 8.59 -> 8.86 GB, longest task 39 -> 21 s, peak JVM execution memory of a task 924 -> 302 MB; with hot keys, at 1 GB of input CPU 733 -> 796 s, shuffle 5.52 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.30 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 415 -> 277 MB.

@@ -65,7 +65,9 @@ def _apply_runs(warehouse: Warehouse, weather: DataFrame, air: DataFrame) -> Non
     """
     store, report = warehouse.table(STORE), warehouse.output(INGEST_REPORT)
     load = warehouse.output(LEDGER).version() or "first"
-    with staged(collapse_revisions(runs.merged_hours(weather, air), HOUR_KEY, runs.RUN_ORDER, MEASURES)) as revisions:
+    # An hour's few runs lie in different tasks, so collapsing them before the shuffle would only widen the rows.
+    merged = runs.merged_hours(*runs.by_run(weather, air)).repartition(*HOUR_KEY)
+    with staged(collapse_revisions(merged, HOUR_KEY, runs.RUN_ORDER, MEASURES)) as revisions:
         touched = store.partitions_of(revisions)
         if not touched and not report.exists():
             return
@@ -79,7 +81,8 @@ def _apply_runs(warehouse: Warehouse, weather: DataFrame, air: DataFrame) -> Non
                 inserted, updated = written.agg(F.sum("inserted_hours"), F.sum("changed_hours")).first()
                 total = (store.notes().get("total") or store.read().count()) + inserted
                 rows = with_display_features(revised.where(store.partition().isin(changed)).drop("change"))
-                store.replace(rows, changed, load=load, inserted=inserted, updated=updated, total=total)
+                notes = {"load": load, "inserted": inserted, "updated": updated, "total": total}
+                store.replace(rows, changed, arranged=store.is_arranged(rows), **notes)
                 log.info("inserted %d and updated %d hours; the store holds %d", inserted, updated, total)
 
 

@@ -4,13 +4,19 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from cityflow.environment import runs
 from cityflow.jobs import end_to_end, environment, traffic
-from cityflow.operators.merging import new_rows
+from cityflow.operators.merging import collapse_revisions, new_rows
+from cityflow.plans import jobs
+from cityflow.plans.catalog import sql_of
 from cityflow.risk.pressure import scored_history
 from cityflow.schema import HOUR_KEY, MEASURES
 from cityflow.sources.tables import read_table
-from tests.support import assert_same_rows, at, frame, full_response, tuples
+from cityflow.storage import tables
+from tests.support import assert_same_rows, at, frame, full_response, run_sql, tuples
+from tests.test_scalability import settings
 
 
 @pytest.fixture
@@ -68,7 +74,7 @@ def test_the_ranges_of_a_site_are_not_shuffled_hour_by_hour(spark, small_dir, ca
 def test_new_hours_are_found_without_their_features_and_marked_without_a_join(spark, warehouse, monkeypatch, capsys):
     searched = []
     monkeypatch.setattr(environment, "new_rows", lambda rows, *rest: searched.append(rows) or new_rows(rows, *rest))
-    runs = frame(spark, "weather_responses", [full_response(1, 1, {0: 2.0, 1: 3.0}), full_response(2, None, {1: 4.0})])
+    feed = frame(spark, "weather_responses", [full_response(1, 1, {0: 2.0, 1: 3.0}), full_response(2, None, {1: 4.0})])
     hours = [(site, time, *[1.0] * len(MEASURES)) for site, time in [(1, at(0)), (1, at(0)), (1, None), (None, at(0))]]
     reading = {"reading_id": 1, "site_id": 1, "obs_ts": at(1), "avg_speed": 9.0, "travel_time": 9.0}
     history = end_to_end.feeds_to_dashboard(
@@ -76,8 +82,8 @@ def test_new_hours_are_found_without_their_features_and_marked_without_a_join(sp
         frame(spark, "sites", []),
         frame(spark, "traffic_responses", []),
         frame(spark, "traffic_readings", [reading, reading]),
-        runs,
-        runs,
+        feed,
+        feed,
         frame(spark, "env_hours", hours),
     )
     assert tuples(history.select(*HOUR_KEY, "is_new", "traffic_source"), *HOUR_KEY) == [
@@ -90,3 +96,50 @@ def test_new_hours_are_found_without_their_features_and_marked_without_a_join(sp
     history.explain()
     assert "Join" not in capsys.readouterr().out
     assert [rows.columns for rows in searched] == [[*HOUR_KEY, *MEASURES]]
+
+
+def test_a_load_shuffles_the_entries_of_its_responses_once(spark, small_dir, warehouse, monkeypatch, capsys):
+    def explained(*arguments):
+        revisions = collapse_revisions(*arguments)
+        revisions.explain()
+        return revisions
+
+    monkeypatch.setattr(environment, "collapse_revisions", explained)
+    jobs.env_ingest_job(spark, small_dir, warehouse.root.path)
+    after_unpacking = capsys.readouterr().out.split("Generate")[0]
+    assert after_unpacking.count("Exchange") == 1
+
+
+def test_the_many_copies_of_one_run_are_not_gathered_in_one_task(spark):
+    copies = spark.range(0, 4 * runs.TASK_RESPONSES, 1, 4).selectExpr("id * 0 AS run_id")
+    weather, _ = runs.by_run(copies, copies)
+    assert weather.select(F.spark_partition_id()).distinct().count() == 4
+
+
+def test_copied_and_odd_responses_are_paired_by_run_and_site(spark):
+    shared = [full_response(None, 1, {0: 1.0}), full_response(1, None, {0: 2.0}), full_response(2, 1, {0: None})]
+    weather = [*shared, *shared, full_response(2, 1, {1: 3.0}), full_response(3, 1, {0: 4.0}), (4, 1, at(0), None)]
+    air = [*shared, full_response(2, 1, {1: 5.0}), full_response(3, 2, {0: 6.0}), full_response(4, 1, {0: 7.0})]
+    weather, air = frame(spark, "weather_responses", weather), frame(spark, "air_responses", air)
+    merged = runs.merged_hours(*runs.by_run(weather, air))
+    assert_same_rows(merged, runs.merged_hours(weather, air))
+    assert tuples(merged.select("run_id", *HOUR_KEY, "temperature_2m", "ozone"), "run_id", "obs_ts") == [
+        (None, 1, at(0), 1, 1),
+        (1, None, at(0), 2, 2),
+        (2, 1, at(0), None, None),
+        (2, 1, at(1), 3, 5),
+    ]
+    assert runs.merged_hours(*runs.by_run(weather, air.limit(0))).count() == 0
+
+
+def test_upserted_hours_are_written_without_another_shuffle(spark, medium_dir, warehouse, write_plans, monkeypatch):
+    monkeypatch.setattr(tables, "FILE_ROWS", 1, raising=False)
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "48k",
+    }
+    with settings(spark, as_if_large):
+        store = jobs.env_ingest_job(spark, medium_dir, warehouse.root.path)
+    assert "Exchange" not in write_plans[environment.STORE]
+    assert_same_rows(store, run_sql(sql_of("env_ingest_job"), medium_dir))
